@@ -485,3 +485,31 @@ def invalid_value_sample(df: DataFrame, column: str, allowed: Sequence[str], k:
     values = df.filter(_invalid(c, allowed)).select(as_text(c).alias("value")).distinct()
     first = values.orderBy("value").limit(k)
     return small_ranked(first, [F.col("value").asc()])
+
+
+def streaming_suite(df: DataFrame, rules: Sequence[Rule]):
+    """Split a table's suite into a running aggregate and a judge for its values.
+
+    Returns ``(values, judge)``: ``values`` is one global aggregate over
+    ``df`` (a stream, kept by Spark's state store), and ``judge(batch)``
+    turns a batch holding that one row into result rows. Duplicate checks
+    need a keyed state and are not supported here.
+    """
+    table_names = {r.table_name for r in rules}
+    if len(table_names) != 1:
+        raise RuleError("a streaming suite covers exactly one table")
+    plan = _plan_table(df, rules)
+    if plan.group_column is not None or plan.extra_duplicates:
+        raise RuleError("duplicate checks are not supported on a stream")
+    finals = [_partial_and_final(df, rule, i, False)[1].alias(f"_v{i}") for i, rule in enumerate(plan.fused)]
+    spark = df.sparkSession
+    values = df.agg(*finals) if finals else None
+
+    def judge(batch: DataFrame | None) -> DataFrame:
+        result = spark.createDataFrame(plan.static, RESULT_SCHEMA)
+        if batch is not None and plan.fused:
+            rows = [_check_row(rule, F.col(f"_v{i}")) for i, rule in enumerate(plan.fused)]
+            result = result.unionByName(batch.select(F.inline(F.array(*rows))))
+        return result.orderBy("check_no")
+
+    return values, judge
