@@ -36,7 +36,7 @@ def dataset_root(spark: SparkSession, source_dir: str) -> str:
 
 
 def get_session(app_name: str = "gatehouse", master: str | None = None) -> SparkSession:
-    """A session with adaptive execution and skew-join splitting on, the UI off."""
+    """A session with adaptive execution, skew-join splitting and the RocksDB state store on, the UI off."""
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
@@ -44,6 +44,10 @@ def get_session(app_name: str = "gatehouse", master: str | None = None) -> Spark
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     if master:
         builder = builder.master(master)
