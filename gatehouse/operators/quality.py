@@ -12,7 +12,7 @@ expression, and all of them run in a single pass over the table:
   tiny aggregate folds together. Partial aggregation before the shuffle
   keeps a hot value down to one row per task.
 
-The per-check values come back as rows through ``inline`` and are judged by
+The per-check values come back as rows through ``inline`` and are assessed by
 Column expressions, so a suite result is an ordinary DataFrame. Only the
 rules themselves (a bounded configuration table) are read on the driver.
 """
@@ -488,10 +488,10 @@ def invalid_value_sample(df: DataFrame, column: str, allowed: Sequence[str], k:
 
 
 def streaming_suite(df: DataFrame, rules: Sequence[Rule]):
-    """Split a table's suite into a running aggregate and a judge for its values.
+    """Split a table's suite into a running aggregate and an assessor for its values.
 
-    Returns ``(values, judge)``: ``values`` is one global aggregate over
-    ``df`` (a stream, kept by Spark's state store), and ``judge(batch)``
+    Returns ``(values, assess)``: ``values`` is one global aggregate over
+    ``df`` (a stream, kept by Spark's state store), and ``assess(batch)``
     turns a batch holding that one row into result rows. Duplicate checks
     need a keyed state and are not supported here.
     """
@@ -505,11 +505,11 @@ def streaming_suite(df: DataFrame, rules: Sequence[Rule]):
     spark = df.sparkSession
     values = df.agg(*finals) if finals else None
 
-    def judge(batch: DataFrame | None) -> DataFrame:
+    def assess(batch: DataFrame | None) -> DataFrame:
         result = spark.createDataFrame(plan.static, RESULT_SCHEMA)
         if batch is not None and plan.fused:
             rows = [_check_row(rule, F.col(f"_v{i}")) for i, rule in enumerate(plan.fused)]
             result = result.unionByName(batch.select(F.inline(F.array(*rows))))
         return result.orderBy("check_no")
 
-    return values, judge
+    return values, assess
