@@ -102,7 +102,7 @@ class Pipeline:
             rows_read, _ = self.load_source(raw_table)
             loaded = self.warehouse.read(RAW, raw_table)
             rows_loaded = loaded.count()
-            sample = load_validation(loaded, loaded.columns[0]).collect()
+            sample = load_validation(loaded, loaded.columns[0], total=rows_loaded).collect()
             log.info("loaded %s: %d rows, sample %s", raw_table, rows_loaded, sample)
             rows.append((raw_table, rows_read, rows_loaded))
         self.register_staging_views()
@@ -252,7 +252,7 @@ def latest_run_status(history: DataFrame) -> DataFrame:
     )
 
 
-def load_validation(raw: DataFrame, order_column: str | None = None, k: int = 5) -> DataFrame:
+def load_validation(raw: DataFrame, order_column: str | None = None, k: int = 5, total: int | None = None) -> DataFrame:
     """The first ``k`` rows of a loaded table, with the table's row count on each.
 
     Rows are ordered by ``order_column`` read as a number (nulls last), then by
@@ -267,5 +267,6 @@ def load_validation(raw: DataFrame, order_column: str | None = None, k: int = 5)
     order.append(F.col(order_column).asc_nulls_last())
     sample = raw.orderBy(*order).limit(k)
     # The row count is one number: Parquet answers it from file footers.
-    total = raw.count()
+    if total is None:
+        total = raw.count()
     return sample.withColumn("row_count", F.lit(total).cast("bigint")).orderBy(*order)

@@ -7,6 +7,8 @@ import os
 
 from pyspark.sql import SparkSession
 
+from gatehouse import __version__
+
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for stored tables and checkpoints.
@@ -29,10 +31,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def dataset_root(spark: SparkSession, source_dir: str) -> str:
-    """Storage folder for the warehouse built from one folder of source tables."""
+    """Storage folder for the warehouse built from one folder of source tables.
+
+    The library version is part of the path, so a release that changes the
+    stored layout starts from empty state instead of reading an older one.
+    """
     source_dir = source_dir.rstrip("/")
     digest = hashlib.sha1(source_dir.encode()).hexdigest()[:10]
-    return f"{work_root(spark)}/gatehouse/{os.path.basename(source_dir)}-{digest}"
+    return f"{work_root(spark)}/gatehouse-{__version__}/{os.path.basename(source_dir)}-{digest}"
 
 
 def get_session(app_name: str = "gatehouse", master: str | None = None) -> SparkSession:
