@@ -172,15 +172,20 @@ def approx_quantiles(df: DataFrame, column: str, quantiles: Sequence[float], acc
 
 
 def approx_daily_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per order date: exact distinct orders and approximate distinct customers."""
-    return (
-        orders.filter(F.col("order_date").isNotNull())
-        .groupBy("order_date")
-        .agg(
-            F.count_distinct("order_id").cast(LongType()).alias("n_orders"),
-            F.approx_count_distinct("customer_id", rsd).cast(LongType()).alias("customers_approx"),
-        )
+    """Per order date: exact distinct orders and approximate distinct customers.
+
+    The exact and the approximate count are separate aggregates joined on
+    the date (one row per day each). In one aggregate Spark would expand
+    every row for the exact distinct and carry the wide HyperLogLog buffer
+    through that expansion, which costs far more than a second scan of two
+    columns.
+    """
+    dated = orders.filter(F.col("order_date").isNotNull())
+    exact = dated.groupBy("order_date").agg(F.count_distinct("order_id").cast(LongType()).alias("n_orders"))
+    approx = dated.groupBy("order_date").agg(
+        F.approx_count_distinct("customer_id", rsd).cast(LongType()).alias("customers_approx")
     )
+    return exact.join(approx, "order_date")
 
 
 def mark_rule_breaks(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -11,6 +11,7 @@ import logging
 import time
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import datetime
 from typing import TypeVar
 
@@ -39,6 +40,19 @@ HISTORY = "runs"
 QUALITY = "quality"
 
 T = TypeVar("T")
+R = TypeVar("R")
+
+
+def concurrently(fn: Callable[[T], R], items: list[T]) -> list[R]:
+    """Apply ``fn`` to every item in its own thread; results in item order.
+
+    Each call submits its own Spark jobs; the first failure is raised after
+    all calls have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+        futures = [pool.submit(fn, item) for item in items]
+        wait(futures)
+        return [f.result() for f in futures]
 
 
 class PipelineFailed(RuntimeError):
@@ -95,16 +109,21 @@ class Pipeline:
         written = self.warehouse.replace(RAW, raw_table, stringify_columns(drop_duplicate_rows(counted)))
         return int(read.get["rows"]), written
 
+    def _ingest_one(self, raw_table: str) -> tuple[str, int, int]:
+        rows_read, _ = self.load_source(raw_table)
+        loaded = self.warehouse.read(RAW, raw_table)
+        rows_loaded = loaded.count()
+        sample = load_validation(loaded, loaded.columns[0], total=rows_loaded).collect()
+        log.info("loaded %s: %d rows, sample %s", raw_table, rows_loaded, sample)
+        return raw_table, rows_read, rows_loaded
+
     def ingest(self) -> DataFrame:
-        """Replace the four raw tables; one row per table with rows read and loaded."""
-        rows = []
-        for raw_table in retail.RAW_SOURCES:
-            rows_read, _ = self.load_source(raw_table)
-            loaded = self.warehouse.read(RAW, raw_table)
-            rows_loaded = loaded.count()
-            sample = load_validation(loaded, loaded.columns[0], total=rows_loaded).collect()
-            log.info("loaded %s: %d rows, sample %s", raw_table, rows_loaded, sample)
-            rows.append((raw_table, rows_read, rows_loaded))
+        """Replace the four raw tables; one row per table with rows read and loaded.
+
+        The four loads are independent Spark jobs submitted together, so the
+        scheduler interleaves their stages instead of running them one by one.
+        """
+        rows = concurrently(self._ingest_one, list(retail.RAW_SOURCES))
         self.register_staging_views()
         return self.spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_loaded bigint")
 
@@ -147,13 +166,17 @@ class Pipeline:
         w = self.warehouse
         version = w.new_version()
         orders_e, items_e = retail.enriched(self.typed_inputs())
-        w.write_version(MARTS, version, retail.INT_ORDERS, orders_e)
-        w.write_version(MARTS, version, retail.INT_ITEMS, items_e)
+        concurrently(
+            lambda item: w.write_version(MARTS, version, item[0], item[1]),
+            [(retail.INT_ORDERS, orders_e), (retail.INT_ITEMS, items_e)],
+        )
         stored_orders = self.spark.read.parquet(w.version_path(MARTS, version, retail.INT_ORDERS))
         stored_items = self.spark.read.parquet(w.version_path(MARTS, version, retail.INT_ITEMS))
         order_mart, category_mart = retail.marts(stored_orders, stored_items)
-        w.write_version(MARTS, version, retail.MART_ORDERS, order_mart)
-        w.write_version(MARTS, version, retail.MART_CATEGORIES, category_mart)
+        concurrently(
+            lambda item: w.write_version(MARTS, version, item[0], item[1]),
+            [(retail.MART_ORDERS, order_mart), (retail.MART_CATEGORIES, category_mart)],
+        )
         names = [retail.INT_ORDERS, retail.INT_ITEMS, retail.MART_ORDERS, retail.MART_CATEGORIES]
         w.commit(MARTS, version, names)
         counts = [(n, self.spark.read.parquet(w.version_path(MARTS, version, n)).count()) for n in names]
