@@ -147,12 +147,34 @@ def top_products_by_revenue(lines: DataFrame, k: int = 10) -> DataFrame:
     return small_ranked(top, [F.desc("revenue"), F.asc("product_id")])
 
 
+def approx_distinct_by(
+    df: DataFrame, group: str, column: str, rsd: float = 0.01, exact_below: int = 2000
+) -> DataFrame:
+    """Distinct non-null ``column`` values per ``group``: HyperLogLog++, exact for small groups.
+
+    HyperLogLog++ is within a few tenths of a percent on large groups, but on
+    a group of a handful of values one register collision is already a large
+    relative error. So groups whose estimate is below ``exact_below`` are
+    counted exactly in a second pass that reads only those groups' rows
+    (a semi-join on their keys) and shuffles only their distinct pairs.
+    The null group is a group like any other.
+    """
+    estimate = df.groupBy(group).agg(F.approx_count_distinct(column, rsd).alias("_est"))
+    small = estimate.filter(F.col("_est") < exact_below).select(F.col(group).alias("_g"))
+    rows = df.join(small, df[group].eqNullSafe(small["_g"]), "left_semi")
+    exact = rows.groupBy(F.col(group).alias("_g")).agg(F.count_distinct(column).alias("_exact"))
+    joined = estimate.join(exact, estimate[group].eqNullSafe(exact["_g"]), "left")
+    return joined.select(group, F.coalesce("_exact", "_est").cast(LongType()).alias("n_distinct"))
+
+
 def approx_orders_by_category(enriched_items: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per category: approximate distinct orders (HyperLogLog++) and exact revenue."""
-    return enriched_items.groupBy("product_category").agg(
-        F.approx_count_distinct("order_id", rsd).cast(LongType()).alias("nb_orders_approx"),
-        exact_sum(F.col("total_price")).alias("total_revenue"),
+    """Per category: approximate distinct orders and exact revenue."""
+    revenue = enriched_items.groupBy("product_category").agg(exact_sum(F.col("total_price")).alias("total_revenue"))
+    orders = approx_distinct_by(enriched_items, "product_category", "order_id", rsd).withColumnRenamed(
+        "product_category", "_c"
     )
+    joined = revenue.join(orders, revenue["product_category"].eqNullSafe(orders["_c"]))
+    return joined.select("product_category", F.col("n_distinct").alias("nb_orders_approx"), "total_revenue")
 
 
 def approx_quantiles(df: DataFrame, column: str, quantiles: Sequence[float], accuracy: int = 10000) -> DataFrame:
@@ -182,8 +204,8 @@ def approx_daily_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """
     dated = orders.filter(F.col("order_date").isNotNull())
     exact = dated.groupBy("order_date").agg(F.count_distinct("order_id").cast(LongType()).alias("n_orders"))
-    approx = dated.groupBy("order_date").agg(
-        F.approx_count_distinct("customer_id", rsd).cast(LongType()).alias("customers_approx")
+    approx = approx_distinct_by(dated, "order_date", "customer_id", rsd).withColumnRenamed(
+        "n_distinct", "customers_approx"
     )
     return exact.join(approx, "order_date")
 
