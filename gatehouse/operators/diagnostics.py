@@ -230,3 +230,39 @@ def mark_rule_breaks(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     if not conditions:
         return rows.withColumn("reasons", F.array().cast("array<string>"))
     return rows.withColumn("reasons", F.filter(F.array(*conditions), lambda x: x.isNotNull()).cast("array<string>"))
+
+
+def conflicting_line_rows(lines: DataFrame) -> DataFrame:
+    """Item ids carried by two or more distinct line rows, with their landing span.
+
+    Such lines are re-sent corrections that exact-duplicate removal keeps,
+    so both versions reach the marts unless an upsert picks the latest.
+    """
+    rows = drop_duplicate_rows(lines).filter(F.col("item_id").isNotNull())
+    return (
+        rows.groupBy("item_id")
+        .agg(
+            F.count(F.lit(1)).cast(LongType()).alias("n_versions"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
+            (F.count_distinct("quantity") + F.max(F.col("quantity").isNull().cast(IntegerType())))
+            .cast(LongType())
+            .alias("n_quantities"),
+        )
+        .filter(F.col("n_versions") >= 2)
+    )
+
+
+def category_revenue_by_month(enriched_orders: DataFrame, enriched_items: DataFrame) -> DataFrame:
+    """Line revenue and distinct orders per order month and product category.
+
+    Only lines whose order exists count (each order row pairs with its
+    lines, as in the order mart); the month of a null order date is null.
+    """
+    orders = enriched_orders.select("order_id", F.trunc("order_date", "month").alias("order_month"))
+    items = enriched_items.select("order_id", "product_category", "total_price")
+    pairs = orders.join(items, "order_id")
+    return pairs.groupBy("order_month", "product_category").agg(
+        F.count_distinct("order_id").cast(LongType()).alias("nb_orders"),
+        exact_sum(F.col("total_price")).alias("revenue"),
+    )

@@ -306,3 +306,18 @@ SELECT 'order_items', (SELECT COUNT(*) FROM order_lines), (SELECT COUNT(*) FROM
 LINE_LOAD_COUNT = """
 SELECT 'order_items' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows_loaded FROM (SELECT DISTINCT * FROM order_lines)
 """
+
+CONFLICTING_LINE_ROWS = """
+SELECT item_id, CAST(COUNT(*) AS BIGINT) AS n_versions, MIN(loaded_at) AS first_loaded_at,
+       MAX(loaded_at) AS last_loaded_at,
+       CAST(COUNT(DISTINCT quantity) + MAX(CASE WHEN quantity IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS n_quantities
+FROM (SELECT DISTINCT * FROM order_lines) WHERE item_id IS NOT NULL
+GROUP BY item_id HAVING COUNT(*) >= 2
+"""
+
+CATEGORY_REVENUE_BY_MONTH = _MODELS + """
+SELECT CAST(date_trunc('month', oe.order_date) AS DATE) AS order_month, ie.product_category,
+       CAST(COUNT(DISTINCT oe.order_id) AS BIGINT) AS nb_orders, CAST(SUM(ie.total_price) AS DECIMAL(38,2)) AS revenue
+FROM oe JOIN ie ON oe.order_id = ie.order_id
+GROUP BY 1, 2
+"""

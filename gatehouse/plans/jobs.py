@@ -419,3 +419,11 @@ def monthly_partitioned_order_mart(spark: SparkSession, source_dir: str) -> Data
         F.count(F.lit(1)).cast(LongType()).alias("n_rows"),
         F.sum("total_amount").cast("decimal(38,2)").alias("total_amount"),
     )
+
+
+def conflicting_line_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.conflicting_line_rows(read_source(spark, source_dir, LINES))
+
+
+def category_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.category_revenue_by_month(*retail.enriched(retail.source_inputs(spark, source_dir)))
