@@ -82,18 +82,40 @@ class Rule:
     warn_below: float | None = None
     allowed_values: tuple[str, ...] = field(default_factory=tuple)
     blocking: bool = False
+    strict: bool = field(default=True, compare=False)
 
-    def __post_init__(self) -> None:
+    def problems(self) -> list[str]:
+        """What keeps the rule from being evaluated as written."""
+        found = []
         if self.kind not in CHECK_KINDS + TEST_KINDS:
-            raise RuleError(f"{self.name}: unknown kind {self.kind!r}")
+            found.append(f"unknown kind {self.kind!r}")
         if self.op is not None and self.op not in COMPARISONS:
-            raise RuleError(f"{self.name}: comparison must be one of {COMPARISONS}, got {self.op!r}")
+            found.append(f"comparison must be one of {COMPARISONS}, got {self.op!r}")
         if self.kind in _COLUMN_KINDS and not self.column_name:
-            raise RuleError(f"{self.name}: {self.kind} needs a column")
+            found.append(f"{self.kind} needs a column")
         if self.kind == "schema" and not self.required_columns:
-            raise RuleError(f"{self.name}: schema check needs required columns")
+            found.append("schema check needs required columns")
         if self.kind in ("invalid_count", "accepted_values") and not self.allowed_values:
-            raise RuleError(f"{self.name}: {self.kind} needs a non-empty allowed list")
+            found.append(f"{self.kind} needs a non-empty allowed list")
+        return found
+
+    def __post_init__(self) -> None:
+        problems = self.problems()
+        if self.strict and problems:
+            raise RuleError(f"{self.name}: {'; '.join(problems)}")
+
+    @property
+    def unusable(self) -> str | None:
+        """Why the rule cannot run at all (bad kind or comparison), else None.
+
+        A missing column runs as a check on an absent column, and a missing
+        allowed list as an empty one, so every non-null value is outside it.
+        """
+        if self.kind not in CHECK_KINDS + TEST_KINDS:
+            return f"unknown kind {self.kind!r}"
+        if self.op is not None and self.op not in COMPARISONS:
+            return f"unknown comparison {self.op!r}"
+        return None
 
     @property
     def comparison(self) -> tuple[str, float]:
@@ -111,7 +133,11 @@ def _opt(value):
 
 
 def rules_from_rows(rows: Iterable) -> list[Rule]:
-    """Rules from rows shaped like the rule table (``Row`` objects or dicts)."""
+    """Rules from rows shaped like the rule table (``Row`` objects or dicts).
+
+    A damaged row does not stop a suite: it becomes a rule whose result
+    fails (see :attr:`Rule.unusable`) while the other rules still run.
+    """
     rules = []
     for r in rows:
         d = r.asDict() if hasattr(r, "asDict") else dict(r)
@@ -132,6 +158,7 @@ def rules_from_rows(rows: Iterable) -> list[Rule]:
                 warn_below=_opt(d.get("warn_below")),
                 allowed_values=tuple(d.get("allowed_values") or ()),
                 blocking=bool(d.get("blocking") or False),
+                strict=False,
             )
         )
     return rules
@@ -206,6 +233,9 @@ def _plan_table(df: DataFrame | None, rules: Sequence[Rule]) -> _Plan:
     columns = list(df.columns) if df is not None else []
     schema_failed = False
     for rule in sorted(rules, key=lambda r: r.check_no):
+        if rule.unusable is not None:
+            plan.static.append(_static_row(rule, None, FAIL, False, f"malformed rule: {rule.unusable}"))
+            continue
         if rule.kind == "schema":
             missing = [c for c in rule.required_columns if c not in columns]
             if missing:
@@ -220,7 +250,7 @@ def _plan_table(df: DataFrame | None, rules: Sequence[Rule]) -> _Plan:
         if df is None:
             plan.static.append(_static_row(rule, None, FAIL, False, f"table not found: {rule.table_name}"))
             continue
-        if rule.column_name is not None and rule.column_name not in columns:
+        if rule.kind in _COLUMN_KINDS and (rule.column_name is None or rule.column_name not in columns):
             plan.static.append(_static_row(rule, None, FAIL, False, f"column not found: {rule.column_name}"))
             continue
         if rule.kind == "duplicate_count":
@@ -311,7 +341,7 @@ def run_suite(
     order = {(r.table_name, r.check_no): i for i, r in enumerate(rules)}
     by_table: dict[str, list[Rule]] = {}
     for r in rules:
-        if r.kind not in CHECK_KINDS:
+        if r.kind in TEST_KINDS:
             raise RuleError(f"{r.name}: {r.kind} is a column test, not a suite check")
         by_table.setdefault(r.table_name, []).append(r)
     parts: list[DataFrame] = []
@@ -380,7 +410,7 @@ def run_tests(
     static: list[tuple] = []
     by_table: dict[str, list[Rule]] = {}
     for r in rules:
-        if r.kind not in TEST_KINDS:
+        if r.kind in CHECK_KINDS:
             raise RuleError(f"{r.name}: {r.kind} is a suite check, not a column test")
         by_table.setdefault(r.table_name, []).append(r)
 
@@ -401,7 +431,7 @@ def run_tests(
         columns = list(df.columns) if df is not None else []
         global_rules: list[Rule] = []
         for rule in table_rules:
-            if rule.column_name not in columns:
+            if rule.unusable is not None or rule.column_name not in columns:
                 static.append((rule.suite, rule.table_name, rule.check_no, rule.kind, rule.column_name, None, FAIL))
             elif rule.kind == "unique":
                 c = F.col(f"`{rule.column_name}`")

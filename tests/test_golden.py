@@ -178,3 +178,21 @@ def test_summary(spark):
     assert (rows["a"]["n_pass"], rows["a"]["n_warn"], rows["a"]["n_skipped"], rows["a"]["verdict"]) == (1, 1, 1, "PASS")
     assert rows["b"]["verdict"] == "FAIL"
     assert (rows["all"]["n_fail"], rows["all"]["verdict"]) == (1, "FAIL")
+
+
+def test_damaged_rule_rows_do_not_stop_a_suite(spark):
+    # Made-up damaged rule rows: no column, no allowed list, no threshold, unknown comparison.
+    rows = [
+        dict(suite="s", table_name="t", check_no=1, kind="min", name="no column", fail_below=1.0),
+        dict(suite="s", table_name="t", check_no=2, kind="invalid_count", name="no list", column_name="c"),
+        dict(suite="s", table_name="t", check_no=3, kind="missing_count", name="no threshold", column_name="c", op="="),
+        dict(suite="s", table_name="t", check_no=4, kind="row_count", name="odd comparison", op="=="),
+    ]
+    rules = quality.rules_from_rows(rows)
+    df = _column(spark, ["a", None])
+    got = {r["check_no"]: (r["value"], r["outcome"]) for r in quality.run_suite(spark, {"t": df}, rules).collect()}
+    assert got == {1: (None, "FAIL"), 2: (1.0, "FAIL"), 3: (1.0, "FAIL"), 4: (None, "FAIL")}
+    tests = quality.rules_from_rows([dict(suite="m", table_name="t", check_no=1, kind="accepted_values", name="x", column_name="c")])
+    assert quality.run_tests(spark, {"t": df}, tests).first()["failures"] == 1
+    with pytest.raises(quality.RuleError):
+        quality.Rule("s", "t", 1, "min", "strict rules still refuse")
