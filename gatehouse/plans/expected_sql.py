@@ -321,3 +321,12 @@ SELECT CAST(date_trunc('month', oe.order_date) AS DATE) AS order_month, ie.produ
 FROM oe JOIN ie ON oe.order_id = ie.order_id
 GROUP BY 1, 2
 """
+
+TYPED_LINES = """
+SELECT item_id, order_id, product_id, quantity, CAST(unit_price AS DECIMAL(18,2)) AS unit_price, loaded_at
+FROM (SELECT DISTINCT * FROM order_lines)
+"""
+
+RENAMED_CUSTOMERS = """
+SELECT customer_id AS id, country AS region, signup_date AS created_at, segment AS tier FROM shop_customers
+"""

@@ -40,6 +40,8 @@ def _read_text(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
         .option("escape", '"')
         .option("multiLine", multiline)
         .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )
@@ -139,5 +141,8 @@ def csv_sink(df: DataFrame, path: str) -> None:
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("dateFormat", "yyyy-MM-dd")
+        # Spark trims values when writing unless told not to; text must survive exactly.
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
