@@ -330,3 +330,25 @@ FROM (SELECT DISTINCT * FROM order_lines)
 RENAMED_CUSTOMERS = """
 SELECT customer_id AS id, country AS region, signup_date AS created_at, segment AS tier FROM shop_customers
 """
+
+QUARANTINED_LINES = """
+WITH l AS (SELECT DISTINCT * FROM order_lines),
+r AS (
+  SELECT check_no, kind, column_name, fail_below, name FROM check_rules
+  WHERE suite = 'staging' AND table_name = 'stg_order_items'
+    AND (kind = 'missing_count' OR (kind = 'min' AND fail_below IS NOT NULL))
+)
+SELECT l.item_id, l.order_id, l.product_id, l.quantity, l.unit_price, l.loaded_at,
+       list(r.name ORDER BY r.check_no) AS reasons
+FROM l JOIN r ON (
+  (r.kind = 'missing_count' AND CASE r.column_name
+      WHEN 'item_id' THEN l.item_id IS NULL WHEN 'order_id' THEN l.order_id IS NULL
+      WHEN 'product_id' THEN l.product_id IS NULL WHEN 'quantity' THEN l.quantity IS NULL
+      WHEN 'unit_price' THEN l.unit_price IS NULL WHEN 'loaded_at' THEN l.loaded_at IS NULL ELSE false END)
+  OR (r.kind = 'min' AND CASE r.column_name
+      WHEN 'item_id' THEN l.item_id < r.fail_below WHEN 'order_id' THEN l.order_id < r.fail_below
+      WHEN 'product_id' THEN l.product_id < r.fail_below WHEN 'quantity' THEN l.quantity < r.fail_below
+      WHEN 'unit_price' THEN l.unit_price < r.fail_below ELSE false END)
+)
+GROUP BY ALL
+"""

@@ -307,7 +307,8 @@ def quarantine_failing_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     marked.withColumn("quarantined", F.size("reasons") > 0).write.mode("overwrite").partitionBy(
         "quarantined"
     ).parquet(path)
-    return spark.read.parquet(f"{path}/quarantined=true")
+    stored = spark.read.parquet(path)
+    return stored.filter(F.col("quarantined").cast("boolean")).select(*marked.columns)
 
 
 # -- dashboard ---------------------------------------------------------------------------
