@@ -165,21 +165,21 @@ class UpsertLatest:
         return current if current is not None else landed.limit(0)
 
 
-def _warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    return Warehouse(spark, dataset_root(spark, source_dir))
+def _warehouse(spark: SparkSession, source_dir: str, scope: str) -> Warehouse:
+    return Warehouse(spark, dataset_root(spark, source_dir, scope))
 
 
 def orders_upsert_latest(spark: SparkSession, source_dir: str, cadence: str = "year") -> DataFrame:
     """Current order table: the most recently landed version of each order."""
     landed = read_source(spark, source_dir, ORDERS)
-    table = UpsertLatest(_warehouse(spark, source_dir), "orders", "order_id", ["status", "store_id", "customer_id", "order_date"])
+    table = UpsertLatest(_warehouse(spark, source_dir, "orders_upsert_latest"), "orders", "order_id", ["status", "store_id", "customer_id", "order_date"])
     return table.run(landed, cadence)
 
 
 def lines_upsert_latest(spark: SparkSession, source_dir: str, cadence: str = "year") -> DataFrame:
     """Current line table: the most recently landed version of each line."""
     landed = read_source(spark, source_dir, LINES)
-    table = UpsertLatest(_warehouse(spark, source_dir), "lines", "item_id", ["quantity", "unit_price", "order_id", "product_id"])
+    table = UpsertLatest(_warehouse(spark, source_dir, "lines_upsert_latest"), "lines", "item_id", ["quantity", "unit_price", "order_id", "product_id"])
     return table.run(landed, cadence)
 
 
@@ -236,7 +236,7 @@ class AppendLog:
 def incremental_line_load(spark: SparkSession, source_dir: str, cadence: str = "year") -> DataFrame:
     """Append newly landed order lines run by run, skipping exact repeats."""
     landed = read_source(spark, source_dir, LINES)
-    log = AppendLog(_warehouse(spark, source_dir), "order_lines")
+    log = AppendLog(_warehouse(spark, source_dir, "incremental_line_load"), "order_lines")
     mark = log.mark()
     for cutoff in run_cutoffs(landed, cadence=cadence):
         if mark is not None and cutoff <= mark:
@@ -305,7 +305,7 @@ def incremental_order_mart(spark: SparkSession, source_dir: str, cadence: str =
     lines = read_source(spark, source_dir, LINES)
     customers = retail.typed(drop_duplicate_rows(read_source(spark, source_dir, CUSTOMERS)), "customers")
     products = retail.typed(drop_duplicate_rows(read_source(spark, source_dir, PRODUCTS)), "products")
-    mart = IncrementalOrderMart(_warehouse(spark, source_dir), customers, products)
+    mart = IncrementalOrderMart(_warehouse(spark, source_dir, "incremental_order_mart"), customers, products)
     mark = mart.mark()
     for cutoff in _landed_cutoffs([orders, lines], cadence):
         if mark is not None and cutoff <= mark:
@@ -385,7 +385,7 @@ def incremental_category_mart(spark: SparkSession, source_dir: str, cadence: str
     """Keep the category mart current run by run; the final stored mart."""
     lines = read_source(spark, source_dir, LINES)
     products = retail.typed(drop_duplicate_rows(read_source(spark, source_dir, PRODUCTS)), "products")
-    mart = IncrementalCategoryMart(_warehouse(spark, source_dir), products)
+    mart = IncrementalCategoryMart(_warehouse(spark, source_dir, "incremental_category_mart"), products)
     mark = mart.mark()
     for cutoff in run_cutoffs(lines, cadence=cadence):
         if mark is not None and cutoff <= mark:

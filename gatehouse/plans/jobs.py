@@ -32,9 +32,9 @@ from gatehouse.sources.warehouse import RAW, Warehouse, repointed_view
 ORDER_STATUSES = ("pending", "shipped", "cancelled")
 
 
-def pipeline(spark: SparkSession, source_dir: str) -> Pipeline:
-    """The pipeline over ``source_dir``, storing under the session's work folder."""
-    return Pipeline(spark, source_dir, dataset_root(spark, source_dir), retry_delay_seconds=1.0)
+def pipeline(spark: SparkSession, source_dir: str, scope: str) -> Pipeline:
+    """The pipeline over ``source_dir``, storing under the job's folder of the session's work folder."""
+    return Pipeline(spark, source_dir, dataset_root(spark, source_dir, scope), retry_delay_seconds=1.0)
 
 
 def _distinct(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -45,25 +45,25 @@ def _distinct(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def ingest_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the four sources into the raw layer; rows read and loaded per table."""
-    return pipeline(spark, source_dir).ingest()
+    return pipeline(spark, source_dir, "ingest_sources").ingest()
 
 
 def staging_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the order lines into raw table order_items; rows written, counted while writing."""
-    _, written = pipeline(spark, source_dir).load_source("order_items")
+    _, written = pipeline(spark, source_dir, "staging_load").load_source("order_items")
     return spark.createDataFrame([("order_items", written)], "table_name string, rows_loaded bigint")
 
 
 def load_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row count and the first five rows of the freshly loaded raw orders table."""
-    p = pipeline(spark, source_dir)
+    p = pipeline(spark, source_dir, "load_validation")
     p.load_source("orders")
     return validate_sample(p.warehouse.read(RAW, "orders"), "order_id")
 
 
 def staging_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stg_orders view over the raw orders table loaded from the order file drops."""
-    p = pipeline(spark, source_dir)
+    p = pipeline(spark, source_dir, "staging_views")
     p.load_source("orders")
     p.register_staging_views()
     return spark.table("stg_orders")
@@ -81,7 +81,7 @@ def drop_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def typed_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     """The all-text raw order lines converted to declared types; bad text fails the query."""
-    p = pipeline(spark, source_dir)
+    p = pipeline(spark, source_dir, "typed_staging")
     p.load_source("order_items")
     return retail.typed(p.warehouse.read(RAW, "order_items"), "order_items")
 
@@ -103,7 +103,7 @@ def remap_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def table_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Back up the four customer columns before a risky change; the backup's rows."""
-    w = Warehouse(spark, dataset_root(spark, source_dir))
+    w = Warehouse(spark, dataset_root(spark, source_dir, "table_snapshot"))
     customers = read_source(spark, source_dir, CUSTOMERS)
     w.replace("backup", "customers", customers.select("customer_id", "country", "signup_date", "segment"))
     return w.read("backup", "customers")
@@ -111,7 +111,7 @@ def table_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mart_materialize(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the category mart as a new version and read it through its name."""
-    w = Warehouse(spark, dataset_root(spark, source_dir))
+    w = Warehouse(spark, dataset_root(spark, source_dir, "mart_materialize"))
     mart = retail.category_mart(retail.source_inputs(spark, source_dir))
     commit = w.replace_versioned("published", {retail.MART_CATEGORIES: mart})
     w.register_view(retail.MART_CATEGORIES, f"published/_versions/{commit.version}", retail.MART_CATEGORIES)
@@ -121,7 +121,7 @@ def mart_materialize(spark: SparkSession, source_dir: str) -> DataFrame:
 def csv_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the order lines as headed CSV files and read the folder back with their types."""
     lines = read_source(spark, source_dir, LINES)
-    path = f"{dataset_root(spark, source_dir)}/export/order_lines_csv"
+    path = f"{dataset_root(spark, source_dir, 'csv_sink')}/export/order_lines_csv"
     csv_io.csv_sink(lines, path)
     return csv_io.csv_scan(spark, path, schema=lines.schema)
 
@@ -172,21 +172,21 @@ def category_ranking_ascending(spark: SparkSession, source_dir: str) -> DataFram
 
 def staging_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the raw layer and run the blocking staging suite on it."""
-    p = pipeline(spark, source_dir)
+    p = pipeline(spark, source_dir, "staging_gate")
     p.ingest()
     return p.gate()
 
 
 def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the raw layer and build both enriched tables and both marts as one version."""
-    p = pipeline(spark, source_dir)
+    p = pipeline(spark, source_dir, "build_marts")
     p.ingest()
     return retry(p.build, delay_seconds=p.retry_delay_seconds)
 
 
 def mart_test_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the marts from the given tables and run the sixteen column tests on them."""
-    p = pipeline(spark, source_dir)
+    p = pipeline(spark, source_dir, "mart_test_run")
     p.ingest()
     p.build()
     return p.test()
@@ -194,12 +194,12 @@ def mart_test_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gated_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """The full gated run; one status row per step reached and one for the run."""
-    return pipeline(spark, source_dir).run(skip_ingest=False)
+    return pipeline(spark, source_dir, "gated_run").run(skip_ingest=False)
 
 
 def suite_intermediate(spark: SparkSession, source_dir: str) -> DataFrame:
     """The advisory intermediate suite on the two enriched tables."""
-    p = pipeline(spark, source_dir)
+    p = pipeline(spark, source_dir, "suite_intermediate")
     orders_e, items_e = retail.enriched(retail.source_inputs(spark, source_dir))
     return quality.run_suite(
         spark, {retail.INT_ORDERS: orders_e, retail.INT_ITEMS: items_e}, p.suite("intermediate")
@@ -208,7 +208,7 @@ def suite_intermediate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def suite_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The advisory mart suite on both marts."""
-    p = pipeline(spark, source_dir)
+    p = pipeline(spark, source_dir, "suite_marts")
     order_mart, category_mart = retail.marts(*retail.enriched(retail.source_inputs(spark, source_dir)))
     return quality.run_suite(
         spark, {retail.MART_ORDERS: order_mart, retail.MART_CATEGORIES: category_mart}, p.suite("marts")
@@ -227,7 +227,7 @@ def suite_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def schema_drift_drill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rename the customer columns, gate the drift, then restore the original table."""
-    p = pipeline(spark, source_dir)
+    p = pipeline(spark, source_dir, "schema_drift_drill")
     p.ingest()
     return drift_drill(p)
 
@@ -302,7 +302,7 @@ def quarantine_failing_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     rules = quality.load_rules(read_source(spark, source_dir, RULES), "staging")
     lines = _distinct(spark, source_dir, LINES)
     marked = diagnostics.mark_rule_breaks(lines, [r for r in rules if r.table_name == "stg_order_items"])
-    root = dataset_root(spark, source_dir)
+    root = dataset_root(spark, source_dir, "quarantine_failing_lines")
     path = f"{root}/quarantine/order_lines"
     marked.withColumn("quarantined", F.size("reasons") > 0).write.mode("overwrite").partitionBy(
         "quarantined"
@@ -412,7 +412,7 @@ def approx_daily_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_partitioned_order_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the order mart split by order month and summarise what was stored."""
-    w = Warehouse(spark, dataset_root(spark, source_dir))
+    w = Warehouse(spark, dataset_root(spark, source_dir, "monthly_partitioned_order_mart"))
     mart = mart_orders_summary(spark, source_dir).withColumn("order_month", F.trunc("order_date", "month"))
     commit = w.replace_versioned("monthly", {retail.MART_ORDERS: mart}, partition_by={retail.MART_ORDERS: ["order_month"]})
     stored = spark.read.parquet(w.version_path("monthly", commit.version, retail.MART_ORDERS))

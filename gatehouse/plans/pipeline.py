@@ -132,8 +132,12 @@ class Pipeline:
 
     # -- staging views ------------------------------------------------------------
     def register_staging_views(self) -> None:
+        """Point each staging view at its raw table; drop the view of a table not loaded yet."""
         for view, raw_table in retail.STAGING_VIEWS.items():
-            self.warehouse.register_view(view, RAW, raw_table)
+            if self.warehouse.exists(RAW, raw_table):
+                self.warehouse.register_view(view, RAW, raw_table)
+            else:
+                self.spark.sql(f"DROP VIEW IF EXISTS {view}")
 
     def staging_tables(self) -> dict[str, DataFrame | None]:
         out: dict[str, DataFrame | None] = {}

@@ -30,15 +30,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{work_root(spark)}/rdd-checkpoints")
 
 
-def dataset_root(spark: SparkSession, source_dir: str) -> str:
+def dataset_root(spark: SparkSession, source_dir: str, scope: str | None = None) -> str:
     """Storage folder for the warehouse built from one folder of source tables.
 
     The library version is part of the path, so a release that changes the
     stored layout starts from empty state instead of reading an older one.
+    ``scope`` gives one job its own sub-folder, so jobs over the same sources
+    never replace each other's tables, while repeated runs of one job share
+    state (marks, checkpoints, history).
     """
     source_dir = source_dir.rstrip("/")
     digest = hashlib.sha1(source_dir.encode()).hexdigest()[:10]
-    return f"{work_root(spark)}/gatehouse-{__version__}/{os.path.basename(source_dir)}-{digest}"
+    root = f"{work_root(spark)}/gatehouse-{__version__}/{os.path.basename(source_dir)}-{digest}"
+    return f"{root}/{scope}" if scope else root
 
 
 def get_session(app_name: str = "gatehouse", master: str | None = None) -> SparkSession:
