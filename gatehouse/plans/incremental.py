@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampType
 
@@ -106,6 +106,12 @@ class VersionedState:
         self._loaded = True
         return self._commit
 
+    def commit_written(self, version: str, tables: list[str], mark: datetime) -> Commit:
+        """Make a version whose tables were written by the caller visible."""
+        self._commit = self.w.commit(self.layer, version, tables, mark=mark.strftime(MARK_FORMAT))
+        self._loaded = True
+        return self._commit
+
 
 # -- upsert to the latest version per key ------------------------------------------------
 
@@ -249,8 +255,24 @@ def incremental_line_load(spark: SparkSession, source_dir: str, cadence: str = "
 
 # -- incremental marts ---------------------------------------------------------------------------
 
+MONTH_KEY = "order_month_key"
+
+
+def _month_key(order_date: Column) -> Column:
+    """The order month as text ('2024-01'), or 'none' for a null order date."""
+    return F.coalesce(F.date_format(order_date, "yyyy-MM"), F.lit("none"))
+
+
 class IncrementalOrderMart:
-    """The order mart kept current by recomputing only the orders a run touches."""
+    """The order mart kept current by recomputing only the orders a run touches.
+
+    The stored mart is split into one folder per order month, listed in a
+    small manifest stored with each version. Mart rows only accumulate (every
+    landed order row stays in the mart), so the rows a run changes all lie in
+    the order months of the rows it recomputes: the run rewrites those months
+    and the new manifest points at the previous version's folders for all
+    other months. A late line rewrites its order's month, not the whole mart.
+    """
 
     def __init__(self, warehouse: Warehouse, customers: DataFrame, products: DataFrame):
         self.w = warehouse
@@ -259,10 +281,16 @@ class IncrementalOrderMart:
         self.customers, self.products = customers, products
         self.state = VersionedState(warehouse, "incremental_order_mart")
 
+    def _manifest(self) -> dict[str, str]:
+        manifest = self.state.read("_manifest")
+        return {} if manifest is None else {r["month"]: r["path"] for r in manifest.collect()}
+
     def current(self) -> DataFrame | None:
-        return self.state.read(retail.MART_ORDERS)
+        paths = list(self._manifest().values())
+        return self.w.spark.read.parquet(*paths) if paths else None
 
     def apply(self, orders_batch: DataFrame, lines_batch: DataFrame, mark: datetime) -> None:
+        spark = self.w.spark
         # Land the raw rows first; the mart commit below is what moves this run's mark.
         if self.orders_log.mark() != mark:
             self.orders_log.append(orders_batch, mark)
@@ -279,14 +307,26 @@ class IncrementalOrderMart:
         lines = all_lines.join(touched, all_lines["order_id"] == touched["_k"], "left_semi")
         fresh = mart_orders_summary(
             orders_enriched(orders, self.customers), order_items_enriched(lines, self.products)
-        )
-        previous = self.current()
-        if previous is None:
-            mart = fresh
-        else:
+        ).withColumn(MONTH_KEY, _month_key(F.col("order_date")))
+        # One value per order month the run touches: bounded by the calendar.
+        months = [r[0] for r in fresh.select(MONTH_KEY).distinct().collect()]
+        manifest = self._manifest()
+        rewritten = [manifest[m] for m in months if m in manifest]
+        rows = fresh
+        if rewritten:
+            previous = spark.read.parquet(*rewritten)
             kept = previous.join(touched, previous["order_id"].eqNullSafe(touched["_k"]), "left_anti")
-            mart = kept.unionByName(fresh)
-        self.state.commit({retail.MART_ORDERS: mart}, mark)
+            rows = kept.withColumn(MONTH_KEY, _month_key(F.col("order_date"))).unionByName(fresh)
+        version = self.w.new_version()
+        base = self.w.version_path(self.state.layer, version, retail.MART_ORDERS)
+        rows.write.mode("overwrite").partitionBy(MONTH_KEY).parquet(base)
+        prefix = f"{MONTH_KEY}="
+        written = {n[len(prefix):]: f"{base}/{n}" for n in fs.list_names(spark, base) if n.startswith(prefix)}
+        new_manifest = {m: path for m, path in manifest.items() if m not in months}
+        new_manifest.update(written)
+        listing = spark.createDataFrame(sorted(new_manifest.items()), "month string, path string")
+        listing.coalesce(1).write.mode("overwrite").parquet(self.w.version_path(self.state.layer, version, "_manifest"))
+        self.state.commit_written(version, [retail.MART_ORDERS, "_manifest"], mark)
 
     def mark(self) -> datetime | None:
         return self.state.mark()

@@ -108,3 +108,31 @@ def test_stream_dedup_and_revenue_survive_restart(spark, workdir):
     assert sorted(out.collect(), key=str) == sorted(drop_duplicate_rows(lines).collect(), key=str)
     got = {r["landing_day"]: (r["n_lines"], r["revenue"]) for r in landing_revenue(drop_duplicate_rows(lines)).collect()}
     assert got[D(2024, 1, 1)][0] == 2
+
+
+def test_order_mart_run_rewrites_only_touched_months(spark, workdir):
+    # Made-up drops: a January order, a February order, then a late line for the January order.
+    orders = [
+        (1, 1, 1, D(2024, 1, 10), "shipped", T(2024, 1, 10, 9)),
+        (2, 2, 1, D(2024, 2, 2), "shipped", T(2024, 2, 2, 9)),
+    ]
+    lines = [
+        (10, 1, 10, 1, 20.0, T(2024, 1, 10, 9)),
+        (11, 2, 11, 2, 5.5, T(2024, 2, 2, 9)),
+        (12, 1, 12, 1, 7.0, T(2024, 2, 3, 9)),
+    ]
+    folder = fixtures.write_sources(spark, f"{workdir}/src", orders=orders, lines=lines)
+    inputs = retail.source_inputs(spark, folder)
+    o = spark.read.parquet(f"{folder}/order_headers.parquet")
+    l = spark.read.parquet(f"{folder}/order_lines.parquet")
+    mart = incremental.IncrementalOrderMart(Warehouse(spark, f"{workdir}/wh"), inputs.customers, inputs.products)
+    for cutoff in incremental._landed_cutoffs([o, l], "day"):
+        mark = mart.mark()
+        mart.apply(incremental.in_window(o, mark, cutoff), incremental.in_window(l, mark, cutoff), cutoff)
+    manifest = mart._manifest()
+    assert sorted(manifest) == ["2024-01", "2024-02"]
+    january_version = manifest["2024-01"].split("/_versions/")[1].split("/")[0]
+    february_version = manifest["2024-02"].split("/_versions/")[1].split("/")[0]
+    assert january_version == mart.state.latest().version != february_version
+    totals = {r["order_id"]: (r["nb_products"], str(r["total_amount"])) for r in mart.current().collect()}
+    assert totals == {1: (2, "27.00"), 2: (1, "11.00")}
