@@ -131,44 +131,97 @@ def latest_per_key(rows: DataFrame, key: str, tie_break: Sequence[str], time_col
     )
 
 
+class ManifestTable:
+    """A stored table made of partition folders listed in a manifest per version.
+
+    A write rewrites some partitions into a new version folder; the new
+    manifest lists those folders plus the previous version's folders for
+    every other partition, so a run's write cost follows what it touched,
+    not the size of the table. The manifest has one row per partition.
+    """
+
+    def __init__(self, state: VersionedState, name: str, part_column: str):
+        self.state, self.name, self.part_column = state, name, part_column
+        self._manifest: dict[str, str] | None = None
+
+    def manifest(self) -> dict[str, str]:
+        """Partition value to folder, read once and then kept in step with this process's writes."""
+        if self._manifest is None:
+            listing = self.state.read("_manifest")
+            self._manifest = {} if listing is None else {r["part"]: r["path"] for r in listing.collect()}
+        return self._manifest
+
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame | None:
+        """All rows, or the rows of the given partitions; None when there are none."""
+        manifest = self.manifest()
+        paths = list(manifest.values()) if parts is None else [manifest[p] for p in parts if p in manifest]
+        return self.state.w.spark.read.parquet(*paths) if paths else None
+
+    def write(self, rows: DataFrame, rewritten: Sequence[str], mark: datetime) -> Commit:
+        """Store ``rows`` (carrying ``part_column``) as the new content of the ``rewritten`` partitions."""
+        w, spark = self.state.w, self.state.w.spark
+        manifest = self.manifest()
+        version = w.new_version()
+        base = w.version_path(self.state.layer, version, self.name)
+        rows.write.mode("overwrite").partitionBy(self.part_column).parquet(base)
+        prefix = f"{self.part_column}="
+        written = {n[len(prefix):]: f"{base}/{n}" for n in fs.list_names(spark, base) if n.startswith(prefix)}
+        kept = {part: path for part, path in manifest.items() if part not in set(rewritten)}
+        kept.update(written)
+        listing = spark.createDataFrame(sorted(kept.items()), "part string, path string")
+        listing.coalesce(1).write.mode("overwrite").parquet(w.version_path(self.state.layer, version, "_manifest"))
+        commit = self.state.commit_written(version, [self.name, "_manifest"], mark)
+        self._manifest = kept
+        return commit
+
+
+# Keys are grouped in runs of this many consecutive ids, and runs are spread
+# over this many partitions: ids assigned in landing order put a day's new
+# keys into one or two partitions, while the partition count stays bounded.
+KEY_RUN = 1 << 16
+KEY_PARTITIONS = 64
+KEY_PART = "key_part"
+
+
+def key_part(key: Column) -> Column:
+    return F.pmod(F.floor(key / F.lit(KEY_RUN)), F.lit(KEY_PARTITIONS)).cast("string")
+
+
 class UpsertLatest:
-    """A stored table holding the latest landed version of each key."""
+    """A stored table holding the latest landed version of each key.
+
+    The table is partitioned by runs of consecutive keys; a merge rewrites
+    only the partitions whose keys the batch carries.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str, key: str, tie_break: Sequence[str]):
         self.w, self.name, self.key, self.tie_break = warehouse, name, key, list(tie_break)
-        self.layer = f"upsert_{name}"
-
-        self._commit: Commit | None = None
-
-    def _latest(self) -> Commit | None:
-        if self._commit is None:
-            self._commit = self.w.latest_commit(self.layer, self.name)
-        return self._commit
+        self.state = VersionedState(warehouse, f"upsert_{name}")
+        self.table = ManifestTable(self.state, name, KEY_PART)
 
     def current(self) -> DataFrame | None:
-        commit = self._latest()
-        if commit is None:
-            return None
-        return self.w.spark.read.parquet(self.w.version_path(self.layer, commit.version, self.name))
+        return self.table.read()
 
     def merge(self, batch: DataFrame, mark: datetime) -> Commit:
         """Merge one batch and move the mark, as one commit."""
-        target = self.current()
-        rows = batch if target is None else target.unionByName(batch)
-        merged = latest_per_key(rows, self.key, self.tie_break)
-        self._commit = self.w.replace_versioned(self.layer, {self.name: merged}, mark=mark.strftime(MARK_FORMAT))
-        return self._commit
+        tagged = batch.filter(F.col(self.key).isNotNull()).withColumn(KEY_PART, key_part(F.col(self.key)))
+        # At most KEY_PARTITIONS values.
+        parts = [r[0] for r in tagged.select(KEY_PART).distinct().collect()]
+        previous = self.table.read(parts)
+        rows = tagged.drop(KEY_PART) if previous is None else previous.unionByName(tagged.drop(KEY_PART))
+        merged = latest_per_key(rows, self.key, self.tie_break).withColumn(KEY_PART, key_part(F.col(self.key)))
+        return self.table.write(merged, parts, mark)
 
     def run(self, landed: DataFrame, cadence: str = "day") -> DataFrame:
         """Merge every batch after the stored mark, one run per ``cadence`` period."""
-        mark = _mark(self._latest())
+        mark = self.state.mark()
         for cutoff in run_cutoffs(landed, cadence=cadence):
             if mark is not None and cutoff <= mark:
                 continue
             self.merge(in_window(landed, mark, cutoff), cutoff)
             mark = cutoff
         current = self.current()
-        return current if current is not None else landed.limit(0)
+        return current.select(*landed.columns) if current is not None else landed.limit(0)
 
 
 def _warehouse(spark: SparkSession, source_dir: str, scope: str) -> Warehouse:
@@ -266,12 +319,12 @@ def _month_key(order_date: Column) -> Column:
 class IncrementalOrderMart:
     """The order mart kept current by recomputing only the orders a run touches.
 
-    The stored mart is split into one folder per order month, listed in a
-    small manifest stored with each version. Mart rows only accumulate (every
-    landed order row stays in the mart), so the rows a run changes all lie in
-    the order months of the rows it recomputes: the run rewrites those months
-    and the new manifest points at the previous version's folders for all
-    other months. A late line rewrites its order's month, not the whole mart.
+    The stored mart is split into one folder per order month (a
+    :class:`ManifestTable`). Mart rows only accumulate (every landed order
+    row stays in the mart), so the rows a run changes all lie in the order
+    months of the rows it recomputes: the run rewrites those months and
+    keeps the previous folders of all other months. A late line rewrites its
+    order's month, not the whole mart.
     """
 
     def __init__(self, warehouse: Warehouse, customers: DataFrame, products: DataFrame):
@@ -280,17 +333,15 @@ class IncrementalOrderMart:
         self.lines_log = AppendLog(warehouse, "mart_lines")
         self.customers, self.products = customers, products
         self.state = VersionedState(warehouse, "incremental_order_mart")
+        self.table = ManifestTable(self.state, retail.MART_ORDERS, MONTH_KEY)
 
     def _manifest(self) -> dict[str, str]:
-        manifest = self.state.read("_manifest")
-        return {} if manifest is None else {r["month"]: r["path"] for r in manifest.collect()}
+        return self.table.manifest()
 
     def current(self) -> DataFrame | None:
-        paths = list(self._manifest().values())
-        return self.w.spark.read.parquet(*paths) if paths else None
+        return self.table.read()
 
     def apply(self, orders_batch: DataFrame, lines_batch: DataFrame, mark: datetime) -> None:
-        spark = self.w.spark
         # Land the raw rows first; the mart commit below is what moves this run's mark.
         if self.orders_log.mark() != mark:
             self.orders_log.append(orders_batch, mark)
@@ -310,23 +361,12 @@ class IncrementalOrderMart:
         ).withColumn(MONTH_KEY, _month_key(F.col("order_date")))
         # One value per order month the run touches: bounded by the calendar.
         months = [r[0] for r in fresh.select(MONTH_KEY).distinct().collect()]
-        manifest = self._manifest()
-        rewritten = [manifest[m] for m in months if m in manifest]
+        previous = self.table.read(months)
         rows = fresh
-        if rewritten:
-            previous = spark.read.parquet(*rewritten)
+        if previous is not None:
             kept = previous.join(touched, previous["order_id"].eqNullSafe(touched["_k"]), "left_anti")
             rows = kept.withColumn(MONTH_KEY, _month_key(F.col("order_date"))).unionByName(fresh)
-        version = self.w.new_version()
-        base = self.w.version_path(self.state.layer, version, retail.MART_ORDERS)
-        rows.write.mode("overwrite").partitionBy(MONTH_KEY).parquet(base)
-        prefix = f"{MONTH_KEY}="
-        written = {n[len(prefix):]: f"{base}/{n}" for n in fs.list_names(spark, base) if n.startswith(prefix)}
-        new_manifest = {m: path for m, path in manifest.items() if m not in months}
-        new_manifest.update(written)
-        listing = spark.createDataFrame(sorted(new_manifest.items()), "month string, path string")
-        listing.coalesce(1).write.mode("overwrite").parquet(self.w.version_path(self.state.layer, version, "_manifest"))
-        self.state.commit_written(version, [retail.MART_ORDERS, "_manifest"], mark)
+        self.table.write(rows, months, mark)
 
     def mark(self) -> datetime | None:
         return self.state.mark()

@@ -50,8 +50,7 @@ def test_upsert_daily_equals_latest_and_replays(spark, workdir):
     table = incremental.UpsertLatest(w, "orders", "order_id", ["status", "store_id", "customer_id", "order_date"])
     # Two runs stop after the second day, then a restart finishes the rest.
     for cutoff in incremental.run_cutoffs(landed, cadence="day")[:2]:
-        mark = incremental._mark(table._latest())
-        table.merge(incremental.in_window(landed, mark, cutoff), cutoff)
+        table.merge(incremental.in_window(landed, table.state.mark(), cutoff), cutoff)
     restarted = incremental.UpsertLatest(w, "orders", "order_id", ["status", "store_id", "customer_id", "order_date"])
     result = {r["order_id"]: r["status"] for r in restarted.run(landed, cadence="day").collect()}
     assert result == {1: "shipped", 2: "pending", 3: "cancelled", 4: None}
@@ -132,6 +131,7 @@ def test_order_mart_run_rewrites_only_touched_months(spark, workdir):
     manifest = mart._manifest()
     assert sorted(manifest) == ["2024-01", "2024-02"]
     january_version = manifest["2024-01"].split("/_versions/")[1].split("/")[0]
+    # The February folder was written by the February run and kept by the later one.
     february_version = manifest["2024-02"].split("/_versions/")[1].split("/")[0]
     assert january_version == mart.state.latest().version != february_version
     totals = {r["order_id"]: (r["nb_products"], str(r["total_amount"])) for r in mart.current().collect()}
