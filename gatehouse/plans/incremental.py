@@ -175,42 +175,26 @@ class ManifestTable:
         return commit
 
 
-# Keys are grouped in runs of this many consecutive ids, and runs are spread
-# over this many partitions: ids assigned in landing order put a day's new
-# keys into one or two partitions, while the partition count stays bounded.
-KEY_RUN = 1 << 16
-KEY_PARTITIONS = 64
-KEY_PART = "key_part"
-
-
-def key_part(key: Column) -> Column:
-    return F.pmod(F.floor(key / F.lit(KEY_RUN)), F.lit(KEY_PARTITIONS)).cast("string")
-
-
 class UpsertLatest:
     """A stored table holding the latest landed version of each key.
 
-    The table is partitioned by runs of consecutive keys; a merge rewrites
-    only the partitions whose keys the batch carries.
+    Each merge writes the whole target as a new version (previous target plus
+    the batch, reduced to one row per key) and commits it with the mark.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, key: str, tie_break: Sequence[str]):
         self.w, self.name, self.key, self.tie_break = warehouse, name, key, list(tie_break)
         self.state = VersionedState(warehouse, f"upsert_{name}")
-        self.table = ManifestTable(self.state, name, KEY_PART)
 
     def current(self) -> DataFrame | None:
-        return self.table.read()
+        return self.state.read(self.name)
 
     def merge(self, batch: DataFrame, mark: datetime) -> Commit:
         """Merge one batch and move the mark, as one commit."""
-        tagged = batch.filter(F.col(self.key).isNotNull()).withColumn(KEY_PART, key_part(F.col(self.key)))
-        # At most KEY_PARTITIONS values.
-        parts = [r[0] for r in tagged.select(KEY_PART).distinct().collect()]
-        previous = self.table.read(parts)
-        rows = tagged.drop(KEY_PART) if previous is None else previous.unionByName(tagged.drop(KEY_PART))
-        merged = latest_per_key(rows, self.key, self.tie_break).withColumn(KEY_PART, key_part(F.col(self.key)))
-        return self.table.write(merged, parts, mark)
+        target = self.current()
+        rows = batch if target is None else target.unionByName(batch)
+        merged = latest_per_key(rows, self.key, self.tie_break)
+        return self.state.commit({self.name: merged}, mark)
 
     def run(self, landed: DataFrame, cadence: str = "day") -> DataFrame:
         """Merge every batch after the stored mark, one run per ``cadence`` period."""
