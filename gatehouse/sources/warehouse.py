@@ -54,7 +54,15 @@ class Warehouse:
         fs.mkdirs(self.spark, f"{self.root}/{layer}")
 
     def exists(self, layer: str, name: str) -> bool:
-        return fs.exists(self.spark, f"{self.path(layer, name)}/_SUCCESS")
+        """True once a complete write of the table exists.
+
+        Spark's commit marker decides; clusters that turn the marker off fall
+        back to the folder holding data files.
+        """
+        path = self.path(layer, name)
+        if fs.exists(self.spark, f"{path}/_SUCCESS"):
+            return True
+        return any(not n.startswith(("_", ".")) for n in fs.list_names(self.spark, path))
 
     def replace(self, layer: str, name: str, df: DataFrame) -> int:
         """Replace a table with ``df``; returns the rows written, counted during the write."""
