@@ -3,9 +3,8 @@
 Lines within ``max_edits`` character edits are found by partition: of the
 ``max_edits + 1`` segments of the shorter line one must stand unchanged in the
 longer, near the same place. Segments and the substrings that could equal them
-meet in an ordinary join of 64-bit keys; letter counts, which an edit can
-hardly change, rule out most chance meetings there. Only the few pairs left
-fetch their texts, for a banded bit-parallel edit distance.
+meet in an ordinary join of 64-bit keys. Only lines that met another fetch their
+texts, for a banded bit-parallel edit distance.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 #: Lines at least this long are also compared with similar lines; shorter ones only with equal lines.
 MIN_CHARS = 40
 MAX_EDITS = 1
-#: Letters whose counts travel with each line's keys, a byte each.
+#: Letters whose counts are compared before the edit distance.
 _COUNTED = "etanoirs"
 
 
@@ -54,18 +53,10 @@ def probe_keys(line: Column, length: Column, edits: int) -> list[Column]:
     return keys
 
 
-def _letter_counts(line: Column) -> Column:
-    counts = [F.shiftleft(((F.length(line) - F.length(F.replace(line, F.lit(c), F.lit("")))) % 256).cast("long"), 8 * i) for i, c in enumerate(_COUNTED)]
-    return reduce(lambda a, b: a.bitwiseOR(b), counts)
-
-
 def _count_gap(a: Column, b: Column) -> Column:
-    """Sum of the differences of the packed letter counts, each modulo 256."""
-    gaps = []
-    for i in range(len(_COUNTED)):
-        gap = F.pmod(F.shiftrightunsigned(a, 8 * i).bitwiseAND(F.lit(255)) - F.shiftrightunsigned(b, 8 * i).bitwiseAND(F.lit(255)), F.lit(256))
-        gaps.append(F.least(gap, 256 - gap))
-    return reduce(lambda x, y: x + y, gaps)
+    """Sum over some frequent letters of how much their counts differ; one edit changes it by at most 2."""
+    count = lambda text, letter: F.octet_length(text) - F.octet_length(F.replace(text, F.lit(letter), F.lit("")))
+    return reduce(lambda x, y: x + y, [F.abs(count(a, c) - count(b, c)) for c in _COUNTED])
 
 
 def _bit(value: Column, place: Column) -> Column:
@@ -81,7 +72,6 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     """
     band = 2 * edits + 1
     full = (1 << band) - 1
-    x, y = F.split(a, ""), F.split(b, "")
     size_a, size_b = F.length(a), F.length(b)
 
     def level(state: Column, e: int) -> Column:
@@ -91,7 +81,7 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
         # Before b's first character, a's first e characters cost e deletions.
         return sum(((((1 << (e + 1)) - 1) << edits) & full) << (band * e) for e in range(edits + 1))
 
-    def step(state: Column, j: Column) -> Column:
+    def step(state: Column, j: Column, x: Column, y: Column) -> Column:
         # j counts from 1; equal bits of the diagonals at this character.
         at = lambda d: j + (d - edits)
         equal = reduce(lambda p, q: p.bitwiseOR(q), [F.when(F.get(x, at(d) - 1) == F.get(y, j - 1), F.lit(1 << d).cast("long")).otherwise(F.lit(0).cast("long")) for d in range(band)])
@@ -106,7 +96,12 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
 
     if not 0 <= edits <= 4:
         raise ValueError("edits must be 0 to 4, for the band to fit in one integer")
-    end = F.aggregate(F.sequence(F.lit(1), size_b), F.lit(start()).cast("long"), step)
+    def run(characters: Column) -> Column:
+        x, y = characters["x"], characters["y"]
+        return F.aggregate(F.sequence(F.lit(1), F.size(y)), F.lit(start()).cast("long"), lambda state, j: step(state, j, x, y))
+
+    # Bound to a lambda's variable, the texts are taken apart once and not at every step.
+    end = F.get(F.transform(F.array(F.struct(F.split(a, "").alias("x"), F.split(b, "").alias("y"))), run), 0)
     return (F.abs(size_a - size_b) <= edits) & (F.when(size_b == 0, True).otherwise(_bit(end, size_a - size_b + edits + band * edits)))
 
 
@@ -121,22 +116,32 @@ def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
 
     ``lines`` has (key, line), repeats allowed. A pair can appear in both orders.
     """
-    length = F.length("line")
-    long_lines = lines.where(length >= min_chars).select("key", "line", length.alias("size"), _letter_counts(F.col("line")).alias("counts"))
+    long_lines = lines.where(F.length("line") >= min_chars)
+    line, size = F.col("line"), F.length("line")
 
     def keyed(keys: list[Column], name: str) -> DataFrame:
-        rows = long_lines.select(F.col("key").alias(name), F.col("counts").alias(f"{name}_counts"), F.explode(F.array(*keys)).alias("segment"))
-        return rows.where("segment is not null").distinct()
-
-    line, size = F.col("line"), F.col("size")
-    met = keyed(index_keys(line, size, edits), "a").join(keyed(probe_keys(line, size, edits), "b"), "segment")
-    likely = met.where((F.col("a") != F.col("b")) & (_count_gap(F.col("a_counts"), F.col("b_counts")) <= 2 * edits))
-    pairs = likely.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    pairs = pairs.checkpoint()
+        return long_lines.select(F.col("key").alias(name), F.explode(F.array(*keys)).alias("segment")).where("segment is not null").distinct()
+
+    met = keyed(index_keys(line, size, edits), "a").join(keyed(probe_keys(line, size, edits), "b"), "segment").where("a != b")
+    pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = lines.join(wanted, "key", "left_semi").dropDuplicates(["key"]).select("key", "line")
+    texts = with_keys(long_lines.select("key", "line"), wanted).dropDuplicates(["key"]).checkpoint()
     both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    return both.where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b")
+    alike = (_count_gap(F.col("line_a"), F.col("line_b")) <= 2 * edits) & within_edits(F.col("line_a"), F.col("line_b"), edits)
+    return both.where(alike).select("a", "b")
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose 64-bit hash ``key`` is among ``keys``.
+
+    A filter of 2^24 bits, one for the head of each key, is sent to every task first: at most 2^18
+    rows of 64 bits, whatever the size of ``keys``. Few rows with other keys pass it and are shuffled.
+    """
+    head = F.shiftrightunsigned("key", 40)
+    place, bit = F.shiftright(head, 6).cast("int"), F.call_function("shiftleft", F.lit(1).cast("long"), head.bitwiseAND(F.lit(63)).cast("int"))
+    heads = keys.groupBy(place.alias("place")).agg(F.bit_or(bit).alias("bits"))
+    likely = rows.withColumn("place", place).join(F.broadcast(heads), "place").where(F.col("bits").bitwiseAND(bit) != 0)
+    return likely.drop("place", "bits").join(keys, "key", "left_semi")
 
 
 def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
