@@ -3,8 +3,8 @@
 Lines within ``max_edits`` character edits are found by partition: of the
 ``max_edits + 1`` segments of the shorter line one must stand unchanged in the
 longer, near the same place. Segments and the substrings that could equal them
-meet in an ordinary join of 64-bit keys. Only lines that met another fetch their
-texts, for a banded bit-parallel edit distance.
+meet in an ordinary join of 64-bit keys, where letter counts, which an edit can
+hardly change, part most lines that share one segment only. The others fetch their texts, for a banded bit-parallel edit distance.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 #: Lines at least this long are also compared with similar lines; shorter ones only with equal lines.
 MIN_CHARS = 40
 MAX_EDITS = 1
-#: Letters whose counts are compared before the edit distance.
-_COUNTED = "etanoirs"
+#: Letters whose counts travel with each line's keys.
+_COUNTED = "etanir"
 
 
 def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
@@ -53,10 +53,19 @@ def probe_keys(line: Column, length: Column, edits: int) -> list[Column]:
     return keys
 
 
+def _letter_counts(line: Column) -> Column:
+    """Counts of some frequent letters modulo 256, a byte each."""
+    counts = [F.shiftleft(((F.octet_length(line) - F.octet_length(F.replace(line, F.lit(c), F.lit("")))) % 256).cast("long"), 8 * i) for i, c in enumerate(_COUNTED)]
+    return reduce(lambda a, b: a.bitwiseOR(b), counts)
+
+
 def _count_gap(a: Column, b: Column) -> Column:
-    """Sum over some frequent letters of how much their counts differ; one edit changes it by at most 2."""
-    count = lambda text, letter: F.octet_length(text) - F.octet_length(F.replace(text, F.lit(letter), F.lit("")))
-    return reduce(lambda x, y: x + y, [F.abs(count(a, c) - count(b, c)) for c in _COUNTED])
+    """Sum of the differences between packed letter counts; one edit changes it by at most 2."""
+    gaps = []
+    for i in range(len(_COUNTED)):
+        gap = F.pmod(F.shiftrightunsigned(a, 8 * i).bitwiseAND(F.lit(255)) - F.shiftrightunsigned(b, 8 * i).bitwiseAND(F.lit(255)), F.lit(256))
+        gaps.append(F.least(gap, 256 - gap))
+    return reduce(lambda x, y: x + y, gaps)
 
 
 def _bit(value: Column, place: Column) -> Column:
@@ -120,15 +129,16 @@ def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
     line, size = F.col("line"), F.length("line")
 
     def keyed(keys: list[Column], name: str) -> DataFrame:
-        return long_lines.select(F.col("key").alias(name), F.explode(F.array(*keys)).alias("segment")).where("segment is not null").distinct()
+        rows = long_lines.select(F.col("key").alias(name), _letter_counts(line).alias(f"{name}_counts"), F.explode(F.array(*keys)).alias("segment"))
+        return rows.where("segment is not null").distinct()
 
-    met = keyed(index_keys(line, size, edits), "a").join(keyed(probe_keys(line, size, edits), "b"), "segment").where("a != b")
+    met = keyed(index_keys(line, size, edits), "a").join(keyed(probe_keys(line, size, edits), "b"), "segment")
+    met = met.where((F.col("a") != F.col("b")) & (_count_gap(F.col("a_counts"), F.col("b_counts")) <= 2 * edits))
     pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts = with_keys(long_lines.select("key", "line"), wanted).dropDuplicates(["key"]).checkpoint()
     both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    alike = (_count_gap(F.col("line_a"), F.col("line_b")) <= 2 * edits) & within_edits(F.col("line_a"), F.col("line_b"), edits)
-    return both.where(alike).select("a", "b")
+    return both.where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b")
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
