@@ -6,11 +6,12 @@ transducer that every process maps into memory, others are merged exactly, many
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
+import re
 import tempfile
 import unicodedata
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,6 +31,11 @@ LEXICON_WORDS = 50_000
 REMEMBERED = 400_000
 
 
+#: Below are ASCII and the Latin letters with accents.
+_LATIN = 0x250
+_NOT_LATIN = re.compile("[^\\x00-\\u024f]")
+
+
 def _byte_characters() -> list[str]:
     """The printable character that stands for each byte in the vocabulary.
 
@@ -53,7 +59,12 @@ class WordBpe:
         self.tokens = [""] * (max([*vocab.values(), *self.special.values()]) + 1)
         for token, i in [*vocab.items(), *self.special.items()]:
             self.tokens[i] = token
-        self.words = regex.compile(next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"))
+        words = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+        self.words = regex.compile(words)
+        for name, kind in ((r"\p{L}", "L"), (r"\p{N}", "N")):
+            words = words.replace(name, "".join(re.escape(c) for c in map(chr, range(_LATIN)) if unicodedata.category(c)[0] == kind))
+        # The same pattern with its classes written out for Latin letters, which Python's own engine runs faster.
+        self.latin_words = re.compile(words.replace(r"\s", "\t-\r \x85\xa0"))
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         characters = _byte_characters()
         self.inner = np.array([vocab[c] for c in characters], np.int64)
@@ -67,14 +78,17 @@ class WordBpe:
     def split(self, text: str) -> list[str]:
         """Normalised words of a text in order; special tokens in it stay whole."""
         if "<|" not in text:
-            return self.words.findall(_normal(text))
+            return self._words(_normal(text))
         words = []
         for i, part in enumerate(self.specials.split(text)):
-            words.extend([part] if i % 2 else self.words.findall(_normal(part)))
+            words.extend([part] if i % 2 else self._words(_normal(part)))
         return words
 
-    def merge(self, words: list[bytes]) -> list[np.ndarray]:
-        """Token ids of each word by the merge rules: of all neighbouring pairs the earliest rule goes first.
+    def _words(self, text: str) -> list[str]:
+        return (self.words if _NOT_LATIN.search(text) else self.latin_words).findall(text)
+
+    def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all words, where each word's begin, and the end) by the merge rules: of all neighbouring pairs the earliest rule goes first.
 
         Words lie one after another in one array; each round applies every word's best rule at all
         of its places.
@@ -111,7 +125,7 @@ class WordBpe:
             symbols, owner = symbols[keep], owner[keep]
         owners, found = (np.concatenate(x) for x in zip(*done))
         order = np.argsort(owners, kind="stable")
-        return np.split(found[order], np.cumsum(np.bincount(owners, minlength=len(words)))[:-1])
+        return found[order], np.append(0, np.cumsum(np.bincount(owners, minlength=len(words))))
 
 
 def _normal(text: str) -> str:
@@ -131,14 +145,12 @@ def ship_lexicon(spark: SparkSession, words: Iterable[str], tokenizer: str) -> s
     bpe = WordBpe(tokenizer)
     plain = sorted({w.encode() for w in words if bpe.split(w) == [w]}) or [b"a"]
     folder = tempfile.mkdtemp(prefix="lexicon-")
-    path = os.path.join(folder, "lexicon.npy")
-    build(zip(plain, (ids.tolist() for ids in bpe.merge(plain))), path)
-    with open(path, "rb") as file:
-        name = f"lexicon-{hashlib.sha256(file.read()).hexdigest()[:16]}.npy"
-    named = os.path.join(folder, name)
-    os.rename(path, named)
-    spark.sparkContext.addFile(named)
-    return name
+    # Spark knows a file by its name alone.
+    path = os.path.join(folder, f"lexicon-{uuid.uuid4().hex}.npy")
+    ids, cuts = bpe.merge(plain)
+    build(((word, ids[a:b].tolist()) for word, a, b in zip(plain, cuts, cuts[1:])), path)
+    spark.sparkContext.addFile(path)
+    return os.path.basename(path)
 
 
 def ship_tokenizer(spark: SparkSession, tokenizer: str) -> str:
@@ -181,9 +193,16 @@ def _encoded(words: list[str], bpe: WordBpe, lexicon: WordLexicon) -> list[bytes
     raw = [w.encode() for w in words]
     lengths = np.array([len(w) for w in raw])
     places = lexicon.find(np.frombuffer(b"".join(raw), np.uint8), np.cumsum(lengths) - lengths, lengths)
-    unseen = np.flatnonzero(places < 0)
-    merged = iter(bpe.merge([raw[i] for i in unseen]) if len(unseen) else [])
-    return [(next(merged) if p < 0 else lexicon.run(p)).astype("<u4").tobytes() for p in places.tolist()]
+    result = [b""] * len(words)
+    seen, unseen = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+    for i, place in zip(seen.tolist(), places[seen].tolist()):
+        result[i] = lexicon.run(place).astype("<u4").tobytes()
+    if len(unseen):
+        ids, cuts = bpe.merge([raw[i] for i in unseen])
+        packed, ends = ids.astype("<u4").tobytes(), (4 * cuts).tolist()
+        for i, a, b in zip(unseen.tolist(), ends, ends[1:]):
+            result[i] = packed[a:b]
+    return result
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:

@@ -3,8 +3,7 @@
 Lines within ``max_edits`` character edits are found by partition: of the
 ``max_edits + 1`` segments of the shorter line one must stand unchanged in the
 longer, near the same place. Segments and the substrings that could equal them
-meet in an ordinary join of 64-bit keys, where letter counts, which an edit can
-hardly change, part most lines that share one segment only. The others fetch their texts, for a banded bit-parallel edit distance.
+meet in an ordinary join of 64-bit keys. Only lines that met another fetch their texts, for a banded bit-parallel edit distance.
 """
 
 from __future__ import annotations
@@ -17,8 +16,6 @@ from pyspark.sql import functions as F
 #: Lines at least this long are also compared with similar lines; shorter ones only with equal lines.
 MIN_CHARS = 40
 MAX_EDITS = 1
-#: Letters whose counts travel with each line's keys.
-_COUNTED = "etanir"
 
 
 def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
@@ -37,37 +34,21 @@ def index_keys(line: Column, length: Column, edits: int) -> list[Column]:
     return [_key(line, *_segment(length, i, edits + 1), length, i) for i in range(edits + 1)]
 
 
-def probe_keys(line: Column, length: Column, edits: int) -> list[Column]:
-    """Keys of the substrings that can equal a segment of a line up to ``edits`` shorter.
+def probe_keys(line: Column, length: Column, edits: int, gap: int) -> list[Column]:
+    """Keys of the substrings that can equal a segment of a line ``gap`` characters shorter.
 
     With i segments before it, the first unchanged segment has moved by at most i; with the edits
     after it bounded likewise, few positions remain for each length.
     """
     keys = []
-    for gap in range(edits + 1):
-        for i in range(edits + 1):
-            start, size = _segment(length - gap, i, edits + 1)
-            for shift in range(max(-i, gap - (edits - i)), min(i, gap + (edits - i)) + 1):
-                place = start + shift
-                keys.append(F.when((place >= 0) & (place + size <= length), _key(line, place, size, length - gap, i)))
+    for i in range(edits + 1):
+        start, size = _segment(length - gap, i, edits + 1)
+        for shift in range(max(-i, gap - (edits - i)), min(i, gap + (edits - i)) + 1):
+            place = start + shift
+            keys.append(F.when((place >= 0) & (place + size <= length), _key(line, place, size, length - gap, i)))
     return keys
 
 
-def _letter_counts(line: Column) -> Column:
-    """Counts of some frequent letters modulo 256, a byte each."""
-    counts = [F.shiftleft(((F.octet_length(line) - F.octet_length(F.replace(line, F.lit(c), F.lit("")))) % 256).cast("long"), 8 * i) for i, c in enumerate(_COUNTED)]
-    return reduce(lambda a, b: a.bitwiseOR(b), counts)
-
-
-def _count_gap(a: Column, b: Column) -> Column:
-    """Sum of the differences between packed letter counts; one edit changes it by at most 2."""
-    gaps = []
-    for i in range(len(_COUNTED)):
-        gap = F.pmod(F.shiftrightunsigned(a, 8 * i).bitwiseAND(F.lit(255)) - F.shiftrightunsigned(b, 8 * i).bitwiseAND(F.lit(255)), F.lit(256))
-        gaps.append(F.least(gap, 256 - gap))
-    return reduce(lambda x, y: x + y, gaps)
-
-
 def _bit(value: Column, place: Column) -> Column:
     return F.call_function("bit_get", value, place.cast("int")) == 1
 
@@ -128,12 +109,14 @@ def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
     long_lines = lines.where(F.length("line") >= min_chars)
     line, size = F.col("line"), F.length("line")
 
-    def keyed(keys: list[Column], name: str) -> DataFrame:
-        rows = long_lines.select(F.col("key").alias(name), _letter_counts(line).alias(f"{name}_counts"), F.explode(F.array(*keys)).alias("segment"))
+    def keyed(name: str, segments: list[Column]) -> DataFrame:
+        rows = long_lines.select(F.col("key").alias(name), F.inline(F.array(*segments)))
         return rows.where("segment is not null").distinct()
 
-    met = keyed(index_keys(line, size, edits), "a").join(keyed(probe_keys(line, size, edits), "b"), "segment")
-    met = met.where((F.col("a") != F.col("b")) & (_count_gap(F.col("a_counts"), F.col("b_counts")) <= 2 * edits))
+    index = keyed("a", [F.struct(k.alias("segment")) for k in index_keys(line, size, edits)])
+    probes = [F.struct(k.alias("segment"), F.lit(gap == 0).alias("level")) for gap in range(edits + 1) for k in probe_keys(line, size, edits, gap)]
+    # Lines of one length probe each other; one of the two meetings is enough.
+    met = index.join(keyed("b", probes), "segment").where((F.col("a") < F.col("b")) | (~F.col("level") & (F.col("a") != F.col("b"))))
     pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts = with_keys(long_lines.select("key", "line"), wanted).dropDuplicates(["key"]).checkpoint()
