@@ -1,34 +1 @@
 """Scalar column expressions and row numbering."""
-
-from gatehouse.functions.columns import (
-    LINE_TOTAL,
-    MONEY,
-    MONEY_SUM,
-    as_text,
-    exact_sum,
-    finite_number,
-    line_total,
-    strict,
-    sum_or_zero,
-    to_id,
-    to_money,
-    to_quantity,
-)
-from gatehouse.functions.ordering import ranked, small_ranked
-
-__all__ = [
-    "LINE_TOTAL",
-    "MONEY",
-    "MONEY_SUM",
-    "as_text",
-    "exact_sum",
-    "finite_number",
-    "line_total",
-    "ranked",
-    "small_ranked",
-    "strict",
-    "sum_or_zero",
-    "to_id",
-    "to_money",
-    "to_quantity",
-]

@@ -147,30 +147,24 @@ def top_products_by_revenue(lines: DataFrame, k: int = 10) -> DataFrame:
     return small_ranked(top, [F.desc("revenue"), F.asc("product_id")])
 
 
-def approx_distinct_by(
-    df: DataFrame, group: str, column: str, rsd: float = 0.01, exact_below: int = 2000
-) -> DataFrame:
-    """Distinct non-null ``column`` values per ``group``: HyperLogLog++, exact for small groups.
+#: Buckets of a distinct-count sketch, as a power of two: a standard error below 1 %.
+SKETCH_BITS = 14
+
+
+def approx_distinct_by(df: DataFrame, group: str, column: str) -> DataFrame:
+    """Distinct non-null ``column`` values per ``group``, estimated by a HyperLogLog sketch.
 
-    HyperLogLog++ is within a few tenths of a percent on large groups, but on
-    a group of a handful of values one register collision is already a large
-    relative error. So groups whose estimate is below ``exact_below`` are
-    counted exactly in a second pass that reads only those groups' rows
-    (a semi-join on their keys) and shuffles only their distinct pairs.
+    Every group is counted the same way, in one pass with partial sketches.
     The null group is a group like any other.
     """
-    estimate = df.groupBy(group).agg(F.approx_count_distinct(column, rsd).alias("_est"))
-    small = estimate.filter(F.col("_est") < exact_below).select(F.col(group).alias("_g"))
-    rows = df.join(small, df[group].eqNullSafe(small["_g"]), "left_semi")
-    exact = rows.groupBy(F.col(group).alias("_g")).agg(F.count_distinct(column).alias("_exact"))
-    joined = estimate.join(exact, estimate[group].eqNullSafe(exact["_g"]), "left")
-    return joined.select(group, F.coalesce("_exact", "_est").cast(LongType()).alias("n_distinct"))
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS))
+    return df.groupBy(group).agg(F.coalesce(sketch, F.lit(0)).cast(LongType()).alias("n_distinct"))
 
 
-def approx_orders_by_category(enriched_items: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_orders_by_category(enriched_items: DataFrame) -> DataFrame:
     """Per category: approximate distinct orders and exact revenue."""
     revenue = enriched_items.groupBy("product_category").agg(exact_sum(F.col("total_price")).alias("total_revenue"))
-    orders = approx_distinct_by(enriched_items, "product_category", "order_id", rsd).withColumnRenamed(
+    orders = approx_distinct_by(enriched_items, "product_category", "order_id").withColumnRenamed(
         "product_category", "_c"
     )
     joined = revenue.join(orders, revenue["product_category"].eqNullSafe(orders["_c"]))
@@ -193,7 +187,7 @@ def approx_quantiles(df: DataFrame, column: str, quantiles: Sequence[float], acc
     ).filter(F.col("value").isNotNull())
 
 
-def approx_daily_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_customers(orders: DataFrame) -> DataFrame:
     """Per order date: exact distinct orders and approximate distinct customers.
 
     The exact and the approximate count are separate aggregates joined on
@@ -204,7 +198,7 @@ def approx_daily_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """
     dated = orders.filter(F.col("order_date").isNotNull())
     exact = dated.groupBy("order_date").agg(F.count_distinct("order_id").cast(LongType()).alias("n_orders"))
-    approx = approx_distinct_by(dated, "order_date", "customer_id", rsd).withColumnRenamed(
+    approx = approx_distinct_by(dated, "order_date", "customer_id").withColumnRenamed(
         "n_distinct", "customers_approx"
     )
     return exact.join(approx, "order_date")
@@ -253,16 +247,16 @@ def conflicting_line_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def category_revenue_by_month(enriched_orders: DataFrame, enriched_items: DataFrame) -> DataFrame:
+def category_revenue_by_month(orders: DataFrame, enriched_items: DataFrame) -> DataFrame:
     """Line revenue and distinct orders per order month and product category.
 
-    Only lines whose order exists count (each order row pairs with its
-    lines, as in the order mart); the month of a null order date is null.
+    Only lines whose order exists count, once each however often the order's
+    row was sent. Where versions of an order disagree, its earliest month
+    counts; the month is null if no version has a date.
     """
-    orders = enriched_orders.select("order_id", F.trunc("order_date", "month").alias("order_month"))
+    months = orders.groupBy("order_id").agg(F.trunc(F.min("order_date"), "month").alias("order_month"))
     items = enriched_items.select("order_id", "product_category", "total_price")
-    pairs = orders.join(items, "order_id")
-    return pairs.groupBy("order_month", "product_category").agg(
+    return months.join(items, "order_id").groupBy("order_month", "product_category").agg(
         F.count_distinct("order_id").cast(LongType()).alias("nb_orders"),
         exact_sum(F.col("total_price")).alias("revenue"),
     )

@@ -268,11 +268,11 @@ def _partial_and_final(df: DataFrame, rule: Rule, idx: int, grouped: bool) -> tu
     name = f"_p{idx}"
     c = F.col(f"`{rule.column_name}`") if rule.column_name else None
     if rule.kind in ("row_count", "row_count_between"):
-        partial, final = F.count(F.lit(1)), F.sum(F.col(name))
+        partial, final = F.count(F.lit(1)), F.coalesce(F.sum(F.col(name)), F.lit(0))
     elif rule.kind == "missing_count":
-        partial, final = F.count_if(c.isNull()), F.sum(F.col(name))
+        partial, final = F.count_if(c.isNull()), F.coalesce(F.sum(F.col(name)), F.lit(0))
     elif rule.kind == "invalid_count":
-        partial, final = F.count_if(_invalid(c, rule.allowed_values)), F.sum(F.col(name))
+        partial, final = F.count_if(_invalid(c, rule.allowed_values)), F.coalesce(F.sum(F.col(name)), F.lit(0))
     elif rule.kind == "min":
         partial = F.min(finite_number(c, df.schema[rule.column_name].dataType))
         final = F.min(F.col(name))

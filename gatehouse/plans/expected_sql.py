@@ -316,9 +316,10 @@ GROUP BY item_id HAVING COUNT(*) >= 2
 """
 
 CATEGORY_REVENUE_BY_MONTH = _MODELS + """
-SELECT CAST(date_trunc('month', oe.order_date) AS DATE) AS order_month, ie.product_category,
-       CAST(COUNT(DISTINCT oe.order_id) AS BIGINT) AS nb_orders, CAST(SUM(ie.total_price) AS DECIMAL(38,2)) AS revenue
-FROM oe JOIN ie ON oe.order_id = ie.order_id
+, months AS (SELECT order_id, CAST(date_trunc('month', MIN(order_date)) AS DATE) AS order_month FROM order_headers GROUP BY 1)
+SELECT order_month, ie.product_category,
+       CAST(COUNT(DISTINCT months.order_id) AS BIGINT) AS nb_orders, CAST(SUM(ie.total_price) AS DECIMAL(38,2)) AS revenue
+FROM months JOIN ie ON months.order_id = ie.order_id
 GROUP BY 1, 2
 """
 

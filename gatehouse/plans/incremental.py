@@ -1,25 +1,19 @@
-"""Incremental loads: rows land in batches by ``loaded_at`` and update stored tables.
-
-Each run takes the rows landed after the stored high-water mark up to a
-cutoff, updates its target, and commits the new target version together
-with the new mark in one appended commit row. A run stopped before its
-commit leaves no visible trace; a repeated run finds the mark already moved
-and adds nothing. Upserts keep the winning version per key with a
-partial-aggregating ``min`` over a struct, which needs no sort and keeps a
-hot key to one row per task before the shuffle.
-
-Batches are calendar days of ``loaded_at``. A run may take several days at
-once (``cadence``): applying days one by one or together gives the same
-target, because every update here is order-insensitive. Scheduled daily, a
-job takes one day per run; the jobs below catch up on a whole backlog with
-one run per year of landings, so replaying years of history costs a handful
-of runs rather than one per day.
+"""Incremental loads: rows that landed since the last run update stored tables.
+
+A landing log keeps each source's rows as they came, split into a folder per
+calendar day of ``loaded_at``. A run appends every row not seen before: those
+landed after the newest stored one, and those of the same instant that aren't
+stored yet. So rows are picked up whenever they land, later the same day too,
+and a run with nothing new writes nothing. Current tables and marts follow from
+the log: upserts resolve the latest version of a key on read, and each mart
+notes the last log version it has included, in the same commit row as its data.
+A run stopped anywhere leaves no half result, and the next one catches up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,82 +29,86 @@ from gatehouse.sources.files import CUSTOMERS, LINES, ORDERS, PRODUCTS, read_sou
 from gatehouse.sources import fs
 from gatehouse.sources.warehouse import Commit, Warehouse
 
-MARK_FORMAT = "%Y-%m-%d %H:%M:%S"
-
+class VersionedState:
+    """Committed versions of one job's tables; the commit log is read once, then kept in memory."""
 
-# -- run windows --------------------------------------------------------------------
+    def __init__(self, warehouse: Warehouse, layer: str):
+        self.w, self.layer = warehouse, layer
+        self._commits: list[Commit] | None = None
 
-def _next_period(start: datetime, cadence: str) -> datetime:
-    if cadence == "day":
-        return start + timedelta(days=1)
-    if cadence == "week":
-        return start + timedelta(days=7)
-    if cadence == "month":
-        return datetime(start.year + start.month // 12, start.month % 12 + 1, 1)
-    if cadence == "year":
-        return datetime(start.year + 1, 1, 1)
-    raise ValueError("cadence must be 'day', 'week', 'month' or 'year'")
+    def commits(self) -> list[Commit]:
+        if self._commits is None:
+            self._commits = self.w.commits(self.layer)
+        return self._commits
 
+    def latest(self) -> Commit | None:
+        return self.commits()[-1] if self.commits() else None
 
-def run_cutoffs(rows: DataFrame, time_column: str = "loaded_at", cadence: str = "day") -> list[datetime]:
-    """Exclusive upper bounds of consecutive runs covering every landed row.
+    def mark(self) -> str | None:
+        return self.latest().mark if self.latest() else None
 
-    One bound per ``cadence`` period (day, week, month) that has rows; the
-    list is as long as the landing history is in periods, not in rows.
-    """
-    period = F.date_trunc(cadence, F.col(time_column)).cast("timestamp_ntz")
-    starts = rows.select(period.alias("p")).filter(F.col("p").isNotNull()).distinct().orderBy("p").collect()
-    return [_next_period(r["p"], cadence) for r in starts]
+    def read(self, name: str) -> DataFrame | None:
+        """A table as its newest commit left it."""
+        commit = self.latest()
+        if commit is None or name not in commit.tables:
+            return None
+        return self.w.spark.read.parquet(self.w.version_path(self.layer, commit.version, name))
 
+    def read_all(self, name: str, after: str | None = None) -> DataFrame | None:
+        """The rows that all commits, or those after version ``after``, added to a growing table."""
+        versions = [c.version for c in self.commits() if name in c.tables]
+        if after in versions:
+            versions = versions[versions.index(after) + 1 :]
+        if not versions:
+            return None
+        parts = [self.w.spark.read.parquet(self.w.version_path(self.layer, v, name)) for v in versions]
+        return reduce(DataFrame.unionByName, parts)
 
-def in_window(rows: DataFrame, low: datetime | None, high: datetime, time_column: str = "loaded_at") -> DataFrame:
-    """Rows with low <= time < high (no lower bound when ``low`` is None)."""
-    t = F.col(time_column)
-    cond = t < F.lit(high).cast("timestamp_ntz")
-    if low is not None:
-        cond = cond & (t >= F.lit(low).cast("timestamp_ntz"))
-    return rows.filter(cond)
+    def commit(self, tables: dict[str, DataFrame], mark: str | None, partition_by: dict[str, list[str]] | None = None) -> Commit:
+        self.commits().append(self.w.replace_versioned(self.layer, tables, mark=mark, partition_by=partition_by))
+        return self.commits()[-1]
 
+    def commit_written(self, version: str, tables: list[str], mark: str | None) -> Commit:
+        """Make a version whose tables were written by the caller visible."""
+        self.commits().append(self.w.commit(self.layer, version, tables, mark=mark))
+        return self.commits()[-1]
 
-def _mark(commit: Commit | None) -> datetime | None:
-    if commit is None or commit.mark is None:
-        return None
-    return datetime.strptime(commit.mark, MARK_FORMAT)
 
+# -- landing logs ---------------------------------------------------------------------------
 
-class VersionedState:
-    """Versioned tables of one incremental job, with the latest commit kept in memory."""
+DAY = "landing_day"
 
-    def __init__(self, warehouse: Warehouse, layer: str):
-        self.w, self.layer = warehouse, layer
-        self._commit: Commit | None = None
-        self._loaded = False
 
-    def latest(self) -> Commit | None:
-        if not self._loaded:
-            self._commit = self.w.latest_commit(self.layer)
-            self._loaded = True
-        return self._commit
+class LandingLog:
+    """Distinct landed rows of one source, a folder per landing day within each run's version."""
 
-    def mark(self) -> datetime | None:
-        return _mark(self.latest())
+    def __init__(self, warehouse: Warehouse, name: str):
+        self.name = name
+        self.state = VersionedState(warehouse, f"landed_{name}")
 
-    def read(self, name: str) -> DataFrame | None:
-        commit = self.latest()
-        if commit is None or name not in commit.tables:
-            return None
-        return self.w.spark.read.parquet(self.w.version_path(self.layer, commit.version, name))
+    def version(self) -> str | None:
+        return self.state.latest().version if self.state.latest() else None
 
-    def commit(self, tables: dict[str, DataFrame], mark: datetime) -> Commit:
-        self._commit = self.w.replace_versioned(self.layer, tables, mark=mark.strftime(MARK_FORMAT))
-        self._loaded = True
-        return self._commit
+    def read(self, after: str | None = None) -> DataFrame | None:
+        rows = self.state.read_all(self.name, after)
+        return None if rows is None else rows.drop(DAY)
 
-    def commit_written(self, version: str, tables: list[str], mark: datetime) -> Commit:
-        """Make a version whose tables were written by the caller visible."""
-        self._commit = self.w.commit(self.layer, version, tables, mark=mark.strftime(MARK_FORMAT))
-        self._loaded = True
-        return self._commit
+    def append_new(self, landed: DataFrame) -> bool:
+        """Store the rows of ``landed`` that aren't in the log; False if there are none."""
+        mark = self.state.mark()
+        rows = drop_duplicate_rows(landed)
+        if mark is not None:
+            since = F.lit(mark).cast("timestamp_ntz")
+            rows = rows.where(F.col("loaded_at").cast("timestamp_ntz") >= since)
+            known = self.read().where(F.col("loaded_at").cast("timestamp_ntz") == since)
+            same = [rows[c].eqNullSafe(known[c]) for c in landed.columns]
+            rows = rows.join(known, reduce(Column.__and__, same), "left_anti")
+        newest = rows.agg(F.date_format(F.max(F.col("loaded_at").cast("timestamp_ntz")), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+        if newest is None:
+            return False
+        dated = rows.withColumn(DAY, F.to_date("loaded_at")).repartition(DAY)
+        self.state.commit({self.name: dated}, newest, {self.name: [DAY]})
+        return True
 
 
 # -- upsert to the latest version per key ------------------------------------------------
@@ -157,7 +155,7 @@ class ManifestTable:
         paths = list(manifest.values()) if parts is None else [manifest[p] for p in parts if p in manifest]
         return self.state.w.spark.read.parquet(*paths) if paths else None
 
-    def write(self, rows: DataFrame, rewritten: Sequence[str], mark: datetime) -> Commit:
+    def write(self, rows: DataFrame, rewritten: Sequence[str], mark: str | None) -> Commit:
         """Store ``rows`` (carrying ``part_column``) as the new content of the ``rewritten`` partitions."""
         w, spark = self.state.w, self.state.w.spark
         manifest = self.manifest()
@@ -176,34 +174,22 @@ class ManifestTable:
 
 
 class UpsertLatest:
-    """A stored table holding the latest landed version of each key.
+    """The latest landed version of each key, resolved on read from the landing log.
 
-    Each merge writes the whole target as a new version (previous target plus
-    the batch, reduced to one row per key) and commits it with the mark.
+    A run writes only its new rows; nothing stored before is rewritten.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, key: str, tie_break: Sequence[str]):
-        self.w, self.name, self.key, self.tie_break = warehouse, name, key, list(tie_break)
-        self.state = VersionedState(warehouse, f"upsert_{name}")
+        self.log = LandingLog(warehouse, name)
+        self.key, self.tie_break = key, list(tie_break)
 
     def current(self) -> DataFrame | None:
-        return self.state.read(self.name)
-
-    def merge(self, batch: DataFrame, mark: datetime) -> Commit:
-        """Merge one batch and move the mark, as one commit."""
-        target = self.current()
-        rows = batch if target is None else target.unionByName(batch)
-        merged = latest_per_key(rows, self.key, self.tie_break)
-        return self.state.commit({self.name: merged}, mark)
+        rows = self.log.read()
+        return None if rows is None else latest_per_key(rows, self.key, self.tie_break)
 
-    def run(self, landed: DataFrame, cadence: str = "day") -> DataFrame:
-        """Merge every batch after the stored mark, one run per ``cadence`` period."""
-        mark = self.state.mark()
-        for cutoff in run_cutoffs(landed, cadence=cadence):
-            if mark is not None and cutoff <= mark:
-                continue
-            self.merge(in_window(landed, mark, cutoff), cutoff)
-            mark = cutoff
+    def run(self, landed: DataFrame) -> DataFrame:
+        """Take in what landed since the last run; the current table."""
+        self.log.append_new(landed)
         current = self.current()
         return current.select(*landed.columns) if current is not None else landed.limit(0)
 
@@ -212,82 +198,25 @@ def _warehouse(spark: SparkSession, source_dir: str, scope: str) -> Warehouse:
     return Warehouse(spark, dataset_root(spark, source_dir, scope))
 
 
-def orders_upsert_latest(spark: SparkSession, source_dir: str, cadence: str = "year") -> DataFrame:
+def orders_upsert_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current order table: the most recently landed version of each order."""
     landed = read_source(spark, source_dir, ORDERS)
-    table = UpsertLatest(_warehouse(spark, source_dir, "orders_upsert_latest"), "orders", "order_id", ["status", "store_id", "customer_id", "order_date"])
-    return table.run(landed, cadence)
+    return UpsertLatest(_warehouse(spark, source_dir, "orders_upsert_latest"), "orders", "order_id", ["status", "store_id", "customer_id", "order_date"]).run(landed)
 
 
-def lines_upsert_latest(spark: SparkSession, source_dir: str, cadence: str = "year") -> DataFrame:
+def lines_upsert_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current line table: the most recently landed version of each line."""
     landed = read_source(spark, source_dir, LINES)
-    table = UpsertLatest(_warehouse(spark, source_dir, "lines_upsert_latest"), "lines", "item_id", ["quantity", "unit_price", "order_id", "product_id"])
-    return table.run(landed, cadence)
-
-
-# -- append-only landing tables --------------------------------------------------------------
-
-class AppendLog:
-    """A table that grows by committed runs; each run's rows are their own version folder.
-
-    The commit log is read once; later runs in the same process keep the
-    list of committed versions in memory.
-    """
-
-    def __init__(self, warehouse: Warehouse, name: str):
-        self.w, self.name = warehouse, name
-        self.layer = f"landed_{name}"
-        self._versions: list[str] | None = None
-        self._mark: datetime | None = None
-
-    def _load(self) -> None:
-        if self._versions is not None:
-            return
-        spark = self.w.spark
-        path = f"{self.w.root}/{self.layer}/_commits"
-        self._versions = []
-        if fs.exists(spark, path):
-            log = spark.read.parquet(path).select("version", "seq", "mark").collect()
-            self._versions = sorted({r["version"] for r in log})
-            newest = max(log, key=lambda r: r["seq"], default=None)
-            self._mark = None if newest is None or newest["mark"] is None else datetime.strptime(newest["mark"], MARK_FORMAT)
-
-    def mark(self) -> datetime | None:
-        self._load()
-        return self._mark
-
-    def read(self) -> DataFrame | None:
-        self._load()
-        if not self._versions:
-            return None
-        return self.w.spark.read.parquet(*[self.w.version_path(self.layer, v, self.name) for v in self._versions])
-
-    def append(self, batch: DataFrame, mark: datetime) -> Commit:
-        """Store one run's new distinct rows and move the mark, as one commit.
-
-        A row equal to one already stored has the same landing time, so it can
-        only come from the same window; de-duplicating within the run is enough.
-        """
-        self._load()
-        commit = self.w.replace_versioned(self.layer, {self.name: drop_duplicate_rows(batch)}, mark=mark.strftime(MARK_FORMAT))
-        self._versions.append(commit.version)
-        self._mark = mark
-        return commit
+    return UpsertLatest(_warehouse(spark, source_dir, "lines_upsert_latest"), "lines", "item_id", ["quantity", "unit_price", "order_id", "product_id"]).run(landed)
 
 
-def incremental_line_load(spark: SparkSession, source_dir: str, cadence: str = "year") -> DataFrame:
-    """Append newly landed order lines run by run, skipping exact repeats."""
+def incremental_line_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append newly landed order lines to the stored ones, skipping exact repeats."""
     landed = read_source(spark, source_dir, LINES)
-    log = AppendLog(_warehouse(spark, source_dir, "incremental_line_load"), "order_lines")
-    mark = log.mark()
-    for cutoff in run_cutoffs(landed, cadence=cadence):
-        if mark is not None and cutoff <= mark:
-            continue
-        log.append(in_window(landed, mark, cutoff), cutoff)
-        mark = cutoff
+    log = LandingLog(_warehouse(spark, source_dir, "incremental_line_load"), "order_lines")
+    log.append_new(landed)
     stored = log.read()
-    return stored if stored is not None else landed.limit(0)
+    return stored.select(*landed.columns) if stored is not None else landed.limit(0)
 
 
 # -- incremental marts ---------------------------------------------------------------------------
@@ -313,8 +242,8 @@ class IncrementalOrderMart:
 
     def __init__(self, warehouse: Warehouse, customers: DataFrame, products: DataFrame):
         self.w = warehouse
-        self.orders_log = AppendLog(warehouse, "mart_orders")
-        self.lines_log = AppendLog(warehouse, "mart_lines")
+        self.orders_log = LandingLog(warehouse, "mart_orders")
+        self.lines_log = LandingLog(warehouse, "mart_lines")
         self.customers, self.products = customers, products
         self.state = VersionedState(warehouse, "incremental_order_mart")
         self.table = ManifestTable(self.state, retail.MART_ORDERS, MONTH_KEY)
@@ -325,19 +254,20 @@ class IncrementalOrderMart:
     def current(self) -> DataFrame | None:
         return self.table.read()
 
-    def apply(self, orders_batch: DataFrame, lines_batch: DataFrame, mark: datetime) -> None:
-        # Land the raw rows first; the mart commit below is what moves this run's mark.
-        if self.orders_log.mark() != mark:
-            self.orders_log.append(orders_batch, mark)
-        if self.lines_log.mark() != mark:
-            self.lines_log.append(lines_batch, mark)
-        touched = (
-            orders_batch.select(F.col("order_id").alias("_k"))
-            .unionByName(lines_batch.select(F.col("order_id").alias("_k")))
-            .distinct()
-        )
-        all_orders = retail.typed(self.orders_log.read(), "orders")
-        all_lines = retail.typed(self.lines_log.read(), "order_items")
+    def run(self, landed_orders: DataFrame, landed_lines: DataFrame) -> None:
+        """Take in what landed since the last run and recompute the orders it touches."""
+        self.orders_log.append_new(landed_orders)
+        self.lines_log.append_new(landed_lines)
+        done = (self.state.mark() or "|").split("|")
+        new = [log.read(after or None) for log, after in ((self.orders_log, done[0]), (self.lines_log, done[1]))]
+        mark = f"{self.orders_log.version() or ''}|{self.lines_log.version() or ''}"
+        keys = [rows.select(F.col("order_id").alias("_k")) for rows in new if rows is not None]
+        if not keys:
+            return
+        touched = reduce(DataFrame.unionByName, keys).distinct()
+        stored = lambda log, landed: landed.limit(0) if log.read() is None else log.read()
+        all_orders = retail.typed(stored(self.orders_log, landed_orders), "orders")
+        all_lines = retail.typed(stored(self.lines_log, landed_lines), "order_items")
         orders = all_orders.join(touched, all_orders["order_id"].eqNullSafe(touched["_k"]), "left_semi")
         lines = all_lines.join(touched, all_lines["order_id"] == touched["_k"], "left_semi")
         fresh = mart_orders_summary(
@@ -352,30 +282,15 @@ class IncrementalOrderMart:
             rows = kept.withColumn(MONTH_KEY, _month_key(F.col("order_date"))).unionByName(fresh)
         self.table.write(rows, months, mark)
 
-    def mark(self) -> datetime | None:
-        return self.state.mark()
-
-
-def _landed_cutoffs(frames: Sequence[DataFrame], cadence: str) -> list[datetime]:
-    both = frames[0].select("loaded_at")
-    for f in frames[1:]:
-        both = both.unionByName(f.select("loaded_at"))
-    return run_cutoffs(both, cadence=cadence)
 
-
-def incremental_order_mart(spark: SparkSession, source_dir: str, cadence: str = "year") -> DataFrame:
-    """Keep the order mart current run by run; the final stored mart."""
+def incremental_order_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the stored order mart up to date with what has landed; the mart."""
     orders = read_source(spark, source_dir, ORDERS)
     lines = read_source(spark, source_dir, LINES)
     customers = retail.typed(drop_duplicate_rows(read_source(spark, source_dir, CUSTOMERS)), "customers")
     products = retail.typed(drop_duplicate_rows(read_source(spark, source_dir, PRODUCTS)), "products")
     mart = IncrementalOrderMart(_warehouse(spark, source_dir, "incremental_order_mart"), customers, products)
-    mark = mart.mark()
-    for cutoff in _landed_cutoffs([orders, lines], cadence):
-        if mark is not None and cutoff <= mark:
-            continue
-        mart.apply(in_window(orders, mark, cutoff), in_window(lines, mark, cutoff), cutoff)
-        mark = cutoff
+    mart.run(orders, lines)
     current = mart.current()
     return current if current is not None else mart_orders_summary(
         orders_enriched(retail.typed(orders.limit(0), "orders"), customers),
@@ -386,36 +301,30 @@ def incremental_order_mart(spark: SparkSession, source_dir: str, cadence: str =
 class IncrementalCategoryMart:
     """The category mart kept current from new lines only.
 
-    Revenue adds up across runs. Distinct order counts do not, so the
-    (category, order_id) pairs already counted are stored, and a run counts
-    only pairs not seen before.
+    Revenue adds up across runs. Distinct order counts do not, so each run
+    also stores the (category, order_id) pairs it is the first to count.
     """
 
     def __init__(self, warehouse: Warehouse, products: DataFrame):
-        self.w, self.products = warehouse, products
+        self.products = products
+        self.log = LandingLog(warehouse, "category_lines")
         self.state = VersionedState(warehouse, "incremental_category_mart")
 
     def current(self) -> DataFrame | None:
         return self.state.read(retail.MART_CATEGORIES)
 
-    def mark(self) -> datetime | None:
-        return self.state.mark()
-
-    def apply(self, lines_batch: DataFrame, mark: datetime) -> None:
-        items = order_items_enriched(retail.typed(drop_duplicate_rows(lines_batch), "order_items"), self.products)
-        pairs_now = (
-            items.filter(F.col("order_id").isNotNull()).select("product_category", "order_id").distinct()
-        )
-        seen = self.state.read("category_orders")
-        if seen is None:
-            new_pairs = pairs_now
-            all_pairs = pairs_now
-        else:
-            cond = pairs_now["product_category"].eqNullSafe(seen["product_category"]) & (
-                pairs_now["order_id"] == seen["order_id"]
-            )
-            new_pairs = pairs_now.join(seen, cond, "left_anti")
-            all_pairs = seen.unionByName(new_pairs)
+    def run(self, landed_lines: DataFrame) -> None:
+        """Take in the lines that landed since the last run."""
+        self.log.append_new(landed_lines)
+        new_lines = self.log.read(self.state.mark())
+        if new_lines is None:
+            return
+        items = order_items_enriched(retail.typed(new_lines, "order_items"), self.products)
+        new_pairs = items.filter(F.col("order_id").isNotNull()).select("product_category", "order_id").distinct()
+        seen = self.state.read_all("category_orders")
+        if seen is not None:
+            same = new_pairs["product_category"].eqNullSafe(seen["product_category"]) & (new_pairs["order_id"] == seen["order_id"])
+            new_pairs = new_pairs.join(seen, same, "left_anti")
         revenue = items.groupBy(F.col("product_category").alias("_cat")).agg(
             F.sum("total_price").cast(MONEY_SUM).alias("_rev")
         )
@@ -442,20 +351,15 @@ class IncrementalCategoryMart:
                 .cast(MONEY_SUM)
                 .alias("total_revenue"),
             )
-        self.state.commit({"category_orders": all_pairs, retail.MART_CATEGORIES: mart}, mark)
+        self.state.commit({"category_orders": new_pairs, retail.MART_CATEGORIES: mart}, self.log.version())
 
 
-def incremental_category_mart(spark: SparkSession, source_dir: str, cadence: str = "year") -> DataFrame:
-    """Keep the category mart current run by run; the final stored mart."""
+def incremental_category_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the stored category mart up to date with the lines that have landed; the mart."""
     lines = read_source(spark, source_dir, LINES)
     products = retail.typed(drop_duplicate_rows(read_source(spark, source_dir, PRODUCTS)), "products")
     mart = IncrementalCategoryMart(_warehouse(spark, source_dir, "incremental_category_mart"), products)
-    mark = mart.mark()
-    for cutoff in run_cutoffs(lines, cadence=cadence):
-        if mark is not None and cutoff <= mark:
-            continue
-        mart.apply(in_window(lines, mark, cutoff), cutoff)
-        mark = cutoff
+    mart.run(lines)
     current = mart.current()
     if current is None:
         return spark.createDataFrame([], "product_category string, nb_orders bigint, total_revenue decimal(38,2)")

@@ -95,18 +95,22 @@ def remap_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     customers = read_source(spark, source_dir, CUSTOMERS)
     mapping = {"customer_id": "id", "country": "region", "signup_date": "created_at", "segment": "tier"}
     clean.remap_columns(customers, mapping)
+    source = f"parquet.`{source_path(source_dir, CUSTOMERS)}`"
+    spark.sql(f"CREATE OR REPLACE VIEW stg_customers WITH SCHEMA EVOLUTION AS SELECT * FROM {source}")
     projection = ", ".join(f"`{c}` AS `{mapping.get(c, c)}`" for c in customers.columns)
-    with repointed_view(spark, "stg_customers", f"SELECT {projection} FROM parquet.`{source_path(source_dir, CUSTOMERS)}`"):
+    with repointed_view(spark, "stg_customers", f"SELECT {projection} FROM {source}"):
         rows = spark.table("stg_customers")
     return rows
 
 
 def table_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Back up the four customer columns before a risky change; the backup's rows."""
+    """Back up four customer columns, restore them from the backup and drop it; the restored rows."""
     w = Warehouse(spark, dataset_root(spark, source_dir, "table_snapshot"))
     customers = read_source(spark, source_dir, CUSTOMERS)
     w.replace("backup", "customers", customers.select("customer_id", "country", "signup_date", "segment"))
-    return w.read("backup", "customers")
+    w.replace("restored", "customers", w.read("backup", "customers"))
+    w.drop("backup", "customers")
+    return w.read("restored", "customers")
 
 
 def mart_materialize(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -304,11 +308,10 @@ def quarantine_failing_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     marked = diagnostics.mark_rule_breaks(lines, [r for r in rules if r.table_name == "stg_order_items"])
     root = dataset_root(spark, source_dir, "quarantine_failing_lines")
     path = f"{root}/quarantine/order_lines"
-    marked.withColumn("quarantined", F.size("reasons") > 0).write.mode("overwrite").partitionBy(
-        "quarantined"
-    ).parquet(path)
-    stored = spark.read.parquet(path)
-    return stored.filter(F.col("quarantined").cast("boolean")).select(*marked.columns)
+    split = marked.withColumn("quarantined", F.size("reasons") > 0)
+    split.write.mode("overwrite").partitionBy("quarantined").parquet(path)
+    # With the schema given, a table without lines reads as an empty one.
+    return spark.read.schema(split.schema).parquet(path).filter("quarantined").select(*marked.columns)
 
 
 # -- dashboard ---------------------------------------------------------------------------
@@ -413,9 +416,10 @@ def approx_daily_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_partitioned_order_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the order mart split by order month and summarise what was stored."""
     w = Warehouse(spark, dataset_root(spark, source_dir, "monthly_partitioned_order_mart"))
-    mart = mart_orders_summary(spark, source_dir).withColumn("order_month", F.trunc("order_date", "month"))
+    mart = mart_orders_summary(spark, source_dir).withColumn("order_month", F.trunc("order_date", "month")).repartition("order_month")
     commit = w.replace_versioned("monthly", {retail.MART_ORDERS: mart}, partition_by={retail.MART_ORDERS: ["order_month"]})
-    stored = spark.read.parquet(w.version_path("monthly", commit.version, retail.MART_ORDERS))
+    # With the schema given, a mart without orders reads as an empty table.
+    stored = spark.read.schema(mart.schema).parquet(w.version_path("monthly", commit.version, retail.MART_ORDERS))
     return stored.groupBy("order_month").agg(
         F.count(F.lit(1)).cast(LongType()).alias("n_rows"),
         F.sum("total_amount").cast("decimal(38,2)").alias("total_amount"),
@@ -427,4 +431,5 @@ def conflicting_line_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def category_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return diagnostics.category_revenue_by_month(*retail.enriched(retail.source_inputs(spark, source_dir)))
+    inputs = retail.source_inputs(spark, source_dir)
+    return diagnostics.category_revenue_by_month(inputs.orders, retail.enriched(inputs)[1])

@@ -28,6 +28,7 @@ from gatehouse.sources import fs
 
 RAW = "raw"
 MARTS = "marts"
+COMMIT_SCHEMA = "version string, seq long, tables array<string>, mark string"
 
 
 @dataclass(frozen=True)
@@ -119,24 +120,22 @@ class Warehouse:
         seq = time.time_ns()
         row = self.spark.createDataFrame(
             [(version, seq, list(tables), mark)],
-            "version string, seq long, tables array<string>, mark string",
+            COMMIT_SCHEMA,
         )
         row.coalesce(1).write.mode("append").parquet(self._commits_path(layer))
         return Commit(version, seq, tuple(tables), mark)
 
-    def latest_commit(self, layer: str, table: str | None = None) -> Commit | None:
-        """The newest commit of a layer (that includes ``table``, if given)."""
+    def commits(self, layer: str) -> list[Commit]:
+        """All commits of a layer, oldest first; none if a job stopped during the very first one."""
         path = self._commits_path(layer)
         if not fs.exists(self.spark, path):
-            return None
-        log = self.spark.read.parquet(path)
-        if table is not None:
-            log = log.filter(F.array_contains("tables", table))
-        row = log.orderBy(F.desc("seq")).limit(1).collect()
-        if not row:
-            return None
-        r = row[0]
-        return Commit(r["version"], int(r["seq"]), tuple(r["tables"]), r["mark"])
+            return []
+        rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(path).collect()
+        return [Commit(r["version"], int(r["seq"]), tuple(r["tables"]), r["mark"]) for r in sorted(rows, key=lambda r: r["seq"])]
+
+    def latest_commit(self, layer: str, table: str | None = None) -> Commit | None:
+        """The newest commit of a layer (that includes ``table``, if given)."""
+        return next((c for c in reversed(self.commits(layer)) if table is None or table in c.tables), None)
 
     def read_current(self, layer: str, name: str) -> DataFrame:
         """The newest committed version of a table."""

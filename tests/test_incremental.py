@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from gatehouse.operators.clean import drop_duplicate_rows
 from gatehouse.plans import incremental, retail
 from gatehouse.sources.warehouse import Warehouse
+from gatehouse.streaming import lines as stream
 from gatehouse.streaming.lines import distinct_rows, file_stream, landing_revenue
 from tests import fixtures
 
@@ -43,44 +45,59 @@ def _sources(spark, workdir):
     return fixtures.write_sources(spark, f"{workdir}/src", orders=ORDERS, lines=LINES)
 
 
-def test_upsert_daily_equals_latest_and_replays(spark, workdir):
-    folder = _sources(spark, workdir)
-    landed = spark.read.parquet(f"{folder}/order_headers.parquet")
-    w = Warehouse(spark, f"{workdir}/wh")
-    table = incremental.UpsertLatest(w, "orders", "order_id", ["status", "store_id", "customer_id", "order_date"])
-    # Two runs stop after the second day, then a restart finishes the rest.
-    for cutoff in incremental.run_cutoffs(landed, cadence="day")[:2]:
-        table.merge(incremental.in_window(landed, table.state.mark(), cutoff), cutoff)
-    restarted = incremental.UpsertLatest(w, "orders", "order_id", ["status", "store_id", "customer_id", "order_date"])
-    result = {r["order_id"]: r["status"] for r in restarted.run(landed, cadence="day").collect()}
+def _grow(spark, workdir, name):
+    """Sources whose landed rows arrive in three steps: three days, later the same day, and the rest."""
+    cuts = [T(2024, 1, 3, 8), T(2024, 1, 3, 9), T(2025, 1, 1)]
+    for cut in cuts:
+        # A later drop replaces the files; every step adds rows to those before.
+        yield fixtures.write_sources(
+            spark, f"{workdir}/{name}", orders=[r for r in ORDERS if r[5] <= cut], lines=[r for r in LINES if r[5] <= cut]
+        )
+
+
+@pytest.mark.parametrize("name", ["orders_upsert_latest", "lines_upsert_latest", "incremental_line_load", "incremental_order_mart", "incremental_category_mart"])
+def test_rows_landing_after_a_run_are_taken_in(spark, workdir, name):
+    job = getattr(incremental, name)
+    for folder in _grow(spark, workdir, "grown"):
+        grown = job(spark, folder)
+    fresh = _sources(spark, f"{workdir}/fresh")
+    assert sorted(grown.collect(), key=str) == sorted(job(spark, fresh).collect(), key=str)
+
+
+def test_upsert_keeps_the_latest_version(spark, workdir):
+    result = {r["order_id"]: r["status"] for r in incremental.orders_upsert_latest(spark, _sources(spark, workdir)).collect()}
     assert result == {1: "shipped", 2: "pending", 3: "cancelled", 4: None}
-    again = incremental.UpsertLatest(w, "orders", "order_id", ["status", "store_id", "customer_id", "order_date"])
-    assert sorted(again.run(landed, cadence="day").collect()) == sorted(restarted.current().collect())
 
 
-def test_append_log_daily_equals_distinct(spark, workdir):
-    folder = _sources(spark, workdir)
-    landed = spark.read.parquet(f"{folder}/order_lines.parquet")
-    log = incremental.AppendLog(Warehouse(spark, f"{workdir}/wh"), "lines")
-    for cutoff in incremental.run_cutoffs(landed, cadence="day"):
-        log.append(incremental.in_window(landed, log.mark(), cutoff), cutoff)
-    assert sorted(log.read().collect(), key=str) == sorted(drop_duplicate_rows(landed).collect(), key=str)
+def test_log_takes_new_rows_of_a_stored_instant(spark, workdir):
+    lines = spark.createDataFrame(LINES, fixtures.LINE_SCHEMA)
+    first = lines.where("item_id not in (11, 12, 13, 14, 15)")
+    log = incremental.LandingLog(Warehouse(spark, f"{workdir}/wh"), "lines")
+    assert log.append_new(first) and not log.append_new(first)
+    assert log.append_new(lines)
+    restarted = incremental.LandingLog(Warehouse(spark, f"{workdir}/wh"), "lines")
+    assert not restarted.append_new(lines)
+    assert sorted(restarted.read().collect(), key=str) == sorted(drop_duplicate_rows(lines).collect(), key=str)
 
 
 def test_incremental_marts_equal_batch_marts(spark, workdir):
     folder = _sources(spark, workdir)
     inputs = retail.source_inputs(spark, folder)
-    orders = spark.read.parquet(f"{folder}/order_headers.parquet")
-    lines = spark.read.parquet(f"{folder}/order_lines.parquet")
-    w = Warehouse(spark, f"{workdir}/wh")
-    mart = incremental.IncrementalOrderMart(w, inputs.customers, inputs.products)
-    cats = incremental.IncrementalCategoryMart(w, inputs.products)
-    for cutoff in incremental._landed_cutoffs([orders, lines], "day"):
-        mark = mart.mark()
-        mart.apply(incremental.in_window(orders, mark, cutoff), incremental.in_window(lines, mark, cutoff), cutoff)
-        cats.apply(incremental.in_window(lines, cats.mark(), cutoff), cutoff)
-    assert sorted(mart.current().collect(), key=str) == sorted(retail.order_mart(inputs).collect(), key=str)
-    assert sorted(cats.current().collect(), key=str) == sorted(retail.category_mart(inputs).collect(), key=str)
+    assert sorted(incremental.incremental_order_mart(spark, folder).collect(), key=str) == sorted(retail.order_mart(inputs).collect(), key=str)
+    assert sorted(incremental.incremental_category_mart(spark, folder).collect(), key=str) == sorted(retail.category_mart(inputs).collect(), key=str)
+
+
+def test_streaming_jobs_read_a_folder_of_files(spark, workdir):
+    folder = _sources(spark, workdir)
+    lines = spark.createDataFrame(LINES, fixtures.LINE_SCHEMA)
+    landing = f"{workdir}/stream/order_lines.parquet"
+    spark.read.parquet(f"{folder}/check_rules.parquet").write.parquet(f"{workdir}/stream/check_rules.parquet")
+    for day in (1, 2, 3, 4):
+        lines.where(F.dayofmonth("loaded_at") == day).coalesce(1).write.mode("append").parquet(landing)
+        if day in (2, 4):
+            landed = drop_duplicate_rows(spark.read.parquet(landing))
+            assert sorted(stream.streaming_line_dedup(spark, f"{workdir}/stream").collect(), key=str) == sorted(landed.collect(), key=str)
+            assert sorted(stream.streaming_landing_revenue(spark, f"{workdir}/stream").collect(), key=str) == sorted(landing_revenue(landed).collect(), key=str)
 
 
 def test_stream_dedup_and_revenue_survive_restart(spark, workdir):
@@ -125,9 +142,8 @@ def test_order_mart_run_rewrites_only_touched_months(spark, workdir):
     o = spark.read.parquet(f"{folder}/order_headers.parquet")
     l = spark.read.parquet(f"{folder}/order_lines.parquet")
     mart = incremental.IncrementalOrderMart(Warehouse(spark, f"{workdir}/wh"), inputs.customers, inputs.products)
-    for cutoff in incremental._landed_cutoffs([o, l], "day"):
-        mark = mart.mark()
-        mart.apply(incremental.in_window(o, mark, cutoff), incremental.in_window(l, mark, cutoff), cutoff)
+    for day in (T(2024, 1, 11), T(2024, 2, 3), T(2024, 2, 4)):
+        mart.run(o.where(F.col("loaded_at") < F.lit(day)), l.where(F.col("loaded_at") < F.lit(day)))
     manifest = mart._manifest()
     assert sorted(manifest) == ["2024-01", "2024-02"]
     january_version = manifest["2024-01"].split("/_versions/")[1].split("/")[0]
