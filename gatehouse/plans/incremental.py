@@ -1,7 +1,7 @@
 """Incremental loads: rows that landed since the last run update stored tables.
 
-A landing log keeps each source's rows as they came, split into a folder per
-calendar day of ``loaded_at``. A run appends every row not seen before: those
+A landing log keeps each source's rows as they came, in the order of
+``loaded_at``, so that a reader of some days skips the rest. A run appends every row not seen before: those
 landed after the newest stored one, and those of the same instant that aren't
 stored yet. So rows are picked up whenever they land, later the same day too,
 and a run with nothing new writes nothing. Current tables and marts follow from
@@ -64,8 +64,8 @@ class VersionedState:
         parts = [self.w.spark.read.parquet(self.w.version_path(self.layer, v, name)) for v in versions]
         return reduce(DataFrame.unionByName, parts)
 
-    def commit(self, tables: dict[str, DataFrame], mark: str | None, partition_by: dict[str, list[str]] | None = None) -> Commit:
-        self.commits().append(self.w.replace_versioned(self.layer, tables, mark=mark, partition_by=partition_by))
+    def commit(self, tables: dict[str, DataFrame], mark: str | None) -> Commit:
+        self.commits().append(self.w.replace_versioned(self.layer, tables, mark=mark))
         return self.commits()[-1]
 
     def commit_written(self, version: str, tables: list[str], mark: str | None) -> Commit:
@@ -76,11 +76,8 @@ class VersionedState:
 
 # -- landing logs ---------------------------------------------------------------------------
 
-DAY = "landing_day"
-
-
 class LandingLog:
-    """Distinct landed rows of one source, a folder per landing day within each run's version."""
+    """Distinct landed rows of one source; each run adds its own as a version, by landing time."""
 
     def __init__(self, warehouse: Warehouse, name: str):
         self.name = name
@@ -90,8 +87,7 @@ class LandingLog:
         return self.state.latest().version if self.state.latest() else None
 
     def read(self, after: str | None = None) -> DataFrame | None:
-        rows = self.state.read_all(self.name, after)
-        return None if rows is None else rows.drop(DAY)
+        return self.state.read_all(self.name, after)
 
     def append_new(self, landed: DataFrame) -> bool:
         """Store the rows of ``landed`` that aren't in the log; False if there are none."""
@@ -106,8 +102,7 @@ class LandingLog:
         newest = rows.agg(F.date_format(F.max(F.col("loaded_at").cast("timestamp_ntz")), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
         if newest is None:
             return False
-        dated = rows.withColumn(DAY, F.to_date("loaded_at")).repartition(DAY)
-        self.state.commit({self.name: dated}, newest, {self.name: [DAY]})
+        self.state.commit({self.name: rows.orderBy("loaded_at")}, newest)
         return True
 
 
