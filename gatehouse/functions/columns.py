@@ -6,7 +6,7 @@ code generation; none evaluates Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -32,10 +32,6 @@ TEXT_DECIMAL = DecimalType(38, 12)
 FINITE_NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
-def field_type(df: DataFrame, name: str) -> DataType:
-    return df.schema[name].dataType
-
-
 def as_text(col: Column) -> Column:
     """Text that parses back to the same value; integers as plain digits."""
     return col.cast(StringType())

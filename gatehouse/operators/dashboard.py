@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
@@ -190,3 +191,25 @@ def order_detail(rows: DataFrame) -> DataFrame:
     ]
     cols = ["order_id", "order_date", "status", "customer_country", "customer_segment", "nb_products", "total_amount"]
     return ranked(rows.select(*cols).withColumn("total_amount", F.col("total_amount").cast(MONEY_SUM)), order)
+
+
+def _panel(figures: DataFrame, panel: str, item: Column, metrics: Sequence[str]) -> DataFrame:
+    """A result as one row per item and metric."""
+    values = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast(DoubleType()).alias("value")) for m in metrics])
+    return figures.select(F.lit(panel).alias("panel"), item.cast("string").alias("item"), F.inline(values))
+
+
+def refresh(rows: DataFrame, category_mart: DataFrame) -> DataFrame:
+    """Every panel's figures as (panel, item, metric, value), from the filtered order mart and the category mart.
+
+    Nothing at all when no order passes the filters.
+    """
+    kpis = kpi_summary(rows)
+    return reduce(DataFrame.unionByName, [
+        _panel(kpis, "kpi", F.lit("all"), kpis.columns),
+        _panel(daily_revenue(rows), "daily", F.col("order_date"), ["revenue", "nb"]),
+        _panel(status_distribution(rows), "status", F.col("status"), ["count", "share"]),
+        _panel(revenue_by_country(rows), "country", F.col("customer_country"), ["revenue", "nb_orders"]),
+        _panel(revenue_by_segment(rows), "segment", F.col("customer_segment"), ["revenue", "nb_orders"]),
+        _panel(category_mart.where(rows.exists()), "category", F.col("product_category"), ["nb_orders", "total_revenue"]),
+    ])

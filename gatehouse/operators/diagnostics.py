@@ -5,13 +5,15 @@ and row-level rule breaks for quarantine."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
+from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from gatehouse.functions.columns import (
     MONEY_SUM,
+    as_text,
     exact_sum,
     finite_number,
     line_total,
@@ -204,6 +206,33 @@ def approx_daily_customers(orders: DataFrame) -> DataFrame:
     return exact.join(approx, "order_date")
 
 
+def breaks_rule(rows: DataFrame, rule: Rule, warnings: bool = False) -> Column:
+    """Whether a row breaks a row-level rule: a missing or invalid value, or a number below the fail limit.
+
+    With ``warnings``, a number below the warn limit counts too. A rule without its column, list or
+    limit breaks no row, and neither does a rule of another kind.
+    """
+    if rule.column_name not in rows.columns:
+        return F.lit(False)
+    c = F.col(rule.column_name)
+    if rule.kind == "missing_count":
+        return c.isNull()
+    if rule.kind == "invalid_count" and rule.allowed_values:
+        return c.isNotNull() & ~as_text(c).isin(list(rule.allowed_values))
+    limits = [x for x in (rule.fail_below, rule.warn_below if warnings else None) if x is not None]
+    if rule.kind == "min" and limits:
+        number = finite_number(c, rows.schema[rule.column_name].dataType)
+        return F.coalesce(number < F.lit(float(max(limits))), F.lit(False))
+    return F.lit(False)
+
+
+def _named_breaks(breaks: Sequence[tuple[str, Column]]) -> Column:
+    """The names whose condition holds, in the given order."""
+    if not breaks:
+        return F.array().cast("array<string>")
+    return F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in breaks]))
+
+
 def mark_rule_breaks(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``reasons``: names of the row-level blocking rules each row breaks, in check order.
 
@@ -211,19 +240,30 @@ def mark_rule_breaks(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     a fail limit (the value parses as a number below it). Warn-only limits do
     not count.
     """
-    conditions = []
-    for rule in sorted(rules, key=lambda r: r.check_no):
-        if rule.column_name not in rows.columns:
-            continue
-        c = F.col(rule.column_name)
-        if rule.kind == "missing_count":
-            conditions.append(F.when(c.isNull(), F.lit(rule.name)))
-        elif rule.kind == "min" and rule.fail_below is not None:
-            v = finite_number(c, rows.schema[rule.column_name].dataType)
-            conditions.append(F.when(v < F.lit(float(rule.fail_below)), F.lit(rule.name)))
-    if not conditions:
-        return rows.withColumn("reasons", F.array().cast("array<string>"))
-    return rows.withColumn("reasons", F.filter(F.array(*conditions), lambda x: x.isNotNull()).cast("array<string>"))
+    ordered = sorted((r for r in rules if r.kind in ("missing_count", "min")), key=lambda r: r.check_no)
+    return rows.withColumn("reasons", _named_breaks([(r.name, breaks_rule(rows, r)) for r in ordered]))
+
+
+def mark_all_breaks(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add ``reasons`` as :func:`mark_rule_breaks` does, for invalid and repeated values too.
+
+    Every row of a value that occurs twice or more breaks the duplicate rule, null being a value.
+    Repeated values are counted with partial aggregates and joined back, so a value that many rows
+    share is one row on its side of the join.
+    """
+    ordered = sorted(rules, key=lambda r: r.check_no)
+    marked, breaks = rows, []
+    for i, rule in enumerate(ordered):
+        keys = [c for c in rule.key_columns if c in rows.columns]
+        if rule.kind == "duplicate_count" and keys and keys == list(rule.key_columns):
+            counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+            repeated = counts.select(*[F.col(c).alias(f"_{i}_{c}") for c in keys], F.lit(True).alias(f"_repeated_{i}"))
+            same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{i}_{c}")) for c in keys])
+            marked = marked.join(repeated, same, "left")
+            breaks.append((rule.name, F.col(f"_repeated_{i}")))
+        else:
+            breaks.append((rule.name, breaks_rule(rows, rule)))
+    return marked.withColumn("reasons", _named_breaks(breaks)).select(*rows.columns, "reasons")
 
 
 def conflicting_line_rows(lines: DataFrame) -> DataFrame:

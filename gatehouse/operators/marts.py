@@ -22,17 +22,23 @@ def mart_orders_summary(enriched_orders: DataFrame, enriched_items: DataFrame) -
     Lines are first summed per order_id, so the join pairs each order row with
     a single partial row instead of every line, and the shuffle carries one
     row per order. The join's hash partitioning on order_id also serves the
-    final grouping, which adds no shuffle.
+    final grouping, which adds no shuffle. Order rows without an order_id have
+    no lines; they are grouped apart, so that they never gather in one task.
     """
-    per_order = enriched_items.groupBy("order_id").agg(
+    per_order = enriched_items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.count("product_id").alias("_lines"),
         F.sum("total_price").alias("_amount"),
     )
-    joined = enriched_orders.select(*ORDER_SUMMARY_KEYS).join(per_order, on="order_id", how="left")
-    return joined.groupBy(*ORDER_SUMMARY_KEYS).agg(
+    orders = enriched_orders.select(*ORDER_SUMMARY_KEYS)
+    joined = orders.where(F.col("order_id").isNotNull()).join(per_order, on="order_id", how="left")
+    summed = joined.groupBy(*ORDER_SUMMARY_KEYS).agg(
         F.coalesce(F.sum("_lines"), F.lit(0)).cast(LongType()).alias("nb_products"),
         sum_or_zero(F.col("_amount")).alias("total_amount"),
     )
+    without_id = orders.where(F.col("order_id").isNull()).distinct()
+    return summed.unionByName(
+        without_id.select("*", F.lit(0).cast(LongType()).alias("nb_products"), F.lit(0).cast(MONEY_SUM).alias("total_amount"))
+    )
 
 
 def summarize_order_pairs(pairs: DataFrame) -> DataFrame:

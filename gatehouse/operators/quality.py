@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +66,10 @@ class RuleError(ValueError):
 
 @dataclass(frozen=True)
 class Rule:
-    """One declared check or column test."""
+    """One declared check or column test.
+
+    A duplicate check of column combinations names them in ``columns``.
+    """
 
     suite: str
     table_name: str
@@ -82,6 +86,8 @@ class Rule:
     warn_below: float | None = None
     allowed_values: tuple[str, ...] = field(default_factory=tuple)
     blocking: bool = False
+    columns: tuple[str, ...] = ()
+    rule_id: int | None = None
     strict: bool = field(default=True, compare=False)
 
     def problems(self) -> list[str]:
@@ -91,7 +97,7 @@ class Rule:
             found.append(f"unknown kind {self.kind!r}")
         if self.op is not None and self.op not in COMPARISONS:
             found.append(f"comparison must be one of {COMPARISONS}, got {self.op!r}")
-        if self.kind in _COLUMN_KINDS and not self.column_name:
+        if self.kind in _COLUMN_KINDS and not self.key_columns:
             found.append(f"{self.kind} needs a column")
         if self.kind == "schema" and not self.required_columns:
             found.append("schema check needs required columns")
@@ -104,6 +110,11 @@ class Rule:
         if self.strict and problems:
             raise RuleError(f"{self.name}: {'; '.join(problems)}")
 
+    @property
+    def key_columns(self) -> tuple[str, ...]:
+        """The columns a check reads: several for a combination, else its one column."""
+        return self.columns or ((self.column_name,) if self.column_name else ())
+
     @property
     def unusable(self) -> str | None:
         """Why the rule cannot run at all (bad kind or comparison), else None.
@@ -158,6 +169,7 @@ def rules_from_rows(rows: Iterable) -> list[Rule]:
                 warn_below=_opt(d.get("warn_below")),
                 allowed_values=tuple(d.get("allowed_values") or ()),
                 blocking=bool(d.get("blocking") or False),
+                rule_id=_opt(d.get("rule_id")),
                 strict=False,
             )
         )
@@ -218,12 +230,16 @@ class _Plan:
     static: list[tuple] = field(default_factory=list)
     fused: list[Rule] = field(default_factory=list)
     extra_duplicates: list[Rule] = field(default_factory=list)
-    group_column: str | None = None
+    group_columns: tuple[str, ...] = ()
+
+
+def _column_label(rule: Rule) -> str | None:
+    return ", ".join(rule.key_columns) or None
 
 
 def _static_row(rule: Rule, value, outcome: str, skipped: bool, detail: str | None) -> tuple:
     return (
-        rule.suite, rule.table_name, rule.check_no, rule.kind, rule.column_name,
+        rule.suite, rule.table_name, rule.check_no, rule.kind, _column_label(rule),
         rule.name, None if value is None else float(value), outcome, skipped, detail,
     )
 
@@ -250,13 +266,14 @@ def _plan_table(df: DataFrame | None, rules: Sequence[Rule]) -> _Plan:
         if df is None:
             plan.static.append(_static_row(rule, None, FAIL, False, f"table not found: {rule.table_name}"))
             continue
-        if rule.kind in _COLUMN_KINDS and (rule.column_name is None or rule.column_name not in columns):
-            plan.static.append(_static_row(rule, None, FAIL, False, f"column not found: {rule.column_name}"))
+        absent = [c for c in rule.key_columns if c not in columns]
+        if rule.kind in _COLUMN_KINDS and (absent or not rule.key_columns):
+            plan.static.append(_static_row(rule, None, FAIL, False, f"column not found: {', '.join(absent) or None}"))
             continue
         if rule.kind == "duplicate_count":
-            if plan.group_column is None:
-                plan.group_column = rule.column_name
-            elif rule.column_name != plan.group_column:
+            if not plan.group_columns:
+                plan.group_columns = rule.key_columns
+            elif rule.key_columns != plan.group_columns:
                 plan.extra_duplicates.append(rule)
                 continue
         plan.fused.append(rule)
@@ -292,7 +309,7 @@ def _check_row(rule: Rule, value: Column) -> Column:
         F.lit(rule.table_name).alias("table_name"),
         F.lit(rule.check_no).alias("check_no"),
         F.lit(rule.kind).alias("kind"),
-        F.lit(rule.column_name).cast(StringType()).alias("column_name"),
+        F.lit(_column_label(rule)).cast(StringType()).alias("column_name"),
         F.lit(rule.name).alias("name"),
         v.alias("value"),
         outcome_of(rule, v).alias("outcome"),
@@ -304,7 +321,7 @@ def _check_row(rule: Rule, value: Column) -> Column:
 def _fused_results(df: DataFrame, plan: _Plan) -> DataFrame | None:
     if not plan.fused:
         return None
-    grouped = plan.group_column is not None
+    grouped = bool(plan.group_columns)
     finals = []
     if grouped:
         partials = []
@@ -312,7 +329,7 @@ def _fused_results(df: DataFrame, plan: _Plan) -> DataFrame | None:
             partial, final = _partial_and_final(df, rule, i, True)
             partials.append(partial)
             finals.append(final)
-        stage = df.groupBy(F.col(f"`{plan.group_column}`")).agg(*partials)
+        stage = df.groupBy(*[F.col(f"`{c}`") for c in plan.group_columns]).agg(*partials)
     else:
         stage = df
         for i, rule in enumerate(plan.fused):
@@ -323,7 +340,7 @@ def _fused_results(df: DataFrame, plan: _Plan) -> DataFrame | None:
 
 
 def _duplicate_result(df: DataFrame, rule: Rule) -> DataFrame:
-    counts = df.groupBy(F.col(f"`{rule.column_name}`")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.groupBy(*[F.col(f"`{c}`") for c in rule.key_columns]).agg(F.count(F.lit(1)).alias("_n"))
     value = counts.agg(F.count_if(F.col("_n") > 1).alias("_v"))
     return value.select(F.inline(F.array(_check_row(rule, F.col("_v")))))
 
@@ -365,6 +382,38 @@ def run_suite(
     return result.withColumn("_order", position[key]).orderBy("_order").drop("_order")
 
 
+def bad_values(tables: Mapping[str, DataFrame | None], rules: Sequence[Rule], k: int = 5) -> DataFrame | None:
+    """The first ``k`` distinct bad values of each allowed-values check, in ascending binary order.
+
+    One row per check that has any: table_name, check_no, bad_values. None without such a check.
+    """
+    parts = []
+    for rule in rules:
+        df = tables.get(rule.table_name)
+        if rule.kind != "invalid_count" or df is None or rule.column_name not in df.columns:
+            continue
+        c = F.col(f"`{rule.column_name}`")
+        first = df.where(_invalid(c, rule.allowed_values)).select(as_text(c).alias("value")).distinct().orderBy("value").limit(k)
+        parts.append(
+            first.groupBy(F.lit(rule.table_name).alias("table_name"), F.lit(rule.check_no).alias("check_no"))
+            .agg(F.sort_array(F.collect_list("value")).alias("bad_values"))
+        )
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
+def explained(results: DataFrame, tables: Mapping[str, DataFrame | None], rules: Sequence[Rule]) -> DataFrame:
+    """Suite results with the first bad values in ``detail`` of each failed allowed-values check.
+
+    Evaluates the suite: its results, one row per rule, decide which checks need a look at the data.
+    """
+    rows = results.collect()
+    failed = {(r["table_name"], r["check_no"]) for r in rows if r["outcome"] == FAIL and r["value"] is not None}
+    found = bad_values(tables, [r for r in rules if (r.table_name, r.check_no) in failed])
+    samples = {} if found is None else {(r["table_name"], r["check_no"]): "bad values: " + ", ".join(map(repr, r["bad_values"])) for r in found.collect()}
+    full = [(*r[:-1], samples.get((r["table_name"], r["check_no"]), r["detail"])) for r in rows]
+    return results.sparkSession.createDataFrame(full, RESULT_SCHEMA)
+
+
 def has_failure(results: DataFrame) -> bool:
     """True if any result is FAIL (one small aggregate)."""
     return bool(results.agg(F.count_if(F.col("outcome") == FAIL)).first()[0])
@@ -440,17 +489,20 @@ def run_tests(
                 parts.append(value.select(F.inline(F.array(row(rule, F.col("_v"))))))
             else:
                 global_rules.append(rule)
-        if global_rules:
-            aggs = []
-            for i, rule in enumerate(global_rules):
-                c = F.col(f"`{rule.column_name}`")
-                if rule.kind == "not_null":
-                    aggs.append(F.count_if(c.isNull()).alias(f"_v{i}"))
-                else:
-                    bad = F.when(_invalid(c, rule.allowed_values), as_text(c))
-                    aggs.append(F.count_distinct(bad).alias(f"_v{i}"))
-            values = df.agg(*aggs)
-            parts.append(values.select(F.inline(F.array(*[row(r, F.col(f"_v{i}")) for i, r in enumerate(global_rules)]))))
+        nulls = [r for r in global_rules if r.kind == "not_null"]
+        if nulls:
+            values = df.agg(*[F.count_if(F.col(f"`{r.column_name}`").isNull()).alias(f"_v{i}") for i, r in enumerate(nulls)])
+            parts.append(values.select(F.inline(F.array(*[row(r, F.col(f"_v{i}")) for i, r in enumerate(nulls)]))))
+        accepted = [r for r in global_rules if r.kind == "accepted_values"]
+        if accepted:
+            # Only bad values leave their row, as (rule, value) pairs; good rows add nothing to the shuffle.
+            found = F.array(*[
+                F.when(_invalid(c, r.allowed_values), F.struct(F.lit(i).alias("_rule"), as_text(c).alias("_value")))
+                for i, r in enumerate(accepted) for c in [F.col(f"`{r.column_name}`")]
+            ])
+            pairs = df.select(F.inline(F.array_compact(found))).distinct()
+            values = pairs.agg(*[F.count_if(F.col("_rule") == i).alias(f"_v{i}") for i in range(len(accepted))])
+            parts.append(values.select(F.inline(F.array(*[row(r, F.col(f"_v{i}")) for i, r in enumerate(accepted)]))))
     result = spark.createDataFrame(static, TEST_RESULT_SCHEMA)
     for p in parts:
         result = result.unionByName(p)
@@ -529,7 +581,7 @@ def streaming_suite(df: DataFrame, rules: Sequence[Rule]):
     if len(table_names) != 1:
         raise RuleError("a streaming suite covers exactly one table")
     plan = _plan_table(df, rules)
-    if plan.group_column is not None or plan.extra_duplicates:
+    if plan.group_columns or plan.extra_duplicates:
         raise RuleError("duplicate checks are not supported on a stream")
     finals = [_partial_and_final(df, rule, i, False)[1].alias(f"_v{i}") for i, rule in enumerate(plan.fused)]
     spark = df.sparkSession

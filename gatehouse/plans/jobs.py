@@ -66,7 +66,7 @@ def staging_views(spark: SparkSession, source_dir: str) -> DataFrame:
     p = pipeline(spark, source_dir, "staging_views")
     p.load_source("orders")
     p.register_staging_views()
-    return spark.table("stg_orders")
+    return p.staging_tables()["stg_orders"]
 
 
 def stringify_columns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,8 +118,8 @@ def mart_materialize(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, dataset_root(spark, source_dir, "mart_materialize"))
     mart = retail.category_mart(retail.source_inputs(spark, source_dir))
     commit = w.replace_versioned("published", {retail.MART_CATEGORIES: mart})
-    w.register_view(retail.MART_CATEGORIES, f"published/_versions/{commit.version}", retail.MART_CATEGORIES)
-    return spark.table(retail.MART_CATEGORIES)
+    w.register_view(retail.MART_CATEGORIES, w.version_path("published", commit.version, retail.MART_CATEGORIES))
+    return spark.table(w.view_name(retail.MART_CATEGORIES))
 
 
 def csv_sink(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,10 +168,6 @@ def category_ranking(spark: SparkSession, source_dir: str, direction: str = "des
     return rank_categories(mart_revenue_by_category(spark, source_dir), direction)
 
 
-def category_ranking_ascending(spark: SparkSession, source_dir: str) -> DataFrame:
-    return category_ranking(spark, source_dir, "asc")
-
-
 # -- pipeline steps ----------------------------------------------------------------
 
 def staging_gate(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from gatehouse.operators.clean import drop_duplicate_rows, normalize_columns, st
 from gatehouse.operators.quality import (
     FAIL,
     Rule,
+    explained,
     has_failure,
     load_rules,
     run_suite,
@@ -102,6 +103,10 @@ class Pipeline:
     # -- step 1: ingestion ------------------------------------------------------
     def load_source(self, raw_table: str) -> tuple[int, int]:
         """Load one source into its raw table: (rows read, rows written)."""
+        with self.warehouse.loading(RAW, [raw_table]):
+            return self._replace_raw(raw_table)
+
+    def _replace_raw(self, raw_table: str) -> tuple[int, int]:
         self.warehouse.ensure_namespace(RAW)
         source = normalize_columns(read_source(self.spark, self.source_dir, retail.RAW_SOURCES[raw_table]))
         read = Observation(f"read_{raw_table}_{uuid.uuid4().hex[:8]}")
@@ -110,7 +115,7 @@ class Pipeline:
         return int(read.get["rows"]), written
 
     def _ingest_one(self, raw_table: str) -> tuple[str, int, int]:
-        rows_read, _ = self.load_source(raw_table)
+        rows_read, _ = self._replace_raw(raw_table)
         loaded = self.warehouse.read(RAW, raw_table)
         rows_loaded = loaded.count()
         sample = load_validation(loaded, loaded.columns[0], total=rows_loaded).collect()
@@ -122,35 +127,45 @@ class Pipeline:
 
         The four loads are independent Spark jobs submitted together, so the
         scheduler interleaves their stages instead of running them one by one.
+        They count as loaded once all four are complete.
         """
-        rows = concurrently(self._ingest_one, list(retail.RAW_SOURCES))
+        with self.warehouse.loading(RAW, list(retail.RAW_SOURCES)):
+            rows = concurrently(self._ingest_one, list(retail.RAW_SOURCES))
         self.register_staging_views()
         return self.spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_loaded bigint")
 
     def raw_ready(self) -> bool:
-        return all(self.warehouse.exists(RAW, t) for t in retail.RAW_SOURCES)
+        return set(retail.RAW_SOURCES) <= self.warehouse.loaded(RAW)
 
     # -- staging views ------------------------------------------------------------
     def register_staging_views(self) -> None:
-        """Point each staging view at its raw table; drop the view of a table not loaded yet."""
+        """Point each staging view at its raw table; drop the view of a table that isn't loaded."""
+        loaded = self.warehouse.loaded(RAW)
         for view, raw_table in retail.STAGING_VIEWS.items():
-            if self.warehouse.exists(RAW, raw_table):
-                self.warehouse.register_view(view, RAW, raw_table)
+            if raw_table in loaded:
+                self.warehouse.register_view(view, self.warehouse.path(RAW, raw_table))
             else:
-                self.spark.sql(f"DROP VIEW IF EXISTS {view}")
+                self.warehouse.drop_view(view)
 
     def staging_tables(self) -> dict[str, DataFrame | None]:
-        out: dict[str, DataFrame | None] = {}
-        for view, raw_table in retail.STAGING_VIEWS.items():
-            out[view] = self.spark.table(view) if self.warehouse.exists(RAW, raw_table) else None
-        return out
+        """The staging views by name; None for a table that isn't loaded."""
+        loaded = self.warehouse.loaded(RAW)
+        return {
+            view: self.spark.table(self.warehouse.view_name(view)) if raw_table in loaded else None
+            for view, raw_table in retail.STAGING_VIEWS.items()
+        }
 
     # -- step 2: gate ---------------------------------------------------------------
     def gate(self, tables: dict[str, DataFrame | None] | None = None) -> DataFrame:
-        """Run the staging suite, store its results, and return them."""
-        self.register_staging_views()
-        results = run_suite(self.spark, tables or self.staging_tables(), self.suite("staging"))
-        self.warehouse.replace(QUALITY, "staging_results", results)
+        """Run the staging suite, store its results, and return them.
+
+        A failed allowed-values check shows its first bad values.
+        """
+        if tables is None:
+            self.register_staging_views()
+            tables = self.staging_tables()
+        rules = self.suite("staging")
+        self.warehouse.replace(QUALITY, "staging_results", explained(run_suite(self.spark, tables, rules), tables, rules))
         return self.warehouse.read(QUALITY, "staging_results").orderBy("table_name", "check_no")
 
     # -- step 3: build ----------------------------------------------------------------
@@ -160,16 +175,17 @@ class Pipeline:
 
         return retail.Inputs(load("customers"), load("products"), load("orders"), load("order_items"))
 
-    def build(self) -> DataFrame:
+    def build(self, inputs: retail.Inputs | None = None) -> DataFrame:
         """Store the enriched tables and both marts as one new version, then switch to it.
 
         The enriched tables are written first and the marts are computed from
         what was written, so the line join runs once. Nothing is visible
         until the commit; a failure leaves the previous version in place.
+        The inputs are the raw tables unless others are given.
         """
         w = self.warehouse
         version = w.new_version()
-        orders_e, items_e = retail.enriched(self.typed_inputs())
+        orders_e, items_e = retail.enriched(inputs or self.typed_inputs())
         concurrently(
             lambda item: w.write_version(MARTS, version, item[0], item[1]),
             [(retail.INT_ORDERS, orders_e), (retail.INT_ITEMS, items_e)],
@@ -183,19 +199,25 @@ class Pipeline:
         )
         names = [retail.INT_ORDERS, retail.INT_ITEMS, retail.MART_ORDERS, retail.MART_CATEGORIES]
         w.commit(MARTS, version, names)
+        for name in names:
+            w.register_view(name, w.version_path(MARTS, version, name))
         counts = [(n, self.spark.read.parquet(w.version_path(MARTS, version, n)).count()) for n in names]
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
     def read_mart(self, name: str) -> DataFrame:
         return self.warehouse.read_current(MARTS, name)
 
+    def read_marts(self) -> tuple[DataFrame, DataFrame]:
+        """The order mart and the category mart, both of the same build."""
+        marts = self.warehouse.read_together(MARTS, [retail.MART_ORDERS, retail.MART_CATEGORIES])
+        return marts[retail.MART_ORDERS], marts[retail.MART_CATEGORIES]
+
     # -- step 4: tests ------------------------------------------------------------------
     def test(self) -> DataFrame:
         """Run the advisory column tests on the stored marts."""
-        tables = {
-            n: (self.read_mart(n) if self.warehouse.has_current(MARTS, n) else None)
-            for n in (retail.MART_ORDERS, retail.MART_CATEGORIES)
-        }
+        names = [retail.MART_ORDERS, retail.MART_CATEGORIES]
+        built = self.warehouse.has_current(MARTS, retail.MART_ORDERS)
+        tables = dict(zip(names, self.read_marts() if built else (None, None)))
         return run_tests(self.spark, tables, self.suite("mart_tests"))
 
     # -- the run --------------------------------------------------------------------------

@@ -11,16 +11,16 @@ from gatehouse import __version__
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for stored tables and checkpoints.
+    """Shared folder for stored tables and checkpoints, named by ``spark.checkpoint.dir``.
 
-    The cluster names it in ``spark.checkpoint.dir``; when that is unset the
-    session's warehouse folder is used, which is shared storage on a cluster.
+    Only a local session may leave it unset: its warehouse folder then serves.
     """
-    for key in ("spark.checkpoint.dir", "spark.sql.warehouse.dir"):
-        value = spark.conf.get(key, None)
-        if value:
-            return value.rstrip("/")
-    raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and spark.conf.get("spark.master", "").startswith("local"):
+        folder = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not folder:
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    return folder.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -2,7 +2,9 @@
 
 Layout under one root folder (any Hadoop-compatible URI):
 
-* ``raw/<table>``: the all-text raw layer, replaced on each load.
+* ``raw/<table>``: the all-text raw layer, replaced on each load. Its commit
+  log notes when a load begins and when it is complete, so a table that a
+  stopped load left half written is never taken for a loaded one.
 * ``<layer>/_versions/<version>/<table>``: tables written as whole new
   versions (marts, merged tables). A version becomes visible only once a row
   naming it is appended to ``<layer>/_commits``; readers resolve the newest
@@ -11,14 +13,17 @@ Layout under one root folder (any Hadoop-compatible URI):
 * ``runs``: the run history, one appended row per step.
 
 Staging views are catalogue views ``WITH SCHEMA EVOLUTION`` over the raw
-folders, so they follow a raw table whose columns change.
+folders, so they follow a raw table whose columns change. Views live in one
+catalogue database per warehouse, so two warehouses never share a name.
 """
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,6 +33,7 @@ from gatehouse.sources import fs
 
 RAW = "raw"
 MARTS = "marts"
+LOADING, LOADED = "loading", "loaded"
 COMMIT_SCHEMA = "version string, seq long, tables array<string>, mark string"
 
 
@@ -45,6 +51,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = f"gatehouse_{hashlib.sha1(self.root.encode()).hexdigest()[:12]}"
 
     # -- plain tables ---------------------------------------------------
     def path(self, layer: str, name: str) -> str:
@@ -55,15 +62,8 @@ class Warehouse:
         fs.mkdirs(self.spark, f"{self.root}/{layer}")
 
     def exists(self, layer: str, name: str) -> bool:
-        """True once a complete write of the table exists.
-
-        Spark's commit marker decides; clusters that turn the marker off fall
-        back to the folder holding data files.
-        """
-        path = self.path(layer, name)
-        if fs.exists(self.spark, f"{path}/_SUCCESS"):
-            return True
-        return any(not n.startswith(("_", ".")) for n in fs.list_names(self.spark, path))
+        """True once the table's folder holds data files."""
+        return any(not n.startswith(("_", ".")) for n in fs.list_names(self.spark, self.path(layer, name)))
 
     def replace(self, layer: str, name: str, df: DataFrame) -> int:
         """Replace a table with ``df``; returns the rows written, counted during the write."""
@@ -87,16 +87,35 @@ class Warehouse:
         """Remove a table this pipeline wrote; succeeds when it is already gone."""
         return fs.delete(self.spark, self.path(layer, name))
 
-    # -- staging views --------------------------------------------------
-    def register_view(self, view: str, layer: str, name: str) -> None:
-        """A catalogue view over a stored table that follows its current columns."""
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {view} WITH SCHEMA EVOLUTION AS "
-            f"SELECT * FROM parquet.`{self.path(layer, name)}`"
-        )
+    # -- loads noted in a layer's log ---------------------------------------
+    @contextmanager
+    def loading(self, layer: str, tables: Sequence[str]) -> Iterator[None]:
+        """Note that ``tables`` are being replaced, and, unless the body fails, that they are complete."""
+        self.commit(layer, "", list(tables), mark=LOADING)
+        yield
+        self.commit(layer, "", list(tables), mark=LOADED)
+
+    def loaded(self, layer: str) -> set[str]:
+        """Tables whose last load was completed."""
+        last = {table: commit.mark for commit in self.commits(layer) for table in commit.tables}
+        return {table for table, mark in last.items() if mark == LOADED}
+
+    # -- views ----------------------------------------------------------
+    def view_name(self, view: str) -> str:
+        """A view's full name, in this warehouse's own catalogue database."""
+        return f"{self.database}.{view}"
+
+    def register_view(self, view: str, path: str) -> None:
+        """A catalogue view over a stored folder that follows its current columns."""
+        self.register_sql_view(view, f"SELECT * FROM parquet.`{path}`")
 
     def register_sql_view(self, view: str, sql: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} WITH SCHEMA EVOLUTION AS {sql}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view_name(view)} WITH SCHEMA EVOLUTION AS {sql}")
+
+    def drop_view(self, view: str) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        self.spark.sql(f"DROP VIEW IF EXISTS {self.view_name(view)}")
 
     # -- versioned tables -------------------------------------------------
     def _commits_path(self, layer: str) -> str:
@@ -144,6 +163,13 @@ class Warehouse:
             raise LookupError(f"no committed version of {layer}.{name} under {self.root}")
         return self.spark.read.parquet(self.version_path(layer, commit.version, name))
 
+    def read_together(self, layer: str, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Several tables as one commit left them, so that a commit in between never mixes old and new."""
+        commit = next((c for c in reversed(self.commits(layer)) if set(names) <= set(c.tables)), None)
+        if commit is None:
+            raise LookupError(f"no committed version of {', '.join(names)} in {layer} under {self.root}")
+        return {n: self.spark.read.parquet(self.version_path(layer, commit.version, n)) for n in names}
+
     def has_current(self, layer: str, name: str) -> bool:
         return self.latest_commit(layer, name) is not None
 

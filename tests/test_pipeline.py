@@ -74,7 +74,7 @@ def test_schema_drift_skips_customer_checks(spark, workdir):
     customers = [r for r in results.collect() if r["table_name"] == "stg_customers"]
     assert customers[0]["outcome"] == "FAIL" and customers[0]["value"] == 4.0
     assert all(r["skipped"] and r["outcome"] == "WARN" and r["value"] is None for r in customers[1:])
-    assert spark.table("stg_customers").columns == ["customer_id", "country", "signup_date", "segment"]
+    assert spark.table(p.warehouse.view_name("stg_customers")).columns == ["customer_id", "country", "signup_date", "segment"]
     assert not p.warehouse.exists("backup", "customers_before_drift")
 
 
