@@ -12,7 +12,8 @@ import re
 import tempfile
 import unicodedata
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from pyspark.sql import types as T
 from gatehouse.llm.texts import slices
 from gatehouse.llm.word_lexicon import WordLexicon, build
 
+Transform = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 #: Words of the corpus that the lexicon holds, the most frequent ones.
 LEXICON_WORDS = 50_000
 #: Encoded words that a task remembers; beyond that it starts afresh.
@@ -165,12 +168,38 @@ def encode(docs: DataFrame, tokenizer: str, words: Iterable[str] | None = None)
     ``words`` are those of the lexicon, the corpus's most frequent ones by default; they affect speed
     only. A null or empty text has no ids. Rows and other columns stay as they are.
     """
+    docs = docs.drop("token_ids")
+    return docs.mapInArrow(_encoder(docs, tokenizer, words), _encoded_schema(docs))
+
+
+def round_trip(docs: DataFrame, tokenizer: str, words: Iterable[str] | None = None) -> DataFrame:
+    """Encode as :func:`encode` does and add ``decoded`` as :func:`decode` does, in one pass of each task."""
+    docs = docs.drop("token_ids", "decoded")
+    to_ids, to_text = _encoder(docs, tokenizer, words), _decoder(docs.sparkSession, tokenizer)
+    return docs.mapInArrow(lambda batches: to_text(to_ids(batches)), _decoded_schema(_encoded_schema(docs)))
+
+
+def _encoded_schema(docs: DataFrame) -> T.StructType:
+    return T.StructType([T.StructField("token_ids", T.BinaryType()) if f.name == "text" else f for f in docs.schema.fields])
+
+
+def _decoded_schema(encoded: T.StructType) -> T.StructType:
+    return T.StructType([*encoded.fields, T.StructField("decoded", T.StringType())])
+
+
+@lru_cache(maxsize=1)
+def _rules(path: str) -> WordBpe:
+    """A vocabulary's rules, read once per process."""
+    return WordBpe(path)
+
+
+def _encoder(docs: DataFrame, tokenizer: str, words: Iterable[str] | None) -> Transform:
     spark = docs.sparkSession
     lexicon_file = ship_lexicon(spark, frequent_words(docs) if words is None else words, tokenizer)
     tokenizer_file = ship_tokenizer(spark, tokenizer)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, lexicon = WordBpe(SparkFiles.get(tokenizer_file)), WordLexicon(SparkFiles.get(lexicon_file))
+        bpe, lexicon = _rules(SparkFiles.get(tokenizer_file)), WordLexicon(SparkFiles.get(lexicon_file))
         special = {word: np.uint32(i).tobytes() for word, i in bpe.special.items()}
         memory = dict(special)
         for part in slices(batches, "text"):
@@ -182,9 +211,7 @@ def encode(docs: DataFrame, tokenizer: str, words: Iterable[str] | None = None)
             ids = pa.array([b"".join(map(memory.__getitem__, t)) for t in texts], pa.binary())
             yield pa.RecordBatch.from_arrays([ids if n == "text" else c for n, c in zip(part.schema.names, part.columns)], names=["token_ids" if n == "text" else n for n in part.schema.names])
 
-    docs = docs.drop("token_ids")
-    fields = [T.StructField("token_ids", T.BinaryType()) if f.name == "text" else f for f in docs.schema.fields]
-    return docs.mapInArrow(rows, T.StructType(fields))
+    return rows
 
 
 def _encoded(words: list[str], bpe: WordBpe, lexicon: WordLexicon) -> list[bytes]:
@@ -207,13 +234,17 @@ def _encoded(words: list[str], bpe: WordBpe, lexicon: WordLexicon) -> list[bytes
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """Add ``decoded``: the strings of the tokens in ``token_ids``, joined by spaces, special ones included."""
-    tokenizer_file = ship_tokenizer(encoded.sparkSession, tokenizer)
     encoded = encoded.drop("decoded")
+    return encoded.mapInArrow(_decoder(encoded.sparkSession, tokenizer), _decoded_schema(encoded.schema))
+
+
+def _decoder(spark: SparkSession, tokenizer: str) -> Transform:
+    tokenizer_file = ship_tokenizer(spark, tokenizer)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordBpe(SparkFiles.get(tokenizer_file)).tokens
-        for part in slices(batches, "token_ids", 16 << 20):
+        tokens = _rules(SparkFiles.get(tokenizer_file)).tokens
+        for part in slices(batches, "token_ids"):
             texts = [" ".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())) for ids in part.column("token_ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "decoded"])
 
-    return encoded.mapInArrow(rows, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())]))
+    return rows

@@ -112,7 +112,10 @@ def test_encoding_equals_the_tokenizers_library(spark, odd):
     tokenizers = pytest.importorskip("tokenizers")
     path = corpus_jobs.vocabulary_path()
     known = tokenizers.Tokenizer.from_file(path)
-    for r in bpe.decode(bpe.encode(odd.withColumn("raw", F.col("text")), path), path).collect():
+    docs = odd.withColumn("raw", F.col("text"))
+    apart, at_once = bpe.decode(bpe.encode(docs, path), path).collect(), bpe.round_trip(docs, path).collect()
+    assert len(apart) == len(at_once) == odd.count()
+    for r in apart + at_once:
         ids = known.encode(r["raw"] or "", add_special_tokens=False).ids
         assert np.frombuffer(r["token_ids"], "<u4").tolist() == ids and r["decoded"] == known.decode(ids, skip_special_tokens=False)
 
