@@ -1,17 +1,15 @@
-"""Exact BM25 search: an inverted index per shard, pruned by block maxima, merged by global statistics."""
+"""Exact BM25 search by whole texts: an inverted index per shard, pruned by the lists' highest weights, merged by global statistics."""
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from array import array
 from collections import Counter
 from collections.abc import Iterator
-from heapq import heappush, heapreplace
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,11 +19,11 @@ from gatehouse.llm.texts import slices
 K1, B = 1.2, 0.75
 #: Words of letters and digits, lower case.
 _WORD = re.compile(r"[^\W_]+")
-#: Postings of a term that share one maximum.
-BLOCK = 64
-SHARD_ROWS, BLOCK_QUERIES = 50_000, 5_000
-#: Bits of the filter that tells which terms are asked for; its size is fixed at 2 MB.
-_FILTER_BITS = 24
+SHARD_ROWS, BLOCK_QUERIES = 12_000, 10_000
+#: A term that one document in this many holds gets a column of weights.
+COLUMN_SHARE = 16
+#: Documents are first dropped when this share of the highest possible score is still to come, then at each further such step.
+FIRST_CHECK, NEXT_CHECK = 0.1, 0.5
 
 
 def _counts(text: str | None) -> Counter:
@@ -52,145 +50,164 @@ def term_statistics(docs: DataFrame) -> DataFrame:
     return partial.groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("words").alias("words"))
 
 
-def telling_terms(docs: DataFrame, statistics: DataFrame, n_docs: int, terms: int) -> DataFrame:
-    """(query_id, term, idf): of each whole text the terms of the highest log(1 + count) x idf that another document shares."""
+def asked_terms(queries: DataFrame, statistics: DataFrame, n_docs: int) -> DataFrame:
+    """(query_id, term, idf): all distinct terms of each whole text that any document holds."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            for key, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                counts = _counts(text)
-                yield pa.RecordBatch.from_pydict({"query_id": pa.array([key] * len(counts), pa.int64()), "term": pa.array(list(counts), pa.string()), "times": pa.array(list(counts.values()), pa.int64())})
+            terms = [list(_counts(text)) for text in part.column("text").to_pylist()]
+            keys = np.repeat(part.column("doc_id").to_numpy(zero_copy_only=False), [len(t) for t in terms])
+            yield pa.RecordBatch.from_pydict({"query_id": pa.array(keys, pa.int64()), "term": pa.array(chain.from_iterable(terms), pa.string())})
 
-    asked = docs.select("doc_id", "text").mapInArrow(rows, "query_id long, term string, times long")
+    asked = queries.select("doc_id", "text").mapInArrow(rows, "query_id long, term string")
     idf = F.log(1 + (F.lit(float(n_docs)) - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
-    rated = asked.join(statistics.where("docs > 1").select("term", idf.alias("idf")), "term")
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc(F.log1p(F.col("times").cast("double")) * F.col("idf")), "term"))
-    return rated.withColumn("place", place).where(F.col("place") <= terms).select("query_id", "term", "idf")
-
+    return asked.join(statistics.select("term", idf.alias("idf")), "term").select("query_id", "term", "idf")
 
-def _term_filter(queries: DataFrame) -> np.ndarray:
-    """Bitmap of the asked terms' hashes; a term that isn't in it is in no query."""
-    slot = F.shiftrightunsigned(F.xxhash64("term"), 64 - _FILTER_BITS)
-    words = queries.groupBy(F.shiftright(slot, 6).cast("int").alias("at")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)).cast("int"))).alias("bits"))
-    bitmap = np.zeros(1 << (_FILTER_BITS - 6), np.int64)
-    for at, bits in words.collect():
-        bitmap[at] = bits
-    return bitmap.view(np.uint64)
 
+class PostingList:
+    """Postings of one term by ascending document (numbered from 0), with their highest weight.
 
-def postings(docs: DataFrame, queries: DataFrame, mean_words: float) -> DataFrame:
-    """(doc_id, term, weight) over all documents, for the terms of ``queries``; weight is BM25's part without the idf."""
-    bitmap = docs.sparkSession.sparkContext.broadcast(_term_filter(queries))
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked: dict[str, bool] = {}
-        for part in slices(batches, "text"):
-            keys, terms, weights = [], [], []
-            for key, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                counts = _counts(text)
-                norm = K1 * (1 - B + B * counts.total() / mean_words)
-                for term in [t for t in counts if t not in asked]:
-                    slot = xxhash.xxh64_intdigest(term, 42) >> (64 - _FILTER_BITS)
-                    asked[term] = bool(int(bitmap.value[slot >> 6]) >> (slot & 63) & 1)
-                for term in filter(asked.__getitem__, counts):
-                    keys.append(key)
-                    terms.append(term)
-                    weights.append(counts[term] * (K1 + 1) / (counts[term] + norm))
-            if len(asked) > 1_000_000:
-                asked = {}
-            yield pa.RecordBatch.from_pydict({"doc_id": pa.array(keys, pa.int64()), "term": pa.array(terms, pa.string()), "weight": pa.array(weights, pa.float64())})
-
-    found = docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, term string, weight double")
-    return found.join(queries.select("term").distinct(), "term", "left_semi")
+    A list that holds many of the ``size`` documents also has a column with a weight for each of them.
+    """
 
+    def __init__(self, docs: np.ndarray, weights: np.ndarray, size: int = 0):
+        self.docs, self.weights, self.highest = docs, weights, float(weights.max())
+        self.column = None
+        if len(docs) * COLUMN_SHARE > size > 0:
+            self.column = np.zeros(size)
+            self.column[docs] = weights
 
-class PostingList:
-    """Postings of one term by ascending document, with the last document and highest weight of each block."""
+    def add(self, scores: np.ndarray, idf: float) -> None:
+        if self.column is None:
+            scores[self.docs] += self.weights * idf
+        else:
+            scores += self.column * idf
 
-    def __init__(self, docs: np.ndarray, weights: np.ndarray):
-        self.docs, self.weights = docs.tolist(), weights.tolist()
-        starts = np.arange(0, len(docs), BLOCK)
-        self.lasts = docs[np.minimum(starts + BLOCK, len(docs)) - 1].tolist()
-        self.maxima = np.maximum.reduceat(weights, starts).tolist()
-        self.highest = max(self.maxima)
+    def weights_of(self, docs: np.ndarray) -> np.ndarray:
+        """The weight of each of ``docs``, 0 for those that lack the term."""
+        if self.column is not None:
+            return self.column[docs]
+        at = np.minimum(np.searchsorted(self.docs, docs), len(self.docs) - 1)
+        return np.where(self.docs[at] == docs, self.weights[at], 0.0)
 
 
 def best_documents(lists: list[tuple[PostingList, float]], k: int, without: int | None = None) -> list[tuple[float, int]]:
-    """The ``k`` documents of the highest summed weight x idf, by block-max WAND; ties go to the smaller document.
+    """The ``k`` documents of the highest summed weight x idf; ties go to the smaller document.
 
-    Lists are walked in document order. The pivot is the first document that can still enter the
-    result by the lists' highest weights; if the maxima of the blocks around it say no, all lists
-    jump behind the nearest block's end.
+    Lists are added in the given order, best those of high idf first. Now and then the documents are
+    dropped that the highest weights of all lists to come can't lift to the k-th best sum so far.
     """
-    slack = 1 + 1e-9  # bounds are summed in another order than scores
-    heap: list[tuple[float, int]] = []
-    at = [0] * len(lists)
-    live = list(range(len(lists)))
-    while True:
-        live = [i for i in live if at[i] < len(lists[i][0].docs)]
-        order = sorted((lists[i][0].docs[at[i]], i) for i in live)
-        least = heap[0][0] if len(heap) == k else 0.0
-        bound, pivot = 0.0, None
-        for p, (doc, i) in enumerate(order):
-            bound += lists[i][0].highest * lists[i][1]
-            if bound * slack > least:
-                pivot = doc
-                break
-        if pivot is None:
-            return sorted(((s, -d) for s, d in heap), key=lambda x: (-x[0], x[1]))
-        while p + 1 < len(order) and order[p + 1][0] == pivot:
-            p += 1
-        bound, beyond = 0.0, order[p + 1][0] if p + 1 < len(order) else float("inf")
-        for _, i in order[: p + 1]:
-            terms, idf = lists[i]
-            block = bisect_left(terms.lasts, pivot, at[i] // BLOCK)
-            if block < len(terms.lasts):
-                bound += terms.maxima[block] * idf
-                beyond = min(beyond, terms.lasts[block] + 1)
-        if bound * slack <= least:
-            target = beyond
-        elif order[0][0] < pivot:
-            target = pivot
+    if not lists:
+        return []
+    size = max(int(terms.docs[-1]) if terms.column is None else len(terms.column) - 1 for terms, _ in lists) + 1
+    # The rare terms, up to the first with a column, are added in one go and in the same order.
+    rare = next((i for i, (terms, _) in enumerate(lists) if terms.column is not None), len(lists))
+    scores, docs = np.zeros(size), None
+    if rare:
+        weights = np.concatenate([terms.weights for terms, _ in lists[:rare]])
+        weights *= np.repeat([idf for _, idf in lists[:rare]], [len(terms.docs) for terms, _ in lists[:rare]])
+        scores = np.bincount(np.concatenate([terms.docs for terms, _ in lists[:rare]]), weights, size)
+    if without is not None and without < size:
+        scores[without] = -np.inf
+    to_come = np.cumsum([terms.highest * idf for terms, idf in reversed(lists)])[::-1]
+    check = to_come[0] * FIRST_CHECK
+    for i, (terms, idf) in enumerate(lists[rare:], rare):
+        if to_come[i] < check and len(scores) > k:
+            check = to_come[i] * NEXT_CHECK
+            # The slack covers rounding, as bounds are summed in another order than scores.
+            least = np.partition(scores, len(scores) - k)[-k] * (1 - 1e-9) - to_come[i] * (1 + 1e-9)
+            if least > 0:
+                kept = np.flatnonzero(scores >= least)
+                scores, docs = scores[kept], kept if docs is None else docs[kept]
+        if docs is None:
+            terms.add(scores, idf)
         else:
-            target = pivot + 1
-            if pivot != without:
-                here = sorted(i for _, i in order[: p + 1])
-                entry = (sum(lists[i][0].weights[at[i]] * lists[i][1] for i in here), -pivot)
-                if len(heap) < k:
-                    heappush(heap, entry)
-                elif entry > heap[0]:
-                    heapreplace(heap, entry)
-        for _, i in order[: p + 1]:
-            at[i] = bisect_left(lists[i][0].docs, target, at[i])
-
-
-def similar_documents(docs: DataFrame, queries: DataFrame, k: int = 10, terms: int = 8) -> DataFrame:
+            scores += terms.weights_of(docs) * idf
+    if docs is None:
+        docs = np.arange(size)
+    if len(scores) > k:
+        kept = np.flatnonzero(scores >= np.partition(scores, len(scores) - k)[-k])
+        scores, docs = scores[kept], docs[kept]
+    best = np.lexsort((docs, -scores))[:k]
+    return [(score, doc) for score, doc in zip(scores[best].tolist(), docs[best].tolist()) if score > 0]
+
+
+def posting_lists(texts: pa.Table, numbers: dict[str, int], mean_words: float) -> dict[int, PostingList]:
+    """The postings of the terms in ``numbers`` by their number; a weight is BM25's part without the idf.
+
+    Documents are numbered by ascending id.
+    """
+    terms, times, held, words = array("i"), array("i"), [], []
+    places = np.argsort(np.argsort(texts["doc_id"].to_numpy())).astype(np.int32)
+    for part in slices(iter(texts.to_batches()), "text"):
+        for text in part.column("text").to_pylist():
+            counts = _counts(text)
+            known = [t for t in counts if t in numbers]
+            terms.extend(map(numbers.__getitem__, known))
+            times.extend(map(counts.__getitem__, known))
+            held.append(len(known))
+            words.append(counts.total())
+    if not terms:
+        return {}
+    terms, times = np.frombuffer(terms, np.int32), np.frombuffer(times, np.int32)
+    docs, norms = np.repeat(places, held), np.repeat(K1 * (1 - B + B * np.array(words) / mean_words), held)
+    norms += times
+    weights = times * (K1 + 1)
+    weights /= norms
+    del norms, times
+    order = np.lexsort((docs, terms))
+    docs, weights, terms = docs[order], weights[order], terms[order]
+    del order
+    starts = np.flatnonzero(np.diff(terms, prepend=-1))
+    present = terms[starts]
+    ends = [*starts[1:].tolist(), len(docs)]
+    return {t: PostingList(docs[i:j], weights[i:j], len(held)) for t, i, j in zip(present.tolist(), starts.tolist(), ends)}
+
+
+def search_shard(texts: pa.Table, queries: pa.Table, mean_words: float, k: int) -> pa.Table:
+    """(query_id, doc_id, score): the best ``k`` of ``texts`` (doc_id, text) for each query of (query_id, term, idf)."""
+    ids = np.sort(texts["doc_id"].to_numpy())
+    coded = queries["term"].combine_chunks().dictionary_encode()
+    names = coded.dictionary.to_pylist()
+    lists = posting_lists(texts, {t: i for i, t in enumerate(names)}, mean_words)
+    # One order of terms in all shards, so that equal texts get equal sums.
+    place = np.empty(len(names), np.int64)
+    place[sorted(range(len(names)), key=names.__getitem__)] = np.arange(len(names))
+    terms, idf, asking = coded.indices.to_numpy(), queries["idf"].to_numpy(), queries["query_id"].to_numpy()
+    order = np.lexsort((place[terms], -idf, asking))
+    terms, idf, asking = terms[order], idf[order], asking[order]
+    keys, starts = np.unique(asking, return_index=True)
+    found: list[tuple[int, int, float]] = []
+    for query, i, j in zip(keys.tolist(), starts.tolist(), [*starts[1:].tolist(), len(asking)]):
+        wanted = [(lists[t], x) for t, x in zip(terms[i:j].tolist(), idf[i:j].tolist()) if t in lists]
+        own = int(np.searchsorted(ids, query))
+        best = best_documents(wanted, k, own if own < len(ids) and ids[own] == query else None)
+        found += [(query, int(ids[doc]), score) for score, doc in best]
+    columns = list(zip(*found)) or [(), (), ()]
+    return pa.table({"query_id": pa.array(columns[0], pa.int64()), "doc_id": pa.array(columns[1], pa.int64()), "score": pa.array(columns[2], pa.float64())})
+
+
+def similar_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """(query_id, rank, doc_id, score): for each text of ``queries`` the ``k`` documents of the highest BM25 score.
 
-    A query asks for the ``terms`` most telling terms of its whole text. The result is exact: all
-    rows of ``docs`` (doc_id, text) are searched, document counts and the mean length are those of
-    ``docs``, and ties go to the smaller doc_id. A query's own doc_id is left out, and documents
-    without any asked term don't appear. Null and empty texts find nothing; rows without an id are
-    left out; the ids of each side must be distinct.
+    A query asks for every distinct term of its whole text. The result is exact: all rows of ``docs``
+    (doc_id, text) are searched, document counts and the mean length are those of ``docs``, and ties
+    go to the smaller doc_id. A query's own doc_id is left out, and documents without any asked term
+    don't appear. Null and empty texts find nothing; rows without an id are left out; the ids of each
+    side must be distinct.
     """
     docs, queries = docs.where("doc_id is not null"), queries.where("doc_id is not null")
     statistics = term_statistics(docs).checkpoint()
     total = statistics.where("term is null").first()
     n_docs, n_words = (total["docs"], total["words"]) if total else (0, 0)
-    asked = telling_terms(queries, statistics, n_docs, terms).checkpoint()
-    index = postings(docs, asked, max(n_words, 1) / max(n_docs, 1))
+    mean_words = max(n_words, 1) / max(n_docs, 1)
+    asked = asked_terms(queries, statistics, n_docs).checkpoint()
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        stored = left.to_pandas().sort_values(["term", "doc_id"])
-        lists = {term: PostingList(part["doc_id"].to_numpy(), part["weight"].to_numpy()) for term, part in stored.groupby("term", sort=False)}
-        found = []
-        for query, part in right.to_pandas().sort_values(["query_id", "term"]).groupby("query_id", sort=False):
-            wanted = [(lists[t], idf) for t, idf in zip(part["term"], part["idf"]) if t in lists]
-            found += [(query, doc, score) for score, doc in best_documents(wanted, k, query)]
-        return pa.Table.from_pandas(pd.DataFrame(found, columns=["query_id", "doc_id", "score"]).astype({"query_id": "int64", "doc_id": "int64", "score": "float64"}), preserve_index=False)
+        return search_shard(left, right, mean_words, k)
 
     n_queries = asked.select(F.count_distinct("query_id")).first()[0]
-    left, right = in_blocks(index, "doc_id", n_docs, SHARD_ROWS, asked, "query_id", n_queries, BLOCK_QUERIES)
+    left, right = in_blocks(docs.select("doc_id", "text"), "doc_id", n_docs, SHARD_ROWS, asked, "query_id", n_queries, BLOCK_QUERIES)
     found = left.cogroup(right).applyInArrow(search, "query_id long, doc_id long, score double")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")

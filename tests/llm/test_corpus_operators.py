@@ -146,6 +146,29 @@ def test_wand_equals_full_scoring():
         assert text_search.best_documents(lists, 10, without=7) == wanted
 
 
+def test_search_asks_for_every_term_of_a_text(spark, monkeypatch):
+    monkeypatch.setattr(text_search, "SHARD_ROWS", 40)
+    monkeypatch.setattr(text_search, "BLOCK_QUERIES", 4)
+    rng = random.Random(7)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.5)) % 300}" for _ in range(rng.randint(0, 80))) for _ in range(120)]
+    texts += [texts[3], texts[3], None, "only here"]
+    asked = {**{i: texts[i] for i in range(0, 124, 12)}, 3: texts[3], 500: "here and w1 w2 w3 w4 w5 w6 w7 w8 w9"}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = text_search.similar_documents(docs, spark.createDataFrame(list(asked.items()), docs.schema)).collect()
+    words = [(t or "").split() for t in texts]
+    held = {w: sum(w in x for x in words) for x in words for w in x}
+    mean = sum(map(len, words)) / len(words)
+    for query, text in asked.items():
+        scores = []
+        for i, x in enumerate(words):
+            norm = 1.2 * (0.25 + 0.75 * len(x) / mean)
+            parts = [np.log(1 + (len(words) - held[w] + 0.5) / (held[w] + 0.5)) * x.count(w) * 2.2 / (x.count(w) + norm) for w in sorted(set((text or "").split())) if w in x]
+            if parts and i != query:
+                scores.append((-round(sum(parts), 9), i))
+        found = sorted((r["rank"], r["doc_id"], round(r["score"], 9)) for r in rows if r["query_id"] == query)
+        assert found == [(rank, i, pytest.approx(-s)) for rank, (s, i) in enumerate(sorted(scores)[:10], 1)]
+
+
 def test_quality_on_held_out_labels(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
