@@ -60,6 +60,19 @@ def test_line_dedup_keeps_the_first(spark, odd):
     assert line_dedup.dedup_lines(odd.limit(0)).collect() == []
 
 
+def test_longer_lines_may_differ_by_more_edits(spark):
+    # Made-up lines: each is followed by a copy with one word replaced, and one with half its words replaced.
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    lines = []
+    for _ in range(40):
+        words = [word() for _ in range(60)]
+        lines += [words, words[:30] + ["another"] + words[31:], [w if i % 2 else word() for i, w in enumerate(words)]]
+    docs = spark.createDataFrame([(i, " ".join(x), "en", "s", 0) for i, x in enumerate(lines)], DOC)
+    removed = {r["doc_id"] for r in line_dedup.dedup_lines(docs).collect() if r["n_removed"]}
+    assert removed == set(range(1, 120, 3))
+
+
 def test_simhash_groups_equal_brute_force(spark, odd):
     rng = np.random.default_rng(3)
     base = rng.integers(0, 2**62, 100, dtype=np.uint64)
