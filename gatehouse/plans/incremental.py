@@ -61,8 +61,7 @@ class VersionedState:
             versions = versions[versions.index(after) + 1 :]
         if not versions:
             return None
-        parts = [self.w.spark.read.parquet(self.w.version_path(self.layer, v, name)) for v in versions]
-        return reduce(DataFrame.unionByName, parts)
+        return self.w.spark.read.parquet(*[self.w.version_path(self.layer, v, name) for v in versions])
 
     def commit(self, tables: dict[str, DataFrame], mark: str | None) -> Commit:
         self.commits().append(self.w.replace_versioned(self.layer, tables, mark=mark))

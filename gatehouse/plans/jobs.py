@@ -26,7 +26,7 @@ from gatehouse.plans.pipeline import load_validation as validate_sample
 from gatehouse.session import dataset_root
 from gatehouse.sources import csv as csv_io
 from gatehouse.sources.files import CUSTOMERS, LINES, ORDERS, PRODUCTS, RULES, read_source, source_path
-from gatehouse.sources.warehouse import RAW, Warehouse, repointed_view
+from gatehouse.sources.warehouse import RAW, Warehouse, repointed_view, view_text
 
 # Allowed values used by the single-check jobs (the rule table carries the suites' own).
 ORDER_STATUSES = ("pending", "shipped", "cancelled")
@@ -92,14 +92,17 @@ def remap_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     The returned rows are those the re-pointed view gave; the view's
     original definition is back in place when this returns.
     """
+    w = Warehouse(spark, dataset_root(spark, source_dir, "remap_columns"))
     customers = read_source(spark, source_dir, CUSTOMERS)
     mapping = {"customer_id": "id", "country": "region", "signup_date": "created_at", "segment": "tier"}
     clean.remap_columns(customers, mapping)
-    source = f"parquet.`{source_path(source_dir, CUSTOMERS)}`"
-    spark.sql(f"CREATE OR REPLACE VIEW stg_customers WITH SCHEMA EVOLUTION AS SELECT * FROM {source}")
+    path = source_path(source_dir, CUSTOMERS)
+    view = w.view_name("stg_customers")
+    if view_text(spark, view) is None:
+        w.register_view("stg_customers", path)
     projection = ", ".join(f"`{c}` AS `{mapping.get(c, c)}`" for c in customers.columns)
-    with repointed_view(spark, "stg_customers", f"SELECT {projection} FROM {source}"):
-        rows = spark.table("stg_customers")
+    with repointed_view(spark, view, f"SELECT {projection} FROM parquet.`{path}`"):
+        rows = spark.table(view)
     return rows
 
 
@@ -117,8 +120,8 @@ def mart_materialize(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the category mart as a new version and read it through its name."""
     w = Warehouse(spark, dataset_root(spark, source_dir, "mart_materialize"))
     mart = retail.category_mart(retail.source_inputs(spark, source_dir))
-    commit = w.replace_versioned("published", {retail.MART_CATEGORIES: mart})
-    w.register_view(retail.MART_CATEGORIES, w.version_path("published", commit.version, retail.MART_CATEGORIES))
+    w.replace_versioned("published", {retail.MART_CATEGORIES: mart})
+    w.publish("published", [retail.MART_CATEGORIES])
     return spark.table(w.view_name(retail.MART_CATEGORIES))
 
 

@@ -37,6 +37,8 @@ log = logging.getLogger(__name__)
 OK, FAILED, SKIP = "OK", "FAILED", "SKIP"
 STEPS = ((1, "ingestion"), (2, "quality_gate"), (3, "build"), (4, "tests"))
 RUN_STEP = (5, "run")
+#: Tables of one build, which are committed and published together.
+BUILT = [retail.INT_ORDERS, retail.INT_ITEMS, retail.MART_ORDERS, retail.MART_CATEGORIES]
 HISTORY = "runs"
 QUALITY = "quality"
 
@@ -197,13 +199,15 @@ class Pipeline:
             lambda item: w.write_version(MARTS, version, item[0], item[1]),
             [(retail.MART_ORDERS, order_mart), (retail.MART_CATEGORIES, category_mart)],
         )
-        names = [retail.INT_ORDERS, retail.INT_ITEMS, retail.MART_ORDERS, retail.MART_CATEGORIES]
-        w.commit(MARTS, version, names)
-        for name in names:
-            w.register_view(name, w.version_path(MARTS, version, name))
-        counts = [(n, self.spark.read.parquet(w.version_path(MARTS, version, n)).count()) for n in names]
+        w.commit(MARTS, version, BUILT)
+        self.publish()
+        counts = [(n, self.spark.read.parquet(w.version_path(MARTS, version, n)).count()) for n in BUILT]
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
+    def publish(self) -> None:
+        """Let the built tables' names show the newest build, also one that stopped right after its commit."""
+        self.warehouse.publish(MARTS, BUILT)
+
     def read_mart(self, name: str) -> DataFrame:
         return self.warehouse.read_current(MARTS, name)
 
@@ -226,6 +230,7 @@ class Pipeline:
 
         A FAILED ingestion, gate or build ends the run; failed tests do not.
         """
+        self.publish()
         run_id = uuid.uuid4().hex
         run_ts = datetime.now().replace(microsecond=0)
         statuses: list[tuple[int, str, str]] = []

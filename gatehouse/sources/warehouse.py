@@ -5,13 +5,16 @@ Layout under one root folder (any Hadoop-compatible URI):
 * ``raw/<table>``: the all-text raw layer, replaced on each load. Its commit
   log notes when a load begins and when it is complete, so a table that a
   stopped load left half written is never taken for a loaded one.
-* ``<layer>/_versions/<version>/<table>``: tables written as whole new
-  versions (marts, merged tables). A version becomes visible only once a row
-  naming it is appended to ``<layer>/_commits``; readers resolve the newest
-  committed version, so a stopped write is never seen and tables committed
-  together switch together.
+* ``<layer>/<table>/build=<version>``: tables written as whole new versions
+  (marts, merged tables). A version becomes visible only once a row naming it
+  is appended to ``<layer>/_commits``; readers resolve the newest committed
+  version, so a stopped write is never seen and tables committed together
+  switch together.
 * ``runs``: the run history, one appended row per step.
 
+Versioned tables can also be read by name. Their views take the version from
+one more view, ``current_<layer>``, so a single statement switches all names.
+
 Staging views are catalogue views ``WITH SCHEMA EVOLUTION`` over the raw
 folders, so they follow a raw table whose columns change. Views live in one
 catalogue database per warehouse, so two warehouses never share a name.
@@ -34,6 +37,8 @@ from gatehouse.sources import fs
 RAW = "raw"
 MARTS = "marts"
 LOADING, LOADED = "loading", "loaded"
+#: Partition column that tells the stored versions of a table apart.
+BUILD = "build"
 COMMIT_SCHEMA = "version string, seq long, tables array<string>, mark string"
 
 
@@ -122,7 +127,7 @@ class Warehouse:
         return f"{self.root}/{layer}/_commits"
 
     def version_path(self, layer: str, version: str, name: str) -> str:
-        return f"{self.root}/{layer}/_versions/{version}/{name}"
+        return f"{self.path(layer, name)}/{BUILD}={version}"
 
     def new_version(self) -> str:
         return f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
@@ -165,7 +170,7 @@ class Warehouse:
 
     def read_together(self, layer: str, names: Sequence[str]) -> dict[str, DataFrame]:
         """Several tables as one commit left them, so that a commit in between never mixes old and new."""
-        commit = next((c for c in reversed(self.commits(layer)) if set(names) <= set(c.tables)), None)
+        commit = self._newest_with(layer, names)
         if commit is None:
             raise LookupError(f"no committed version of {', '.join(names)} in {layer} under {self.root}")
         return {n: self.spark.read.parquet(self.version_path(layer, commit.version, n)) for n in names}
@@ -173,6 +178,29 @@ class Warehouse:
     def has_current(self, layer: str, name: str) -> bool:
         return self.latest_commit(layer, name) is not None
 
+    def publish(self, layer: str, names: Sequence[str]) -> None:
+        """Let the views ``names`` show the newest commit that holds all of these tables.
+
+        The views filter on the version that ``current_<layer>`` gives, and replacing that one view
+        switches them together; Spark looks it up once per query, so one query never mixes versions.
+        It stands first in the join, so that a version's files are listed after it was chosen. A
+        table must keep its columns from version to version. Without such a commit nothing changes.
+        """
+        commit = self._newest_with(layer, names)
+        if commit is None:
+            return
+        pointer = self.view_name(f"current_{layer}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {pointer} AS SELECT '{commit.version}' AS {BUILD}")
+        for name in names:
+            self.spark.sql(
+                f"CREATE VIEW IF NOT EXISTS {self.view_name(name)} AS SELECT stored.* EXCEPT ({BUILD}) "
+                f"FROM {pointer} AS chosen JOIN parquet.`{self.path(layer, name)}` AS stored ON stored.{BUILD} = chosen.{BUILD}"
+            )
+
+    def _newest_with(self, layer: str, names: Sequence[str]) -> Commit | None:
+        return next((c for c in reversed(self.commits(layer)) if set(names) <= set(c.tables)), None)
+
     def replace_versioned(
         self,
         layer: str,
