@@ -4,10 +4,10 @@ A landing log keeps each source's rows as they came, in the order of
 ``loaded_at``, so that a reader of some days skips the rest. A run appends every row not seen before: those
 landed after the newest stored one, and those of the same instant that aren't
 stored yet. So rows are picked up whenever they land, later the same day too,
-and a run with nothing new writes nothing. Current tables and marts follow from
-the log: upserts resolve the latest version of a key on read, and each mart
-notes the last log version it has included, in the same commit row as its data.
-A run stopped anywhere leaves no half result, and the next one catches up.
+and a run with nothing new writes nothing. Marts follow from the log and note the
+last log version they have included; upserts merge new rows into a stored table of
+current rows. Large targets are split into partitions, and a run replaces only those
+it touches. A run stopped anywhere is finished or repeated by the next one.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampType
 
-from gatehouse.functions.columns import MONEY_SUM
+from gatehouse.functions.columns import MONEY_SUM, sum_or_zero
 from gatehouse.operators.clean import drop_duplicate_rows
 from gatehouse.operators.enrich import order_items_enriched, orders_enriched
 from gatehouse.operators.marts import mart_orders_summary
@@ -29,6 +29,7 @@ from gatehouse.sources.files import CUSTOMERS, LINES, ORDERS, PRODUCTS, read_sou
 from gatehouse.sources import fs
 from gatehouse.sources.warehouse import Commit, Warehouse
 
+
 class VersionedState:
     """Committed versions of one job's tables; the commit log is read once, then kept in memory."""
 
@@ -54,9 +55,11 @@ class VersionedState:
             return None
         return self.w.spark.read.parquet(self.w.version_path(self.layer, commit.version, name))
 
-    def read_all(self, name: str, after: str | None = None) -> DataFrame | None:
-        """The rows that all commits, or those after version ``after``, added to a growing table."""
+    def read_all(self, name: str, after: str | None = None, until: str | None = None) -> DataFrame | None:
+        """The rows that all commits added to a growing table, or those after and up to some versions."""
         versions = [c.version for c in self.commits() if name in c.tables]
+        if until in versions:
+            versions = versions[: versions.index(until) + 1]
         if after in versions:
             versions = versions[versions.index(after) + 1 :]
         if not versions:
@@ -85,8 +88,8 @@ class LandingLog:
     def version(self) -> str | None:
         return self.state.latest().version if self.state.latest() else None
 
-    def read(self, after: str | None = None) -> DataFrame | None:
-        return self.state.read_all(self.name, after)
+    def read(self, after: str | None = None, until: str | None = None) -> DataFrame | None:
+        return self.state.read_all(self.name, after, until)
 
     def append_new(self, landed: DataFrame) -> bool:
         """Store the rows of ``landed`` that aren't in the log; False if there are none."""
@@ -123,69 +126,70 @@ def latest_per_key(rows: DataFrame, key: str, tie_break: Sequence[str], time_col
     )
 
 
-class ManifestTable:
-    """A stored table made of partition folders listed in a manifest per version.
+class PartitionedTable:
+    """A stored table split by the integer column ``part``; a write replaces the partitions it has rows for.
 
-    A write rewrites some partitions into a new version folder; the new
-    manifest lists those folders plus the previous version's folders for
-    every other partition, so a run's write cost follows what it touched,
-    not the size of the table. The manifest has one row per partition.
+    The new partitions are first written and committed apart, then Spark's dynamic partition overwrite
+    puts them in place. If a run stops in between, the next one puts the same partitions in place again,
+    so no row is lost. A partition can't be emptied.
     """
 
-    def __init__(self, state: VersionedState, name: str, part_column: str):
-        self.state, self.name, self.part_column = state, name, part_column
-        self._manifest: dict[str, str] | None = None
-
-    def manifest(self) -> dict[str, str]:
-        """Partition value to folder, read once and then kept in step with this process's writes."""
-        if self._manifest is None:
-            listing = self.state.read("_manifest")
-            self._manifest = {} if listing is None else {r["part"]: r["path"] for r in listing.collect()}
-        return self._manifest
-
-    def read(self, parts: Sequence[str] | None = None) -> DataFrame | None:
-        """All rows, or the rows of the given partitions; None when there are none."""
-        manifest = self.manifest()
-        paths = list(manifest.values()) if parts is None else [manifest[p] for p in parts if p in manifest]
-        return self.state.w.spark.read.parquet(*paths) if paths else None
-
-    def write(self, rows: DataFrame, rewritten: Sequence[str], mark: str | None) -> Commit:
-        """Store ``rows`` (carrying ``part_column``) as the new content of the ``rewritten`` partitions."""
-        w, spark = self.state.w, self.state.w.spark
-        manifest = self.manifest()
-        version = w.new_version()
-        base = w.version_path(self.state.layer, version, self.name)
-        rows.write.mode("overwrite").partitionBy(self.part_column).parquet(base)
-        prefix = f"{self.part_column}="
-        written = {n[len(prefix):]: f"{base}/{n}" for n in fs.list_names(spark, base) if n.startswith(prefix)}
-        kept = {part: path for part, path in manifest.items() if part not in set(rewritten)}
-        kept.update(written)
-        listing = spark.createDataFrame(sorted(kept.items()), "part string, path string")
-        listing.coalesce(1).write.mode("overwrite").parquet(w.version_path(self.state.layer, version, "_manifest"))
-        commit = self.state.commit_written(version, [self.name, "_manifest"], mark)
-        self._manifest = kept
-        return commit
+    def __init__(self, state: VersionedState, name: str, part: str):
+        self.state, self.staged, self.part = state, f"{name}_staged", part
+        self.spark, self.path = state.w.spark, state.w.path(state.layer, name)
+        latest = state.latest()
+        if latest and self.staged in latest.tables:
+            self._put_in_place(latest)
+
+    def read(self, parts: DataFrame | None = None) -> DataFrame | None:
+        """All rows, or those of the partitions that ``parts`` (one column) lists; None before the first write."""
+        if self.state.latest() is None:
+            return None
+        rows = self.spark.read.parquet(self.path)
+        if parts is None:
+            return rows
+        # A table has few partitions next to its rows, and their numbers prune the scan.
+        return rows.where(F.col(self.part).isin([r[0] for r in parts.distinct().collect()]))
+
+    def write(self, rows: DataFrame, mark: str | None) -> None:
+        staged = self.state.commit({self.staged: rows}, mark)
+        self._put_in_place(staged)
+        fs.delete(self.spark, self.state.w.version_path(self.state.layer, staged.version, self.staged))
+
+    def _put_in_place(self, staged: Commit) -> None:
+        rows = self.state.read(self.staged).repartition(self.part)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.part).parquet(self.path)
+        self.state.commit_written(staged.version, [], staged.mark)
 
 
 class UpsertLatest:
-    """The latest landed version of each key, resolved on read from the landing log.
+    """A stored table with the latest landed version of each key.
 
-    A run writes only its new rows; nothing stored before is rewritten.
+    It is split by ranges of ``range_size`` keys: new keys are mostly high ones, so a run replaces the
+    last ranges and those of corrected keys. Merging the same rows again changes nothing.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, key: str, tie_break: Sequence[str]):
-        self.log = LandingLog(warehouse, name)
-        self.key, self.tie_break = key, list(tie_break)
+    PART = "key_range"
 
-    def current(self) -> DataFrame | None:
-        rows = self.log.read()
-        return None if rows is None else latest_per_key(rows, self.key, self.tie_break)
+    def __init__(self, warehouse: Warehouse, name: str, key: str, tie_break: Sequence[str], range_size: int = 10_000_000):
+        self.state = VersionedState(warehouse, f"latest_{name}")
+        self.table = PartitionedTable(self.state, name, self.PART)
+        self.key, self.tie_break, self.range_size = key, list(tie_break), range_size
 
     def run(self, landed: DataFrame) -> DataFrame:
-        """Take in what landed since the last run; the current table."""
-        self.log.append_new(landed)
-        current = self.current()
-        return current.select(*landed.columns) if current is not None else landed.limit(0)
+        """Merge what landed since the last run; the current table."""
+        time = F.col("loaded_at").cast("timestamp_ntz")
+        new = landed.where(F.col(self.key).isNotNull())
+        if self.state.mark() is not None:
+            new = new.where(time >= F.lit(self.state.mark()).cast("timestamp_ntz"))
+        newest = new.agg(F.date_format(F.max(time), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+        if newest is not None:
+            new = new.withColumn(self.PART, F.floor(F.col(self.key) / self.range_size).cast("int"))
+            stored = self.table.read(new.select(self.PART))
+            rows = new if stored is None else stored.unionByName(new)
+            self.table.write(latest_per_key(rows, self.key, self.tie_break), newest)
+        current = self.table.read()
+        return landed.limit(0) if current is None else current.select(*landed.columns)
 
 
 def _warehouse(spark: SparkSession, source_dir: str, scope: str) -> Warehouse:
@@ -219,34 +223,28 @@ MONTH_KEY = "order_month_key"
 
 
 def _month_key(order_date: Column) -> Column:
-    """The order month as text ('2024-01'), or 'none' for a null order date."""
-    return F.coalesce(F.date_format(order_date, "yyyy-MM"), F.lit("none"))
+    """The order month as a number (202401), or 0 for a null order date."""
+    return F.coalesce(F.year(order_date) * 100 + F.month(order_date), F.lit(0))
 
 
 class IncrementalOrderMart:
     """The order mart kept current by recomputing only the orders a run touches.
 
-    The stored mart is split into one folder per order month (a
-    :class:`ManifestTable`). Mart rows only accumulate (every landed order
-    row stays in the mart), so the rows a run changes all lie in the order
-    months of the rows it recomputes: the run rewrites those months and
-    keeps the previous folders of all other months. A late line rewrites its
-    order's month, not the whole mart.
+    The stored mart is split by order month. Mart rows only accumulate (every landed order row stays in
+    the mart), so the rows a run changes all lie in the order months of the rows it recomputes: the run
+    replaces those months and leaves the others. A late line rewrites its order's month, not the whole mart.
     """
 
     def __init__(self, warehouse: Warehouse, customers: DataFrame, products: DataFrame):
-        self.w = warehouse
         self.orders_log = LandingLog(warehouse, "mart_orders")
         self.lines_log = LandingLog(warehouse, "mart_lines")
         self.customers, self.products = customers, products
         self.state = VersionedState(warehouse, "incremental_order_mart")
-        self.table = ManifestTable(self.state, retail.MART_ORDERS, MONTH_KEY)
-
-    def _manifest(self) -> dict[str, str]:
-        return self.table.manifest()
+        self.table = PartitionedTable(self.state, retail.MART_ORDERS, MONTH_KEY)
 
     def current(self) -> DataFrame | None:
-        return self.table.read()
+        mart = self.table.read()
+        return None if mart is None else mart.drop(MONTH_KEY)
 
     def run(self, landed_orders: DataFrame, landed_lines: DataFrame) -> None:
         """Take in what landed since the last run and recompute the orders it touches."""
@@ -255,26 +253,30 @@ class IncrementalOrderMart:
         done = (self.state.mark() or "|").split("|")
         new = [log.read(after or None) for log, after in ((self.orders_log, done[0]), (self.lines_log, done[1]))]
         mark = f"{self.orders_log.version() or ''}|{self.lines_log.version() or ''}"
-        keys = [rows.select(F.col("order_id").alias("_k")) for rows in new if rows is not None]
-        if not keys:
+        keys = [rows.select("order_id") for rows in new if rows is not None]
+        if keys and mark != self.state.mark():
+            self.recompute(reduce(DataFrame.unionByName, keys), mark)
+
+    def recompute(self, order_ids: DataFrame, mark: str | None = None) -> None:
+        """Bring the mart rows of some orders (order_id, null for those without one) up to date."""
+        touched = order_ids.select(F.col("order_id").cast("long").alias("_k")).distinct()
+        all_orders, all_lines = self.orders_log.read(), self.lines_log.read()
+        if all_orders is None:
             return
-        touched = reduce(DataFrame.unionByName, keys).distinct()
-        stored = lambda log, landed: landed.limit(0) if log.read() is None else log.read()
-        all_orders = retail.typed(stored(self.orders_log, landed_orders), "orders")
-        all_lines = retail.typed(stored(self.lines_log, landed_lines), "order_items")
-        orders = all_orders.join(touched, all_orders["order_id"].eqNullSafe(touched["_k"]), "left_semi")
-        lines = all_lines.join(touched, all_lines["order_id"] == touched["_k"], "left_semi")
-        fresh = mart_orders_summary(
-            orders_enriched(orders, self.customers), order_items_enriched(lines, self.products)
-        ).withColumn(MONTH_KEY, _month_key(F.col("order_date")))
-        # One value per order month the run touches: bounded by the calendar.
-        months = [r[0] for r in fresh.select(MONTH_KEY).distinct().collect()]
-        previous = self.table.read(months)
-        rows = fresh
+        orders = retail.typed(all_orders, "orders")
+        orders = orders.join(touched, orders["order_id"].eqNullSafe(touched["_k"]), "left_semi")
+        if all_lines is None:
+            all_lines = orders.sparkSession.createDataFrame([], retail.schema("order_items"))
+        lines = retail.typed(all_lines, "order_items")
+        lines = lines.join(touched, lines["order_id"] == touched["_k"], "left_semi")
+        fresh = mart_orders_summary(orders_enriched(orders, self.customers), order_items_enriched(lines, self.products))
+        fresh = fresh.withColumn(MONTH_KEY, _month_key(F.col("order_date")))
+        # Which months are touched follows from the orders alone.
+        previous = self.table.read(orders.select(_month_key(F.col("order_date"))))
         if previous is not None:
             kept = previous.join(touched, previous["order_id"].eqNullSafe(touched["_k"]), "left_anti")
-            rows = kept.withColumn(MONTH_KEY, _month_key(F.col("order_date"))).unionByName(fresh)
-        self.table.write(rows, months, mark)
+            fresh = kept.unionByName(fresh)
+        self.table.write(fresh, mark or self.state.mark())
 
 
 def incremental_order_mart(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -292,11 +294,36 @@ def incremental_order_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+TOTALS = "category_totals"
+
+
+def category_totals(items: DataFrame) -> DataFrame:
+    """Per category of enriched lines: distinct orders, lines, priced lines and revenue (0 without any)."""
+    return items.groupBy("product_category").agg(
+        F.count_distinct("order_id").alias("nb_orders"),
+        F.count("*").alias("n_lines"),
+        F.count("total_price").alias("n_priced"),
+        sum_or_zero(F.col("total_price")).alias("revenue"),
+    )
+
+
+def _added(totals: list[DataFrame]) -> DataFrame:
+    """Totals summed per category; those of categories without lines are dropped."""
+    summed = reduce(DataFrame.unionByName, totals).groupBy("product_category")
+    whole = [F.sum(c).alias(c) for c in ("nb_orders", "n_lines", "n_priced")]
+    return summed.agg(*whole, F.sum("revenue").cast(MONEY_SUM).alias("revenue")).where("n_lines > 0")
+
+
+def _negative(totals: DataFrame) -> DataFrame:
+    return totals.select("product_category", *[(-F.col(c)).alias(c) for c in ("nb_orders", "n_lines", "n_priced", "revenue")])
+
+
 class IncrementalCategoryMart:
-    """The category mart kept current from new lines only.
+    """The category mart kept current from the orders that a change touches.
 
-    Revenue adds up across runs. Distinct order counts do not, so each run
-    also stores the (category, order_id) pairs it is the first to count.
+    Distinct order counts don't add up over batches of lines, but they do over sets of orders. So a run
+    takes all lines of the orders it touches, as they were and as they are now, and adds the difference
+    of the two totals to the stored ones.
     """
 
     def __init__(self, warehouse: Warehouse, products: DataFrame):
@@ -305,47 +332,45 @@ class IncrementalCategoryMart:
         self.state = VersionedState(warehouse, "incremental_category_mart")
 
     def current(self) -> DataFrame | None:
-        return self.state.read(retail.MART_CATEGORIES)
+        totals = self.state.read(TOTALS)
+        if totals is None:
+            return None
+        revenue = F.when(F.col("n_priced") > 0, F.col("revenue"))
+        return totals.select("product_category", F.col("nb_orders").cast(LongType()).alias("nb_orders"), revenue.alias("total_revenue"))
 
     def run(self, landed_lines: DataFrame) -> None:
         """Take in the lines that landed since the last run."""
+        done = self.state.mark()
         self.log.append_new(landed_lines)
-        new_lines = self.log.read(self.state.mark())
-        if new_lines is None:
+        new = self.log.read(done)
+        if new is None or self.log.version() == done:
             return
-        items = order_items_enriched(retail.typed(new_lines, "order_items"), self.products)
-        new_pairs = items.filter(F.col("order_id").isNotNull()).select("product_category", "order_id").distinct()
-        seen = self.state.read_all("category_orders")
-        if seen is not None:
-            same = new_pairs["product_category"].eqNullSafe(seen["product_category"]) & (new_pairs["order_id"] == seen["order_id"])
-            new_pairs = new_pairs.join(seen, same, "left_anti")
-        revenue = items.groupBy(F.col("product_category").alias("_cat")).agg(
-            F.sum("total_price").cast(MONEY_SUM).alias("_rev")
-        )
-        counted = new_pairs.groupBy(F.col("product_category").alias("_c2")).agg(F.count(F.lit(1)).alias("_new"))
-        # Null-safe: the null category is a group of its own.
-        delta = revenue.join(counted, revenue["_cat"].eqNullSafe(counted["_c2"]), "left").drop("_c2")
-        previous = self.current()
-        if previous is None:
-            mart = delta.select(
-                F.col("_cat").alias("product_category"),
-                F.coalesce(F.col("_new"), F.lit(0)).cast(LongType()).alias("nb_orders"),
-                F.col("_rev").alias("total_revenue"),
-            )
+        new = retail.typed(new, "order_items")
+        before = None if done is None else retail.typed(self.log.read(until=done), "order_items")
+        after = new if before is None else before.unionByName(new)
+        self._change(new, (before, self.products), (after, self.products))
+
+    def refresh_products(self, products: DataFrame, changed: DataFrame) -> None:
+        """Use new product rows; ``changed`` (id) lists the products whose rows differ."""
+        lines = self.log.read()
+        if lines is not None:
+            lines = retail.typed(lines, "order_items")
+            affected = lines.join(changed, lines["product_id"] == changed["id"], "left_semi")
+            self._change(affected, (lines, self.products), (lines, products))
+        self.products = products
+
+    def _change(self, affected: DataFrame, before: tuple[DataFrame | None, DataFrame], after: tuple[DataFrame, DataFrame]) -> None:
+        """Replace what the affected lines' orders added ``before`` by what they add ``after``: (lines, products) each."""
+        if before[0] is None:
+            totals = [category_totals(order_items_enriched(*after))]
         else:
-            joined = previous.join(delta, previous["product_category"].eqNullSafe(delta["_cat"]), "full")
-            mart = joined.select(
-                F.coalesce(F.col("product_category"), F.col("_cat")).alias("product_category"),
-                (F.coalesce(F.col("nb_orders"), F.lit(0)) + F.coalesce(F.col("_new"), F.lit(0)))
-                .cast(LongType())
-                .alias("nb_orders"),
-                F.when(F.col("total_revenue").isNull(), F.col("_rev"))
-                .when(F.col("_rev").isNull(), F.col("total_revenue"))
-                .otherwise(F.col("total_revenue") + F.col("_rev"))
-                .cast(MONEY_SUM)
-                .alias("total_revenue"),
+            orders = affected.where("order_id is not null").select("order_id").distinct()
+            # Lines without an order form no order to compare: they are all taken, and equal ones cancel out.
+            whole = lambda lines, products: category_totals(
+                order_items_enriched(lines.join(orders, "order_id", "left_semi").unionByName(lines.where("order_id is null").select("order_id", *[c for c in lines.columns if c != "order_id"])), products)
             )
-        self.state.commit({"category_orders": new_pairs, retail.MART_CATEGORIES: mart}, self.log.version())
+            totals = [self.state.read(TOTALS), _negative(whole(*before)), whole(*after)]
+        self.state.commit({TOTALS: _added(totals)}, self.log.version())
 
 
 def incremental_category_mart(spark: SparkSession, source_dir: str) -> DataFrame:

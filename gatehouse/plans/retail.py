@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from gatehouse.functions.columns import MONEY
 from gatehouse.operators.clean import QUANTITY, convert_types, drop_duplicate_rows, normalize_columns
@@ -70,6 +70,11 @@ MART_ORDERS = "mart_orders_summary"
 MART_CATEGORIES = "mart_revenue_by_category"
 
 
+def schema(raw_table: str) -> StructType:
+    """The declared columns of a raw table."""
+    return StructType([StructField(name, kind) for name, kind in DECLARED_TYPES[raw_table].items()])
+
+
 def typed(df: DataFrame, raw_table: str) -> DataFrame:
     """A raw (or source) table converted to its declared types; bad values fail the query."""
     return convert_types(df, DECLARED_TYPES[raw_table])

@@ -142,13 +142,30 @@ def test_order_mart_run_rewrites_only_touched_months(spark, workdir):
     o = spark.read.parquet(f"{folder}/order_headers.parquet")
     l = spark.read.parquet(f"{folder}/order_lines.parquet")
     mart = incremental.IncrementalOrderMart(Warehouse(spark, f"{workdir}/wh"), inputs.customers, inputs.products)
+    files = []
     for day in (T(2024, 1, 11), T(2024, 2, 3), T(2024, 2, 4)):
         mart.run(o.where(F.col("loaded_at") < F.lit(day)), l.where(F.col("loaded_at") < F.lit(day)))
-    manifest = mart._manifest()
-    assert sorted(manifest) == ["2024-01", "2024-02"]
-    january_version = manifest["2024-01"].split("/_versions/")[1].split("/")[0]
-    # The February folder was written by the February run and kept by the later one.
-    february_version = manifest["2024-02"].split("/_versions/")[1].split("/")[0]
-    assert january_version == mart.state.latest().version != february_version
+        files.append({month: {f for f in mart.table.read().inputFiles() if f"={month}/" in f} for month in (202401, 202402)})
+    # The late line rewrote January and left the February files alone.
+    assert files[1][202402] == files[2][202402] != set() and files[1][202401] != files[2][202401]
     totals = {r["order_id"]: (r["nb_products"], str(r["total_amount"])) for r in mart.current().collect()}
     assert totals == {1: (2, "27.00"), 2: (1, "11.00")}
+
+
+@pytest.mark.parametrize("stop_at", [1, 2])
+def test_a_stopped_upsert_is_finished_by_the_next_run(spark, workdir, monkeypatch, stop_at):
+    # Stop once before the new partitions are in place, once before that is noted.
+    orders = spark.createDataFrame(ORDERS, fixtures.ORDER_SCHEMA)
+    target = lambda: incremental.UpsertLatest(Warehouse(spark, f"{workdir}/wh"), "orders", "order_id", ["status", "store_id", "customer_id", "order_date"], range_size=2)
+    target().run(orders.where(F.col("loaded_at") < F.lit(T(2024, 1, 3))))
+
+    def stopped(*_):
+        raise RuntimeError("driver lost")
+
+    with monkeypatch.context() as m:
+        m.setattr(*((incremental.PartitionedTable, "_put_in_place") if stop_at == 1 else (incremental.VersionedState, "commit_written")), stopped)
+        with pytest.raises(RuntimeError, match="driver lost"):
+            target().run(orders)
+    expected = {1: "shipped", 2: "pending", 3: "cancelled", 4: None}
+    assert {r["order_id"]: r["status"] for r in target().table.read().collect()} == expected
+    assert {r["order_id"]: r["status"] for r in target().run(orders).collect()} == expected
