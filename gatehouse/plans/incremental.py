@@ -257,6 +257,18 @@ class IncrementalOrderMart:
         if keys and mark != self.state.mark():
             self.recompute(reduce(DataFrame.unionByName, keys), mark)
 
+    def refresh(self, customers: DataFrame, products: DataFrame, changed_customers: DataFrame, changed_products: DataFrame) -> None:
+        """Use new customer and product rows and recompute the orders of the changed ones (id)."""
+        self.customers, self.products = customers, products
+        touched = []
+        for log, raw_table, key, changed in ((self.orders_log, "orders", "customer_id", changed_customers), (self.lines_log, "order_items", "product_id", changed_products)):
+            rows = log.read()
+            if rows is not None:
+                rows = retail.typed(rows, raw_table)
+                touched.append(rows.join(changed, rows[key] == changed["id"], "left_semi").select("order_id"))
+        if touched:
+            self.recompute(reduce(DataFrame.unionByName, touched))
+
     def recompute(self, order_ids: DataFrame, mark: str | None = None) -> None:
         """Bring the mart rows of some orders (order_id, null for those without one) up to date."""
         touched = order_ids.select(F.col("order_id").cast("long").alias("_k")).distinct()
@@ -365,10 +377,11 @@ class IncrementalCategoryMart:
             totals = [category_totals(order_items_enriched(*after))]
         else:
             orders = affected.where("order_id is not null").select("order_id").distinct()
-            # Lines without an order form no order to compare: they are all taken, and equal ones cancel out.
-            whole = lambda lines, products: category_totals(
-                order_items_enriched(lines.join(orders, "order_id", "left_semi").unionByName(lines.where("order_id is null").select("order_id", *[c for c in lines.columns if c != "order_id"])), products)
-            )
+            # Lines without an order have no order to compare: all are taken, and equal ones cancel out.
+            def whole(lines: DataFrame, products: DataFrame) -> DataFrame:
+                taken = lines.join(orders, lines["order_id"] == orders["order_id"], "left_semi").unionByName(lines.where("order_id is null"))
+                return category_totals(order_items_enriched(taken, products))
+
             totals = [self.state.read(TOTALS), _negative(whole(*before)), whole(*after)]
         self.state.commit({TOTALS: _added(totals)}, self.log.version())
 
