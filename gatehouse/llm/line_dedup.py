@@ -3,35 +3,33 @@
 Lines within ``max_edits`` character edits are found by partition: of the
 ``max_edits + 1`` segments of the shorter line one must stand unchanged in the
 longer, near the same place. Segments and the substrings that could equal them
-meet in an ordinary join of 64-bit keys. Longer lines may differ by more edits;
-those meet by the smallest hashes of their word runs. Only lines that met another
-fetch their texts, for a banded edit distance.
+meet in an ordinary join of 64-bit keys, made once for each distinct line. Only
+lines that met another fetch their texts, for a banded bit-parallel edit distance.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Lines at least this long are also compared with similar lines; shorter ones only with equal lines.
+from gatehouse.session import ensure_checkpoint_dir
+
+#: Lines at least this long are also compared with similar lines. In shorter ones a few edits change the meaning ("Page 11", "Page 12").
 MIN_CHARS = 20
-MAX_EDITS = 1
-#: A line may differ from an earlier one by one edit for each so many characters.
-CHARS_PER_EDIT = 10
-#: Words in a run, and the masks that each pick one run of a line: of two lines that share 4 runs in 5, about 1 pair in 600 shares no pick.
-RUN_WORDS = 5
-_MASKS = (0x1B56C4E9F3A7D082, 0x5D2E9A7146B8C3F0, -0x6C3A18F5D2947EB1, -0x2F91D7604BE85A3C)
+MAX_EDITS = 2
 
 
 def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
     """(start from 0, length) of the i-th of ``parts`` nearly equal segments; the last ones take the rest."""
-    base, longer = F.floor(length / parts), length % parts
+    base, longer = F.floor(length / parts).cast("int"), length % parts
     extra = F.greatest(F.lit(0), F.lit(i) - (parts - longer))
-    return (base * i + extra).cast("int"), (base + (F.lit(i) >= parts - longer).cast("int")).cast("int")
+    return base * i + extra, base + (F.lit(i) >= parts - longer).cast("int")
 
 
 def _key(line: Column, start: Column, size: Column, length: Column, i: int) -> Column:
-    return F.xxhash64(length.cast("int"), F.lit(i), F.substring(line, start + 1, size))
+    return F.xxhash64(length, F.lit(i), F.substring(line, start + 1, size))
 
 
 def index_keys(line: Column, length: Column, edits: int) -> list[Column]:
@@ -39,72 +37,93 @@ def index_keys(line: Column, length: Column, edits: int) -> list[Column]:
     return [_key(line, *_segment(length, i, edits + 1), length, i) for i in range(edits + 1)]
 
 
-def probe_keys(line: Column, length: Column, edits: int, gap: int) -> list[Column]:
-    """Keys of the substrings that can equal a segment of a line ``gap`` characters shorter.
+def probe_keys(line: Column, length: Column, edits: int) -> list[Column]:
+    """Keys of the substrings that can equal a segment of another line up to ``edits`` shorter.
 
     With i segments before it, the first unchanged segment has moved by at most i; with the edits
     after it bounded likewise, few positions remain for each length.
     """
     keys = []
-    for i in range(edits + 1):
-        start, size = _segment(length - gap, i, edits + 1)
-        for shift in range(max(-i, gap - (edits - i)), min(i, gap + (edits - i)) + 1):
-            place = start + shift
-            keys.append(F.when((place >= 0) & (place + size <= length), _key(line, place, size, length - gap, i)))
+    for gap in range(edits + 1):
+        for i in range(edits + 1):
+            start, size = _segment(length - gap, i, edits + 1)
+            for shift in range(max(-i, gap - (edits - i)), min(i, gap + (edits - i)) + 1):
+                keys.append(_key(line, start + shift, size, length - gap, i))
     return keys
 
 
-def run_keys(line: Column) -> Column:
-    """For each mask, the hash of the line's word run that is smallest under it; null for lines of fewer words."""
+def _bit(value: Column, place: Column) -> Column:
+    return F.call_function("bit_get", value, place.cast("int")) == 1
 
-    def smallest(hashes: Column, mask: int) -> Column:
-        return F.array_min(F.transform(hashes, lambda x: x.bitwiseXOR(F.lit(mask))))
 
-    def keys(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(words) - RUN_WORDS)
-        hashes = F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + n) for n in range(RUN_WORDS)]))
-        return F.transform(F.array(hashes), lambda h: F.array(*[F.xxhash64(F.lit(n), smallest(h, mask)) for n, mask in enumerate(_MASKS)]))[0]
+def within_edits(a: Column, b: Column, edits: int) -> Column:
+    """True if the texts differ by at most ``edits`` insertions, deletions and substitutions.
 
-    # Bound to a lambda's variable, the words and hashes are made once and not at every use.
-    return F.transform(F.array(F.split(line, " ")), lambda words: F.when(F.size(words) >= RUN_WORDS, keys(words)))[0]
+    One integer holds, for each number of errors, a band of 2 x edits + 1 diagonals as bits: bit d of
+    level e says that b's first j characters can become a's first j + d - edits with e errors. Each
+    character of b moves all diagonals of all levels by shifts, ands and ors.
+    """
+    band = 2 * edits + 1
+    full = (1 << band) - 1
+    size_a, size_b = F.length(a), F.length(b)
+
+    def level(state: Column, e: int) -> Column:
+        return F.shiftright(state, band * e).bitwiseAND(F.lit(full).cast("long"))
+
+    def start() -> int:
+        # Before b's first character, a's first e characters cost e deletions.
+        return sum(((((1 << (e + 1)) - 1) << edits) & full) << (band * e) for e in range(edits + 1))
+
+    def step(state: Column, j: Column, x: Column, y: Column) -> Column:
+        # j counts from 1; equal bits of the diagonals at this character.
+        at = lambda d: j + (d - edits)
+        equal = reduce(lambda p, q: p.bitwiseOR(q), [F.when(F.get(x, at(d) - 1) == F.get(y, j - 1), F.lit(1 << d).cast("long")).otherwise(F.lit(0).cast("long")) for d in range(band)])
+        levels: list[Column] = []
+        for e in range(edits + 1):
+            now = level(state, e).bitwiseAND(equal)
+            if e:
+                before = level(state, e - 1)
+                now = now.bitwiseOR(before).bitwiseOR(F.shiftleft(levels[e - 1], 1)).bitwiseOR(F.shiftright(before, 1))
+            levels.append(now.bitwiseAND(F.lit(full).cast("long")))
+        return reduce(lambda p, q: p.bitwiseOR(q), [F.shiftleft(v, band * e) for e, v in enumerate(levels)])
+
+    if not 0 <= edits <= 4:
+        raise ValueError("edits must be 0 to 4, for the band to fit in one integer")
+
+    def run(characters: Column) -> Column:
+        x, y = characters["x"], characters["y"]
+        return F.aggregate(F.sequence(F.lit(1), F.size(y)), F.lit(start()).cast("long"), lambda state, j: step(state, j, x, y))
+
+    # Bound to a lambda's variable, the texts are taken apart once and not at every step.
+    end = F.get(F.transform(F.array(F.struct(F.split(a, "").alias("x"), F.split(b, "").alias("y"))), run), 0)
+    return (F.abs(size_a - size_b) <= edits) & (F.when(size_b == 0, True).otherwise(_bit(end, size_a - size_b + edits + band * edits)))
 
 
 def corpus_lines(docs: DataFrame) -> DataFrame:
     """Every line as (row, doc_id, n, line); ``row`` names a document by its id and text."""
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", F.posexplode(F.split("text", "\n")).alias("n", "line"))
-    return rows
+    return docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", F.posexplode(F.split("text", "\n")).alias("n", "line"))
 
 
-def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, chars_per_edit: int | None = None) -> DataFrame:
-    """Pairs (a, b) of keys of different lines of at least ``min_chars`` within ``edits`` edits.
+def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+    """All pairs (a, b) of keys (xxhash64) of different lines of at least ``min_chars`` within ``edits`` edits.
 
-    With ``chars_per_edit``, also those within one edit for each so many characters of the shorter
-    line. All pairs within ``edits`` are found; of the others, those that share a picked word run.
-    ``lines`` has (key, line), repeats allowed.
+    ``lines`` has the column line, repeats allowed; ``min_chars`` must be at least 4 x (edits + 1).
     """
-    long_lines = lines.where(F.length("line") >= min_chars)
-    line, size = F.col("line"), F.length("line")
-
-    def keyed(name: str, segments: list[Column]) -> DataFrame:
-        rows = long_lines.select(F.col("key").alias(name), F.inline(F.array(*segments)))
-        return rows.where("segment is not null").distinct()
-
-    index = keyed("a", [F.struct(k.alias("segment")) for k in index_keys(line, size, edits)])
-    probes = [F.struct(k.alias("segment"), F.lit(gap == 0).alias("level")) for gap in range(edits + 1) for k in probe_keys(line, size, edits, gap)]
-    # Lines of one length probe each other; one of the two meetings is enough.
-    met = index.join(keyed("b", probes), "segment").where((F.col("a") < F.col("b")) | (~F.col("level") & (F.col("a") != F.col("b"))))
-    met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    allowed = F.lit(edits)
-    if chars_per_edit:
-        runs = long_lines.select("key", F.explode(run_keys(line)).alias("run")).distinct().checkpoint()
-        met = met.union(runs.toDF("a", "run").join(runs.toDF("b", "run"), "run").where("a < b").select("a", "b"))
-        allowed = F.greatest(allowed, F.floor(F.least(F.length("line_a"), F.length("line_b")) / chars_per_edit).cast("int"))
-    pairs = met.distinct().checkpoint()
+    if min_chars < 4 * (edits + 1):
+        raise ValueError("segments of lines this short would be too small to tell lines apart")
+    long_lines = lines.select("line").where(F.length("line") >= min_chars)
+    distinct = long_lines.distinct().select("line", F.length("line").alias("size"), F.xxhash64("line").alias("key"))
+
+    def keyed(name: str, keys: list[Column]) -> DataFrame:
+        return distinct.select(F.col("key").alias(name), F.explode(F.array(*keys)).alias("segment"))
+
+    line, size = F.col("line"), F.col("size")
+    met = keyed("a", index_keys(line, size, edits)).join(keyed("b", probe_keys(line, size, edits)), "segment").where("a != b")
+    pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = with_keys(long_lines.select("key", "line"), wanted).dropDuplicates(["key"]).checkpoint()
+    texts = with_keys(long_lines.withColumn("key", F.xxhash64("line")), wanted).select("key", "line").distinct().checkpoint()
     both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    # Beyond the allowed edits the distance is -1.
-    return both.where(F.call_function("levenshtein", "line_a", "line_b", allowed) >= 0).select("a", "b")
+    return both.where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b")
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -120,21 +139,22 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return likely.drop("place", "bits").join(keys, "key", "left_semi")
 
 
-def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, chars_per_edit: int | None = CHARS_PER_EDIT) -> DataFrame:
+def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Remove each line that repeats an earlier one; adds ``n_lines`` and ``n_removed``.
 
     Lines are ordered by document id (null last), then by place. A line goes if an earlier line equals
-    it or, from ``min_chars`` characters on, is similar (see ``similar_lines``). Blank lines stay and count as
+    it or, from ``min_chars`` characters on, lies within ``edits`` edits. Blank lines stay and count as
     no repeats. Rows and other columns stay as they are; a null text stays null, with no lines; a
     document all of whose lines were seen before is left with its blank lines. Rows that agree in id
     and text are one document listed twice and are treated alike.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.drop("n_lines", "n_removed")
     filled = corpus_lines(docs).where(F.trim("line") != "").withColumn("key", F.xxhash64("line"))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "n")
     seen = filled.select("key", "row", "doc_id", "n").checkpoint()
     first = seen.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("times"))
-    similar = similar_lines(filled.select("key", "line"), edits, min_chars, chars_per_edit)
+    similar = similar_lines(filled, edits, min_chars)
     ends = similar.join(first.select(F.col("key").alias("a"), F.col("first").alias("first_a")), "a")
     ends = ends.join(first.select(F.col("key").alias("b"), F.col("first").alias("first_b")), "b")
     later = ends.select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("key"), F.lit(None).cast(first.schema["first"].dataType).alias("first"))
@@ -143,20 +163,20 @@ def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CH
     judged = first.where("times > 1").select("key", "first").union(later.distinct()).checkpoint()
     repeated = seen.join(judged, "key").where(F.col("first").isNull() | (place != F.col("first")))
     removed = repeated.groupBy("row").agg(F.array_sort(F.collect_set("n")).alias("removed"))
-    marked = docs.withColumn("row", F.xxhash64("doc_id", "text")).join(removed, "row", "left").drop("row")
-    return _without_lines(marked)
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")).withColumn("row", F.xxhash64("doc.doc_id", "doc.text"))
+    return _without_lines(whole.join(removed, "row", "left"), docs.columns)
 
 
-def _without_lines(marked: DataFrame) -> DataFrame:
-    """Cut the lines numbered in ``removed`` out of each text by joining the runs between them."""
-    gone, lines = F.col("removed"), F.col("all_lines")
+def _without_lines(marked: DataFrame, columns: list[str]) -> DataFrame:
+    """Cut the lines numbered in ``removed`` out of each document's text by joining the runs between them."""
+    gone, lines, text = F.col("removed"), F.col("all_lines"), F.col("doc.text")
 
     def run(i: Column) -> Column:
         begin = F.coalesce(F.get(gone, i - 1) + 1, F.lit(0))
         end = F.coalesce(F.get(gone, i), F.size(lines))
         return F.slice(lines, begin + 1, end - begin)
 
-    split = marked.withColumn("all_lines", F.split("text", "\n"))
-    kept = F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(gone)), run)), "\n")
-    columns = [F.when(gone.isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else F.col(f"`{c}`") for c in marked.columns if c != "removed"]
-    return split.select(*columns, F.greatest(F.size(lines), F.lit(0)).alias("n_lines"), F.greatest(F.size(gone), F.lit(0)).alias("n_removed"))
+    split = marked.withColumn("all_lines", F.split(text, "\n"))
+    kept = F.when(gone.isNull(), text).otherwise(F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(gone)), run)), "\n"))
+    own = [kept.alias(c) if c == "text" else F.col(f"doc.`{c}`").alias(c) for c in columns]
+    return split.select(*own, F.greatest(F.size(lines), F.lit(0)).alias("n_lines"), F.greatest(F.size(gone), F.lit(0)).alias("n_removed"))

@@ -41,16 +41,18 @@ def edited(text, edits, rng):
     return "".join(text)
 
 
-def test_similar_lines_equal_brute_force(spark):
+@pytest.mark.parametrize("alphabet", ["abcdefgh ", "abcdefghé日"])
+def test_similar_lines_equal_brute_force(spark, alphabet):
+    # Made-up lines with and without spaces, each with copies up to 4 edits away, at the default setting and with 1 edit.
     rng = random.Random(1)
-    base = ["".join(rng.choice("abcdefgh ") for _ in range(rng.randint(42, 60))) for _ in range(30)]
-    lines = sorted({edited(b, n, rng) for b in base for n in (0, 1, 2, 3)})
-    lines = [x for x in lines if len(x) >= 40]
-    table = spark.createDataFrame([(x,) for x in lines], "line string").withColumn("key", F.xxhash64("line"))
-    text = {r["key"]: r["line"] for r in table.collect()}
-    for edits in (1, 2):
-        found = {tuple(sorted((text[r["a"]], text[r["b"]]))) for r in line_dedup.similar_lines(table, edits).collect()}
-        assert found == {(a, b) for i, a in enumerate(lines) for b in lines[i + 1 :] if distance(a, b) <= edits}
+    base = ["".join(rng.choice(alphabet) for _ in range(rng.randint(16, 70))) for _ in range(50)]
+    lines = sorted({edited(b, n, rng) for b in base for n in (0, 1, 2, 3, 4)})
+    table = spark.createDataFrame([(x,) for x in lines * 2], "line string")
+    text = {r["key"]: r["line"] for r in table.withColumn("key", F.xxhash64("line")).collect()}
+    long = [x for x in lines if len(x) >= line_dedup.MIN_CHARS]
+    for edits in (line_dedup.MAX_EDITS, 1):
+        found = [tuple(sorted((text[r["a"]], text[r["b"]]))) for r in line_dedup.similar_lines(table, edits).collect()]
+        assert sorted(found) == [(a, b) for i, a in enumerate(long) for b in long[i + 1 :] if distance(a, b) <= edits]
 
 
 def test_line_dedup_keeps_the_first(spark, odd):
@@ -60,17 +62,10 @@ def test_line_dedup_keeps_the_first(spark, odd):
     assert line_dedup.dedup_lines(odd.limit(0)).collect() == []
 
 
-def test_longer_lines_may_differ_by_more_edits(spark):
-    # Made-up lines: each is followed by a copy with one word replaced, and one with half its words replaced.
-    rng = random.Random(8)
-    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
-    lines = []
-    for _ in range(40):
-        words = [word() for _ in range(60)]
-        lines += [words, words[:30] + ["another"] + words[31:], [w if i % 2 else word() for i, w in enumerate(words)]]
-    docs = spark.createDataFrame([(i, " ".join(x), "en", "s", 0) for i, x in enumerate(lines)], DOC)
-    removed = {r["doc_id"] for r in line_dedup.dedup_lines(docs).collect() if r["n_removed"]}
-    assert removed == set(range(1, 120, 3))
+def test_line_dedup_leaves_clashing_columns_alone(spark):
+    rows = spark.createDataFrame([(1, "a\nb", 7, "x"), (2, "b\nc", 8, "y")], "doc_id long, text string, row int, removed string")
+    found = line_dedup.dedup_lines(rows).orderBy("doc_id").select("text", "row", "removed", "n_removed").collect()
+    assert list(map(tuple, found)) == [("a\nb", 7, "x", 0), ("c", 8, "y", 1)]
 
 
 def test_simhash_groups_equal_brute_force(spark, odd):
