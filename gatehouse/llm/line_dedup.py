@@ -3,8 +3,9 @@
 Lines within ``max_edits`` character edits are found by partition: of the
 ``max_edits + 1`` segments of the shorter line one must stand unchanged in the
 longer, near the same place. Segments and the substrings that could equal them
-meet in an ordinary join of 64-bit keys, made once for each distinct line. Only
-lines that met another fetch their texts, for a banded bit-parallel edit distance.
+meet in an ordinary join of 64-bit keys, where letter counts, which an edit can
+hardly change, part most lines that share a segment only. The others fetch their
+texts, for a banded bit-parallel edit distance.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from gatehouse.session import ensure_checkpoint_dir
 #: Lines at least this long are also compared with similar lines. In shorter ones a few edits change the meaning ("Page 11", "Page 12").
 MIN_CHARS = 20
 MAX_EDITS = 2
+#: Letters whose counts travel with each line's keys and part most lines that only share a segment.
+_COUNTED = "etanirso"
+#: A line is common if it makes up more than this share of all; there can't be more than 10,000 such lines.
+COMMON_SHARE = 1e-4
 
 
 def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
@@ -104,24 +109,46 @@ def corpus_lines(docs: DataFrame) -> DataFrame:
     return docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", F.posexplode(F.split("text", "\n")).alias("n", "line"))
 
 
-def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def _letter_counts(line: Column) -> Column:
+    """How often each of some frequent letters occurs, modulo 16, four bits each."""
+    counts = [F.shiftleft((F.octet_length(line) - F.octet_length(F.replace(line, F.lit(c), F.lit("")))).bitwiseAND(F.lit(15)), 4 * i) for i, c in enumerate(_COUNTED)]
+    return reduce(Column.bitwiseOR, counts)
+
+
+def _count_gap(a: Column, b: Column) -> Column:
+    """Sum of the differences between packed letter counts; one edit changes it by at most 2."""
+    nibble = lambda x, i: F.shiftrightunsigned(x, 4 * i).bitwiseAND(F.lit(15))
+    gaps = [(nibble(a, i) - nibble(b, i)).bitwiseAND(F.lit(15)) for i in range(len(_COUNTED))]
+    return reduce(Column.__add__, [F.least(gap, 16 - gap) for gap in gaps])
+
+
+def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, common: DataFrame | None = None) -> DataFrame:
     """All pairs (a, b) of keys (xxhash64) of different lines of at least ``min_chars`` within ``edits`` edits.
 
     ``lines`` has the column line, repeats allowed; ``min_chars`` must be at least 4 x (edits + 1).
+    ``common`` (key) may list the lines with very many copies: those are reduced to one copy before the
+    join, so that they don't gather in a few tasks. It is broadcast and must be of bounded size.
     """
     if min_chars < 4 * (edits + 1):
         raise ValueError("segments of lines this short would be too small to tell lines apart")
-    long_lines = lines.select("line").where(F.length("line") >= min_chars)
-    distinct = long_lines.distinct().select("line", F.length("line").alias("size"), F.xxhash64("line").alias("key"))
+    long_lines = lines.select("line", F.xxhash64("line").alias("key")).where(F.length("line") >= min_chars)
+    fewer = long_lines
+    if common is not None:
+        single = long_lines.join(F.broadcast(common), "key", "left_semi").distinct()
+        fewer = long_lines.join(F.broadcast(common), "key", "left_anti").unionByName(single)
+    measured = fewer.withColumn("size", F.length("line")).withColumn("letters", _letter_counts(F.col("line")))
 
     def keyed(name: str, keys: list[Column]) -> DataFrame:
-        return distinct.select(F.col("key").alias(name), F.explode(F.array(*keys)).alias("segment"))
+        rows = measured.select(F.col("key").alias(name), F.col("letters").alias(f"letters_{name}"), F.explode(F.array(*keys)).alias("segment"))
+        # Once together, copies are dropped in the same stage as the join.
+        return rows.repartition("segment").distinct()
 
     line, size = F.col("line"), F.col("size")
-    met = keyed("a", index_keys(line, size, edits)).join(keyed("b", probe_keys(line, size, edits)), "segment").where("a != b")
+    near = (F.col("a") != F.col("b")) & (_count_gap(F.col("letters_a"), F.col("letters_b")) <= 2 * edits)
+    met = keyed("a", index_keys(line, size, edits)).join(keyed("b", probe_keys(line, size, edits)), "segment").where(near)
     pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = with_keys(long_lines.withColumn("key", F.xxhash64("line")), wanted).select("key", "line").distinct().checkpoint()
+    texts = with_keys(long_lines, wanted).select("key", "line").distinct().checkpoint()
     both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     return both.where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b")
 
@@ -154,7 +181,8 @@ def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CH
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "n")
     seen = filled.select("key", "row", "doc_id", "n").checkpoint()
     first = seen.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("times"))
-    similar = similar_lines(filled, edits, min_chars)
+    common = first.where(F.col("times") > COMMON_SHARE * seen.count()).select("key")
+    similar = similar_lines(filled, edits, min_chars, common)
     ends = similar.join(first.select(F.col("key").alias("a"), F.col("first").alias("first_a")), "a")
     ends = ends.join(first.select(F.col("key").alias("b"), F.col("first").alias("first_b")), "b")
     later = ends.select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("key"), F.lit(None).cast(first.schema["first"].dataType).alias("first"))
