@@ -122,6 +122,12 @@ def _count_gap(a: Column, b: Column) -> Column:
     return reduce(Column.__add__, [F.least(gap, 16 - gap) for gap in gaps])
 
 
+def _shares_pieces(a: Column, b: Column, edits: int, pieces: int = 8) -> Column:
+    """False only if more than ``edits`` of a's pieces are missing in b, which takes as many edits."""
+    missing = [(~F.contains(b, F.substring(a, start + 1, size))).cast("int") for start, size in (_segment(F.length(a), i, pieces) for i in range(pieces))]
+    return reduce(Column.__add__, missing) <= edits
+
+
 def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, common: DataFrame | None = None) -> DataFrame:
     """All pairs (a, b) of keys (xxhash64) of different lines of at least ``min_chars`` within ``edits`` edits.
 
@@ -150,20 +156,27 @@ def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts = with_keys(long_lines, wanted).select("key", "line").distinct().checkpoint()
     both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    return both.where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b")
+    a, b = F.col("line_a"), F.col("line_b")
+    # The cheap test goes first and leaves few pairs for the exact one.
+    return both.where(F.when(_shares_pieces(a, b, edits), within_edits(a, b, edits))).select("a", "b")
 
 
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose 64-bit hash ``key`` is among ``keys``.
+def _marked(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add ``likely``: false only if the 64-bit hash ``key`` isn't among ``keys``.
 
-    A filter of 2^24 bits, one for the head of each key, is sent to every task first: at most 2^18
-    rows of 64 bits, whatever the size of ``keys``. Few rows with other keys pass it and are shuffled.
+    A filter of 2^24 bits, one for the head of each key, is sent to every task: at most 2^18 rows of 64
+    bits, whatever the size of ``keys``. It saves shuffling most rows that have nothing to meet.
     """
     head = F.shiftrightunsigned("key", 40)
     place, bit = F.shiftright(head, 6).cast("int"), F.call_function("shiftleft", F.lit(1).cast("long"), head.bitwiseAND(F.lit(63)).cast("int"))
     heads = keys.groupBy(place.alias("place")).agg(F.bit_or(bit).alias("bits"))
-    likely = rows.withColumn("place", place).join(F.broadcast(heads), "place").where(F.col("bits").bitwiseAND(bit) != 0)
-    return likely.drop("place", "bits").join(keys, "key", "left_semi")
+    found = rows.withColumn("place", place).join(F.broadcast(heads), "place", "left")
+    return found.withColumn("likely", F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))).drop("place", "bits")
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose 64-bit hash ``key`` is among ``keys``."""
+    return _marked(rows, keys).where("likely").drop("likely").join(keys, "key", "left_semi")
 
 
 def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -190,9 +203,12 @@ def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CH
     # next to the lines, and reading them back lets Spark split the lines of a very common key.
     judged = first.where("times > 1").select("key", "first").union(later.distinct()).checkpoint()
     repeated = seen.join(judged, "key").where(F.col("first").isNull() | (place != F.col("first")))
-    removed = repeated.groupBy("row").agg(F.array_sort(F.collect_set("n")).alias("removed"))
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")).withColumn("row", F.xxhash64("doc.doc_id", "doc.text"))
-    return _without_lines(whole.join(removed, "row", "left"), docs.columns)
+    removed = repeated.groupBy(F.col("row").alias("key")).agg(F.array_sort(F.collect_set("n")).alias("removed")).checkpoint()
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")).withColumn("key", F.xxhash64("doc.doc_id", "doc.text"))
+    whole = _marked(whole, removed)
+    untouched = whole.where("NOT likely").withColumn("removed", F.lit(None).cast("array<int>"))
+    touched = whole.where("likely").join(removed, "key", "left")
+    return _without_lines(touched.unionByName(untouched), docs.columns)
 
 
 def _without_lines(marked: DataFrame, columns: list[str]) -> DataFrame:
