@@ -34,10 +34,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of the smallest id of each group of near copies."""
-    groups = simhash.simhash_groups(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of each group of near copies: that of the smallest id, null last, then the smallest text hash."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"))
+    groups = simhash.simhash_groups(docs.select(key.alias("doc_id"), "text"))
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.xxhash64("doc_id").alias("_row")).distinct()
+    kept = docs.withColumn("_row", F.xxhash64(key)).join(first, "_row", "left_semi")
+    # A row listed twice agrees with itself in id and text.
+    return kept.dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ cosine of the vectors themselves.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -78,14 +80,20 @@ class MultiIndex:
 def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 5, radius: float = RADIUS) -> DataFrame:
     """(query_id, rank, id, score) for the ``k`` nearest rows found for each query, itself left out.
 
-    Both sides come from :func:`usable_vectors`. Only vectors of as many dimensions are compared.
-    Score is the cosine in double precision; ties go to the smaller id. Repeated ids are rows of
-    their own. An empty side gives an empty result.
+    Both sides come from :func:`usable_vectors`. Only vectors of equally many dimensions can be compared,
+    so each length that the queries have is fitted and searched on its own. Score is the cosine in double
+    precision; ties go to the smaller id. An id listed twice counts once, with the smallest of its vectors.
+    An empty side gives an empty result.
     """
-    rows = rows.withColumn("dims", F.size("v"))
-    common = rows.groupBy("dims").count().orderBy(F.desc("count"), "dims").first()
-    dims, n_rows = common if common else (0, 0)
-    rows, queries = rows.where(F.col("dims") == dims).select("id", "v"), queries.where(F.size("v") == dims).select("id", "v")
+    rows, queries = (side.groupBy("id").agg(F.min("v").alias("v")) for side in (rows, queries))
+    lengths = [r[0] for r in queries.select(F.size("v").alias("dims")).distinct().orderBy("dims").collect()]
+    found = [_nearest_of_length(rows, queries, dims, k, radius) for dims in lengths or [0]]
+    return reduce(DataFrame.unionByName, found)
+
+
+def _nearest_of_length(rows: DataFrame, queries: DataFrame, dims: int, k: int, radius: float) -> DataFrame:
+    rows, queries = (side.where(F.size("v") == dims).select("id", "v") for side in (rows, queries))
+    n_rows = rows.count()
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(FIT_VECTORS).toPandas()
     projections = learn_rotations(np.array(sample["v"].tolist()).reshape(-1, max(dims, 1))) if n_rows else np.zeros((1, 8))
 

@@ -20,6 +20,7 @@ from gatehouse.session import ensure_checkpoint_dir
 #: Lines at least this long are also compared with similar lines. In shorter ones a few edits change the meaning ("Page 11", "Page 12").
 MIN_CHARS = 20
 MAX_EDITS = 2
+_ALL = (1 << 31) - 1
 #: Letters whose counts travel with each line's keys and part most lines that only share a segment.
 _COUNTED = "etanirso"
 #: A line is common if it makes up more than this share of all; there can't be more than 10,000 such lines.
@@ -122,6 +123,22 @@ def _count_gap(a: Column, b: Column) -> Column:
     return reduce(Column.__add__, [F.least(gap, 16 - gap) for gap in gaps])
 
 
+def _without_common_start(a: Column, b: Column) -> Column:
+    """(a, b) as a struct without the characters both begin with; for different texts.
+
+    The common length is found bit by bit, from the greatest power of two down.
+    """
+    step = lambda at, size: F.when(F.substring(a, at + 1, size) == F.substring(b, at + 1, size), at + size).otherwise(at)
+    common = F.aggregate(F.array(*[F.lit(1 << n) for n in range(20, -1, -1)]), F.lit(0), step)
+    return F.transform(F.array(common), lambda n: F.struct(F.substring(a, n + 1, _ALL).alias("a"), F.substring(b, n + 1, _ALL).alias("b")))[0]
+
+
+def differing_parts(a: Column, b: Column) -> Column:
+    """(a, b) without their common start and end, reversed: as far apart as the whole texts, and mostly short."""
+    rest = F.transform(F.array(_without_common_start(a, b)), lambda r: _without_common_start(F.reverse(r["a"]), F.reverse(r["b"])))
+    return rest[0]
+
+
 def _shares_pieces(a: Column, b: Column, edits: int, pieces: int = 8) -> Column:
     """False only if more than ``edits`` of a's pieces are missing in b, which takes as many edits."""
     missing = [(~F.contains(b, F.substring(a, start + 1, size))).cast("int") for start, size in (_segment(F.length(a), i, pieces) for i in range(pieces))]
@@ -157,8 +174,9 @@ def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
     texts = with_keys(long_lines, wanted).select("key", "line").distinct().checkpoint()
     both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     a, b = F.col("line_a"), F.col("line_b")
-    # The cheap test goes first and leaves few pairs for the exact one.
-    return both.where(F.when(_shares_pieces(a, b, edits), within_edits(a, b, edits))).select("a", "b")
+    # Cheap tests go first and leave few, short texts for the exact one.
+    exact = F.transform(F.array(differing_parts(a, b)), lambda r: within_edits(r["a"], r["b"], edits))[0]
+    return both.where(F.when(_shares_pieces(a, b, edits), exact)).select("a", "b")
 
 
 def _marked(rows: DataFrame, keys: DataFrame) -> DataFrame:

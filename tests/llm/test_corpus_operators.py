@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gatehouse.llm import bpe, chat, corpus_jobs, curriculum, hamming_search, licenses, line_dedup, line_quality, secrets, simhash, text_search
 
 DOC = "doc_id long, text string, lang string, source string, n_chars long"
@@ -139,6 +140,25 @@ def test_nearest_vectors_find_the_true_ones(spark):
     assert len(found & true) >= 0.9 * len(true) and len(found) == len(true)
 
 
+def test_vectors_of_every_length_are_searched_once(spark):
+    # Made-up vectors of two lengths; every row is listed twice.
+    rng = np.random.default_rng(6)
+    rows = [(i, rng.normal(size=8 if i % 3 else 16).tolist()) for i in range(60)] * 2
+    usable = hamming_search.usable_vectors(spark.createDataFrame(rows, "k long, e array<double>"), "k", "e")
+    found = hamming_search.nearest_vectors(usable, usable.where("id < 2"), k=5).collect()
+    for query in (0, 1):
+        near = [r["id"] for r in found if r["query_id"] == query]
+        assert len(set(near)) == len(near) == 5 and all((i % 3 == 0) == (query == 0) and i != query for i in near)
+
+
+def test_one_row_of_each_near_copy_group_stays(spark):
+    # Made-up rows: copies without an id, with one, listed twice, and a text of its own without an id.
+    text = "the quick brown fox jumps over the lazy dog again and again"
+    rows = [(None, text, "en", "s", 1), (5, text, "en", "s", 1), (5, text, "en", "s", 1), (9, text, "en", "s", 1), (None, "quite another story altogether", "en", "s", 1)]
+    found = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOC), "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(5, text), (None, rows[-1][1])], key=str)
+
+
 def test_wand_equals_full_scoring():
     rng = np.random.default_rng(6)
     for _ in range(30):
