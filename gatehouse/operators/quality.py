@@ -373,6 +373,8 @@ def run_suite(
         for rule in plan.extra_duplicates:
             parts.append(_duplicate_result(df, rule))
     result = spark.createDataFrame(static, RESULT_SCHEMA)
+    if not rules:
+        return result
     for p in parts:
         result = result.unionByName(p)
     position = F.create_map(
@@ -414,6 +416,11 @@ def explained(results: DataFrame, tables: Mapping[str, DataFrame | None], rules:
     return results.sparkSession.createDataFrame(full, RESULT_SCHEMA)
 
 
+def explained_suite(spark: SparkSession, tables: Mapping[str, DataFrame | None], rules: Sequence[Rule]) -> DataFrame:
+    """``run_suite`` with the bad values behind each failed allowed-values check."""
+    return explained(run_suite(spark, tables, rules), tables, rules)
+
+
 def has_failure(results: DataFrame) -> bool:
     """True if any result is FAIL (one small aggregate)."""
     return bool(results.agg(F.count_if(F.col("outcome") == FAIL)).first()[0])
@@ -504,6 +511,8 @@ def run_tests(
             values = pairs.agg(*[F.count_if(F.col("_rule") == i).alias(f"_v{i}") for i in range(len(accepted))])
             parts.append(values.select(F.inline(F.array(*[row(r, F.col(f"_v{i}")) for i, r in enumerate(accepted)]))))
     result = spark.createDataFrame(static, TEST_RESULT_SCHEMA)
+    if not rules:
+        return result
     for p in parts:
         result = result.unionByName(p)
     position = F.create_map(

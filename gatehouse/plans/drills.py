@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gatehouse.operators.quality import run_suite
+from gatehouse.operators.quality import explained_suite
 from gatehouse.plans.pipeline import QUALITY, Pipeline
 from gatehouse.sources.warehouse import RAW
 
@@ -32,7 +32,7 @@ def schema_drift_drill(p: Pipeline, renames: dict[str, str] | None = None) -> Da
     try:
         w.register_sql_view("stg_customers", f"SELECT {projection} FROM parquet.`{w.path(RAW, 'customers')}`")
         tables = p.staging_tables()
-        results = run_suite(p.spark, tables, p.suite("staging"))
+        results = explained_suite(p.spark, tables, p.suite("staging"))
         w.replace(QUALITY, "drift_results", results)
     finally:
         p.register_staging_views()

@@ -204,7 +204,7 @@ def suite_intermediate(spark: SparkSession, source_dir: str) -> DataFrame:
     """The advisory intermediate suite on the two enriched tables."""
     p = pipeline(spark, source_dir, "suite_intermediate")
     orders_e, items_e = retail.enriched(retail.source_inputs(spark, source_dir))
-    return quality.run_suite(
+    return quality.explained_suite(
         spark, {retail.INT_ORDERS: orders_e, retail.INT_ITEMS: items_e}, p.suite("intermediate")
     )
 
@@ -213,7 +213,7 @@ def suite_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The advisory mart suite on both marts."""
     p = pipeline(spark, source_dir, "suite_marts")
     order_mart, category_mart = retail.marts(*retail.enriched(retail.source_inputs(spark, source_dir)))
-    return quality.run_suite(
+    return quality.explained_suite(
         spark, {retail.MART_ORDERS: order_mart, retail.MART_CATEGORIES: category_mart}, p.suite("marts")
     )
 

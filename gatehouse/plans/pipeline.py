@@ -22,10 +22,9 @@ from gatehouse.operators.clean import drop_duplicate_rows, normalize_columns, st
 from gatehouse.operators.quality import (
     FAIL,
     Rule,
-    explained,
+    explained_suite,
     has_failure,
     load_rules,
-    run_suite,
     run_tests,
 )
 from gatehouse.plans import retail
@@ -167,7 +166,7 @@ class Pipeline:
             self.register_staging_views()
             tables = self.staging_tables()
         rules = self.suite("staging")
-        self.warehouse.replace(QUALITY, "staging_results", explained(run_suite(self.spark, tables, rules), tables, rules))
+        self.warehouse.replace(QUALITY, "staging_results", explained_suite(self.spark, tables, rules))
         return self.warehouse.read(QUALITY, "staging_results").orderBy("table_name", "check_no")
 
     # -- step 3: build ----------------------------------------------------------------

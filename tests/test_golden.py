@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.operators.enrich import orders_with_items
 from gatehouse.operators.marts import summarize_order_pairs
-from gatehouse.operators import dashboard, quality
+from gatehouse.operators import dashboard, quality, reports
 from gatehouse.operators.marts import category_ranking
 from gatehouse.plans import retail
 from tests import fixtures
@@ -196,3 +197,10 @@ def test_damaged_rule_rows_do_not_stop_a_suite(spark):
     assert quality.run_tests(spark, {"t": df}, tests).first()["failures"] == 1
     with pytest.raises(quality.RuleError):
         quality.Rule("s", "t", 1, "min", "strict rules still refuse")
+
+
+def test_no_rules_give_no_results(spark):
+    rows = spark.createDataFrame([(1, dt.datetime(2024, 1, 1))], "order_id long, loaded_at timestamp_ntz")
+    assert quality.run_suite(spark, {"t": rows}, []).collect() == []
+    assert quality.run_tests(spark, {"t": rows}, []).collect() == []
+    assert reports.delivery_quality_trend({"t": rows}, []).collect() == []
