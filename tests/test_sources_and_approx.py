@@ -43,10 +43,35 @@ def test_jdbc_round_trip_in_slices(spark, data_dir):
     customers = spark.read.parquet(f"{data_dir}/odd/shop_customers.parquet")
     jdbc.jdbc_replace(customers, url, "customers", DERBY)
     back = jdbc.jdbc_scan(spark, url, "customers", "customer_id", num_partitions=5, properties=DERBY)
-    assert back.rdd.getNumPartitions() == 5
+    assert back.rdd.getNumPartitions() >= 5
     assert back.exceptAll(customers).count() == 0 and customers.exceptAll(back).count() == 0
 
 
+@pytest.mark.parametrize("key", ["sparse", "name", "day", "at"])
+def test_jdbc_slices_are_of_equal_size(spark, key):
+    url = f"jdbc:derby:memory:gatehouse_test_slices_{key};create=true"
+    # Made-up rows: ids far apart, text with quotes, dates and times; every tenth row lacks all but the text.
+    rows = spark.range(600).selectExpr(
+        "IF(id % 10 = 0, NULL, id * id * id * id) AS sparse", "concat(char(97 + id % 7), \"'\", id) AS name",
+        "IF(id % 10 = 0, NULL, date_add(DATE'2024-01-01', CAST(sqrt(id) * 100 AS INT))) AS day",
+        "IF(id % 10 = 0, NULL, TIMESTAMP'2024-01-01 00:00:00' + make_interval(0, 0, 0, 0, 0, 0, id * id / 1000)) AS at")
+    # Derby can't order its long text type, and Spark can't write nulls to the short one.
+    jdbc.jdbc_replace(rows, url, "keyed", {**DERBY, "createTableColumnTypes": "name VARCHAR(20)"})
+    back = jdbc.jdbc_scan(spark, url, "keyed", key, num_partitions=6, properties=DERBY)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= 2 * 600 / 6 and len(sizes) >= 6
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
+
+
+def test_jdbc_key_with_most_rows_and_no_keys(spark):
+    url = "jdbc:derby:memory:gatehouse_test_hot_key;create=true"
+    rows = spark.range(100).selectExpr("IF(id < 80, 7, id) AS k", "id AS v", "CAST(NULL AS BIGINT) AS empty")
+    jdbc.jdbc_replace(rows, url, "hot", DERBY)
+    for key in ("k", "empty"):
+        back = jdbc.jdbc_scan(spark, url, "hot", key, num_partitions=5, properties=DERBY)
+        assert sorted(r[:2] for r in back.collect()) == sorted(r[:2] for r in rows.collect())
+
+
 def test_snapshot_and_drop(spark, data_dir, workdir):
     w = Warehouse(spark, workdir)
     customers = spark.read.parquet(f"{data_dir}/sf0.001/shop_customers.parquet")
