@@ -12,7 +12,7 @@ it touches. A run stopped anywhere is finished or repeated by the next one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampType
 
 from gatehouse.functions.columns import MONEY_SUM, sum_or_zero
+from gatehouse.operators import rollup
 from gatehouse.operators.clean import drop_duplicate_rows
 from gatehouse.operators.enrich import order_items_enriched, orders_enriched
 from gatehouse.operators.marts import mart_orders_summary
@@ -55,6 +56,11 @@ class VersionedState:
             return None
         return self.w.spark.read.parquet(self.w.version_path(self.layer, commit.version, name))
 
+    def read_newest(self, name: str) -> DataFrame | None:
+        """A table as the newest commit that holds it left it."""
+        commit = next((c for c in reversed(self.commits()) if name in c.tables), None)
+        return None if commit is None else self.w.spark.read.parquet(self.w.version_path(self.layer, commit.version, name))
+
     def read_all(self, name: str, after: str | None = None, until: str | None = None) -> DataFrame | None:
         """The rows that all commits added to a growing table, or those after and up to some versions."""
         versions = [c.version for c in self.commits() if name in c.tables]
@@ -151,8 +157,14 @@ class PartitionedTable:
         # A table has few partitions next to its rows, and their numbers prune the scan.
         return rows.where(F.col(self.part).isin([r[0] for r in parts.distinct().collect()]))
 
-    def write(self, rows: DataFrame, mark: str | None) -> None:
-        staged = self.state.commit({self.staged: rows}, mark)
+    def write(self, rows: DataFrame, mark: str | None, beside: Callable[[DataFrame], dict[str, DataFrame]] | None = None) -> None:
+        """Replace partitions; tables that ``beside`` derives from the written rows are committed with them."""
+        w, layer, version = self.state.w, self.state.layer, self.state.w.new_version()
+        w.write_version(layer, version, self.staged, rows)
+        more = beside(self.spark.read.parquet(w.version_path(layer, version, self.staged))) if beside else {}
+        for name, table in more.items():
+            w.write_version(layer, version, name, table)
+        staged = self.state.commit_written(version, [self.staged, *more], mark)
         self._put_in_place(staged)
         fs.delete(self.spark, self.state.w.version_path(self.state.layer, staged.version, self.staged))
 
@@ -288,7 +300,37 @@ class IncrementalOrderMart:
         if previous is not None:
             kept = previous.join(touched, previous["order_id"].eqNullSafe(touched["_k"]), "left_anti")
             fresh = kept.unionByName(fresh)
-        self.table.write(fresh, mark or self.state.mark())
+        self._write(fresh, previous, touched, mark or self.state.mark())
+
+    def _write(self, months: DataFrame, previous: DataFrame | None, touched: DataFrame, mark: str | None) -> None:
+        """Store the new rows of whole months, which replace the ``previous`` ones; ``touched`` lists the orders (_k) that may differ."""
+        self.table.write(months, mark)
+
+
+class OrderMartWithRollup(IncrementalOrderMart):
+    """The incremental order mart with dashboard figures for every choice of filters.
+
+    Both are committed together. A run changes the figures only by what its touched orders added before
+    and add now, so it reads no other orders for them.
+    """
+
+    ROLLUP = "dashboard_totals"
+
+    def totals(self) -> DataFrame | None:
+        return self.state.read_newest(self.ROLLUP)
+
+    def _write(self, months: DataFrame, previous: DataFrame | None, touched: DataFrame, mark: str | None) -> None:
+        of_touched = lambda rows: rows.join(touched, rows["order_id"].eqNullSafe(touched["_k"]), "left_semi")
+        stored = self.totals()
+        if stored is None and previous is not None:  # A mart stored without the rollup until now.
+            stored = rollup.choice_totals(self.table.read())
+
+        def totals(written: DataFrame) -> dict[str, DataFrame]:
+            if stored is None:
+                return {self.ROLLUP: rollup.choice_totals(written)}
+            return {self.ROLLUP: rollup.updated_totals(stored, of_touched(previous), of_touched(written))}
+
+        self.table.write(months, mark, totals)
 
 
 def incremental_order_mart(spark: SparkSession, source_dir: str) -> DataFrame:

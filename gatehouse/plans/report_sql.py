@@ -1,5 +1,7 @@
 """Reference SQL for the report jobs, in DuckDB's dialect, over the source tables."""
 
+from gatehouse.plans.expected_sql import ORDER_SUMMARY
+
 ORDER_VERSIONS = """
 WITH landed AS (
   SELECT order_id, customer_id, store_id, order_date, status, loaded_at FROM order_headers WHERE order_id IS NOT NULL
@@ -123,3 +125,12 @@ SELECT landing_day, rule_id, table_name, name, n_rows,
        CASE WHEN column_name IS NULL THEN 0 WHEN kind = 'missing_count' THEN n_rows - COALESCE(n_values, 0) ELSE COALESCE(n_bad, 0) END AS n_flagged
 FROM days JOIN rules ON t = table_name LEFT JOIN held USING (rule_id, landing_day)
 """
+
+DASHBOARD_ROLLUP = f"""
+WITH mart AS (SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS order_month FROM ({ORDER_SUMMARY}) WHERE order_date IS NOT NULL)
+SELECT order_month, customer_country, customer_segment, status, COUNT(DISTINCT order_id) AS nb_orders,
+       CAST(SUM(total_amount) AS DECIMAL(38,2)) AS total_revenue, CAST(SUM(total_amount) AS DOUBLE) / COUNT(*) AS avg_basket, SUM(nb_products) / COUNT(*) AS avg_lines
+FROM mart GROUP BY CUBE (order_month, customer_country, customer_segment, status)
+HAVING (GROUPING(customer_country) = 1 OR customer_country IS NOT NULL) AND (GROUPING(customer_segment) = 1 OR customer_segment IS NOT NULL)
+   AND (GROUPING(status) = 1 OR status IS NOT NULL)
+"""
