@@ -3,7 +3,8 @@
 Every run of k words of every document is hashed and joined with the runs of the license templates.
 A match votes for the diagonal "place in the document minus place in the template"; a license text
 that a document quotes collects votes on one diagonal, or on neighbouring ones where words were
-added or left out. Spans with enough of the template's runs are findings.
+added or left out. Spans with enough of the template's runs are findings if their words, compared
+in order with the template's, differ in few places.
 """
 
 from __future__ import annotations
@@ -12,14 +13,14 @@ import re
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: ASCII characters that separate words; everything else, after lower-casing, belongs to one.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Diagonals this far apart belong to one quotation.
 DRIFT = 3
-#: Share of a template's runs that a span needs.
+#: Share of a template's runs that a span needs, and of its words that must stand there in order.
 COVERAGE = 0.6
 RUN_WORDS = 3
 
@@ -64,6 +65,20 @@ def _template_runs(spark: SparkSession, templates: tuple[LicenseTemplate, ...],
     return table.groupBy(F.xxhash64(*[f"w{i}" for i in range(k)]).alias(f"run{k}")).agg(F.collect_list(F.struct("template", "place")).alias(f"hits{k}"))
 
 
+def _word_edits(template: Column, letters: Column, runs: Column, first: Column, last: Column) -> Column:
+    """Words to add, drop or change to turn a span into its template.
+
+    Each word of the template stands for a letter, so that the edit distance of two strings counts
+    words. A word of the span outside all of its ``runs`` (place, words) counts as changed.
+    """
+    words = F.flatten(F.transform(runs, lambda r: F.transform(r["words"], lambda w, i: F.struct((r["place"] + i).alias("place"), w.alias("word")))))
+    word_at = F.map_from_entries(F.array_distinct(words))
+    # The first letter is a blank, for words that the template lacks.
+    letter = lambda word: F.substring(letters, F.coalesce(F.array_position(template, word), F.lit(0)).cast("int") + 1, F.lit(1))
+    span = F.transform(F.sequence(first, last), lambda place: letter(F.try_element_at(word_at, place)))
+    return F.levenshtein(F.array_join(span, ""), F.array_join(F.transform(template, letter), ""))
+
+
 def license_spans(docs: DataFrame, templates: tuple[LicenseTemplate, ...] = PHRASES + NOTICES) -> DataFrame:
     """(doc_id, n_words, findings) per document; findings: array of (label, phrase, first, last, coverage).
 
@@ -80,28 +95,35 @@ def license_spans(docs: DataFrame, templates: tuple[LicenseTemplate, ...] = PHRA
     for k in sizes:
         inside = F.col("place") <= F.col("n_words") - k
         runs = runs.withColumn(f"run{k}", F.when(inside, F.xxhash64(*[F.col("w")[f"w{i}"] for i in range(k)])))
-    runs = runs.drop("w")
+    runs = runs.withColumn("words", F.array(*[F.col("w")[f"w{i}"] for i in range(max(sizes))])).drop("w")
     for k in sizes:
         # The templates are constants of this module or of the caller's code, a few hundred runs.
         runs = runs.join(F.broadcast(_template_runs(spark, templates, k)), f"run{k}", "left")
     hits = F.concat(*[F.coalesce(f"hits{k}", F.array()) for k in sizes])
     # A document's first place stays without a hit, so that every document has a row.
     met = runs.where(reduce(lambda a, b: a | b, [F.col(f"hits{k}").isNotNull() for k in sizes]) | (F.coalesce("place", F.lit(0)) == 0))
-    votes = met.select("row", "doc_id", "n_words", "place", F.explode_outer(hits).alias("hit")).repartition("row").distinct()
-    votes = votes.select("row", "doc_id", "n_words", "place", F.col("hit.template").alias("template"), F.col("hit.place").alias("spot"))
+    votes = met.select("row", "doc_id", "n_words", "place", "words", F.explode_outer(hits).alias("hit")).repartition("row").distinct()
+    votes = votes.select("row", "doc_id", "n_words", "place", "words", F.col("hit.template").alias("template"), F.col("hit.place").alias("spot"))
 
     diagonal = F.col("place") - F.col("spot")
     lines = votes.groupBy("row", "doc_id", "n_words", "template", F.when(F.col("template").isNotNull(), diagonal).alias("diagonal")).agg(
-        F.min("place").alias("first"), F.max("place").alias("last"), F.count("spot").alias("votes")
+        F.min("place").alias("first"), F.max("place").alias("last"), F.collect_list(F.struct("place", "spot", "words")).alias("votes")
     )
-    table = F.array(*[F.struct(F.lit(t.label).alias("label"), F.lit(t.phrase).alias("phrase"), F.lit(n).alias("words"), F.lit(min(RUN_WORDS, n)).alias("run")) for t, n in zip(templates, lengths)])
+    table = F.array(*[F.struct(F.lit(t.label).alias("label"), F.lit(t.phrase).alias("phrase"), F.array(*map(F.lit, t.words())).alias("text"), F.lit(n).alias("words"), F.lit(min(RUN_WORDS, n)).alias("run")) for t, n in zip(templates, lengths)])
     known = lines.withColumn("t", F.get(table, F.col("template")))
     along = Window.partitionBy("row", "doc_id", "template").orderBy("diagonal")
     new = F.col("t.phrase") | (F.col("diagonal") - F.lag("diagonal").over(along) > DRIFT)
     merged = known.withColumn("new", F.coalesce(new, F.lit(True)).cast("int")).withColumn("quote", F.sum("new").over(along))
-    quotes = merged.groupBy("row", "doc_id", "n_words", "template", "t", "quote").agg(F.min("first").alias("first"), (F.max("last") + F.first("t.run") - 1).alias("last"), F.sum("votes").alias("votes"))
-    coverage = F.least(F.lit(1.0), F.col("votes") / (F.col("t.words") - F.col("t.run") + 1))
-    enough = F.when(F.col("t.phrase"), coverage == 1).otherwise((coverage >= COVERAGE) & (F.col("last") - F.col("first") < 2 * F.col("t.words")))
+    quotes = merged.groupBy("row", "doc_id", "n_words", "template", "t", "quote").agg(F.min("first").alias("first"), (F.max("last") + F.first("t.run") - 1).alias("last"), F.flatten(F.collect_list("votes")).alias("votes"))
+    # A run of the template counts once, however often the document repeats it.
+    coverage = F.size(F.array_distinct(F.transform("votes", lambda v: v["spot"]))) / (F.col("t.words") - F.col("t.run") + 1)
+    letters = F.lit(" " + "".join(chr(0x4E00 + i) for i in range(max(lengths))))
+    said = F.transform("votes", lambda v: F.struct(v["place"].alias("place"), F.slice(v["words"], 1, F.col("t.run")).alias("words")))
+    edits = _word_edits(F.col("t.text"), letters, said, F.col("first"), F.col("last"))
+    # Only spans of about the template's length with enough of its runs are compared.
+    enough = F.when(F.col("t.phrase"), coverage == 1).when(
+        (coverage >= COVERAGE) & (F.col("last") - F.col("first") < 2 * F.col("t.words")), edits <= (1 - COVERAGE) * F.col("t.words")
+    )
     finding = F.struct(F.col("t.label").alias("label"), F.col("t.phrase").alias("phrase"), F.col("first").cast("long").alias("first"), F.col("last").cast("long").alias("last"), coverage.alias("coverage"))
     found = quotes.groupBy("row", "doc_id", "n_words").agg(F.array_sort(F.collect_list(F.when(enough, finding))).alias("findings"))
     return found.select("doc_id", "n_words", "findings")

@@ -95,6 +95,23 @@ def test_licenses_count_every_phrase(spark, odd):
     assert found[1]["n_words"] == found[2]["n_words"] == 0 and found[1]["first_word"] is None and len(found) == len(ODD) + 1
 
 
+def test_license_notices_are_compared_word_by_word(spark):
+    # Made-up documents around published notices: whole, reworded, out of order, and one phrase of a notice many times.
+    notice = licenses.NOTICES[0].text.split()
+    reworded = notice[:9] + ["very", "kindly"] + notice[9:20] + notice[22:]
+    thirds = [notice[i : i + 6] for i in range(0, len(notice), 6)]
+    texts = {
+        1: "so " + " ".join(notice), 2: " ".join(reworded), 3: "of the software " * 32, 4: " ".join(w for t in thirds[::-1] for w in t),
+        5: "x " * 500 + " ".join(notice) + " y " * 500 + " ".join(reworded), 6: "Licensed under CC BY-SA 4.0", 7: "of the software " * 32 + "z " * 90 + " ".join(notice), 8: None,
+    }
+    rows = licenses.license_spans(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    found = {r["doc_id"]: [(f["label"], f["first"], f["last"]) for f in r["findings"]] for r in rows}
+    n = len(licenses.NOTICES[0].words())
+    assert found[1] == [("mit-notice", 1, n)] and found[2] == [("mit-notice", 0, n - 1)]
+    assert found[3] == found[4] == found[8] == []
+    assert [f[1] for f in found[5]] == [500, 1000 + n] and [f[0] for f in found[6]] == ["cc-by-sa-4.0"] and found[7] == [("mit-notice", 186, 185 + n)]
+
+
 def test_mix_meets_its_targets(spark, odd):
     rng = random.Random(5)
     docs = spark.createDataFrame([(i, "w " * rng.randint(0, 40), "en", f"s{i % 7}" if i % 3 else "big", 0) for i in range(400)], DOC)
