@@ -20,8 +20,6 @@ from gatehouse.llm.texts import byte_table, flat_bytes, segment_sums, slices
 
 #: Labelled documents that the model is fitted on, those with the smallest hash of their id.
 FIT_DOCUMENTS = 3000
-#: Of a fitted document only so many lines count, to bound what reaches the driver; scoring reads every line.
-FIT_LINES = 50
 #: From this score on, a document counts as good.
 THRESHOLD = 0.3
 
@@ -79,15 +77,15 @@ def _fit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = np.append(first[1:], len(features))
         for i, quality in enumerate(part.column("quality").to_pylist()):
             if first[i] < ends[i]:
-                rows = features[first[i] : min(ends[i], first[i] + FIT_LINES)]
+                rows = features[first[i] : ends[i]]
                 yield pa.RecordBatch.from_pydict({"doc_id": pa.array([part.column("doc_id")[i].as_py()], pa.int64()), "quality": pa.array([quality], pa.int32()), "features": pa.array([rows.astype(np.float32).tobytes()], pa.binary())})
 
 
 def fit_line_quality(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCUMENTS) -> chain_crf.ChainModel | None:
     """Fit on labelled documents; a document's label (1 good, 0 bad) stands for each of its lines.
 
-    Takes the ``documents`` labelled rows of the smallest id hash, so the fit costs the same for any
-    corpus. Rows without an id or a label are left out. None if no labelled text is left.
+    Takes the ``documents`` labelled rows of the smallest id hash with their whole texts, so the fit
+    costs the same for any corpus. Rows without an id or a label are left out. None if no labelled text is left.
     """
     chosen = (
         labels.where("doc_id is not null and quality in (0, 1)")

@@ -221,6 +221,16 @@ def test_quality_on_held_out_labels(spark, data_dir):
     assert (judged["predicted"] == judged["quality"]).mean() > 0.95
 
 
+def test_quality_learns_from_whole_texts(spark):
+    # Made-up texts that begin alike: sixty plain lines, then more of them or shouting.
+    plain = "\n".join(["A quiet line about rivers and the towns beside them."] * 60)
+    docs = spark.createDataFrame([(i, plain + "\n" + ("BUY NOW!!! $$$\n" if i % 2 else "The water is clear here.\n") * 60) for i in range(40)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "1 - doc_id % 2 AS quality")
+    model = line_quality.fit_line_quality(docs, labels)
+    shout, calm = (line_quality.line_quality(spark.createDataFrame([(t * 9,)], "text string"), model).first()["quality_score"] for t in ("BUY NOW!!! $$$\n", "The water is clear here.\n"))
+    assert shout < 0.2 and calm > 0.8
+
+
 def test_quality_of_odd_texts(odd):
     scores = {r["doc_id"]: r["quality_score"] for r in line_quality.line_quality(odd, None).collect()}
     assert scores[1] == scores[2] == 0 and scores[4] == 1
