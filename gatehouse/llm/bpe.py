@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from gatehouse.llm.texts import slices
 from gatehouse.llm.word_lexicon import WordLexicon, build
+from gatehouse.session import ensure_checkpoint_dir
 
 Transform = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -137,10 +138,22 @@ def _normal(text: str) -> str:
 
 
 def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent words of letters over all texts, ties in code-point order."""
+    """The most frequent words of letters over all texts, at most ``limit``, in code-point order.
+
+    Words are taken by whole levels of frequency, so a short table of level sizes tells which to take and
+    no more than ``limit`` words reach the driver. Those seen only once would gain nothing.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
     words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word != ''")
-    counts = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(limit)
-    return [r["word"] for r in counts.collect()]
+    level = F.floor(8 * F.log2("count")).alias("level")
+    counts = words.groupBy("word").count().where("count > 1").select("word", level).checkpoint()
+    least, taken = None, 0
+    for row in counts.groupBy("level").count().orderBy(F.desc("level")).collect():
+        taken += row["count"]
+        if taken > limit:
+            break
+        least = row["level"]
+    return [] if least is None else sorted(r["word"] for r in counts.where(F.col("level") >= least).collect())
 
 
 def ship_lexicon(spark: SparkSession, words: Iterable[str], tokenizer: str) -> str:

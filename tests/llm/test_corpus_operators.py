@@ -234,3 +234,10 @@ def test_quality_learns_from_whole_texts(spark):
 def test_quality_of_odd_texts(odd):
     scores = {r["doc_id"]: r["quality_score"] for r in line_quality.line_quality(odd, None).collect()}
     assert scores[1] == scores[2] == 0 and scores[4] == 1
+
+
+def test_lexicon_takes_the_most_frequent_words(spark):
+    texts = spark.createDataFrame([("the cat, the dog. The end",), ("cat the end",), ("the once",), (None,)], "text string")
+    assert bpe.frequent_words(texts) == ["cat", "end", "the"]
+    # Both other words are equally frequent, so neither fits beside "the".
+    assert bpe.frequent_words(texts, 2) == ["the"] and bpe.frequent_words(texts.limit(0)) == []
