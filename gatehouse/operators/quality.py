@@ -411,9 +411,15 @@ def explained(results: DataFrame, tables: Mapping[str, DataFrame | None], rules:
     rows = results.collect()
     failed = {(r["table_name"], r["check_no"]) for r in rows if r["outcome"] == FAIL and r["value"] is not None}
     found = bad_values(tables, [r for r in rules if (r.table_name, r.check_no) in failed])
-    samples = {} if found is None else {(r["table_name"], r["check_no"]): "bad values: " + ", ".join(map(repr, r["bad_values"])) for r in found.collect()}
-    full = [(*r[:-1], samples.get((r["table_name"], r["check_no"]), r["detail"])) for r in rows]
-    return results.sparkSession.createDataFrame(full, RESULT_SCHEMA)
+    samples = {} if found is None else {(r["table_name"], r["check_no"]): r["bad_values"] for r in found.collect()}
+    return _with_samples(results.sparkSession, rows, samples)
+
+
+def _with_samples(spark: SparkSession, rows: Sequence, samples: Mapping[tuple[str, int], Sequence[str]]) -> DataFrame:
+    """Result rows with the bad values of (table, check number) in their ``detail``."""
+    text = {check: "bad values: " + ", ".join(map(repr, values)) for check, values in samples.items()}
+    full = [(*r[:-1], text.get((r["table_name"], r["check_no"]), r["detail"])) for r in rows]
+    return spark.createDataFrame(full, RESULT_SCHEMA)
 
 
 def explained_suite(spark: SparkSession, tables: Mapping[str, DataFrame | None], rules: Sequence[Rule]) -> DataFrame:
@@ -584,23 +590,80 @@ def streaming_suite(df: DataFrame, rules: Sequence[Rule]):
     Returns ``(values, assess)``: ``values`` is one global aggregate over
     ``df`` (a stream, kept by Spark's state store), and ``assess(batch)``
     turns a batch holding that one row into result rows. Duplicate checks
-    need a keyed state and are not supported here.
+    need a state per key; :func:`streaming_findings` keeps it and
+    :func:`with_findings` adds their results.
     """
     table_names = {r.table_name for r in rules}
     if len(table_names) != 1:
         raise RuleError("a streaming suite covers exactly one table")
     plan = _plan_table(df, rules)
-    if plan.group_columns or plan.extra_duplicates:
-        raise RuleError("duplicate checks are not supported on a stream")
-    finals = [_partial_and_final(df, rule, i, False)[1].alias(f"_v{i}") for i, rule in enumerate(plan.fused)]
+    fused = [r for r in plan.fused if r.kind != "duplicate_count"]
+    finals = [_partial_and_final(df, rule, i, False)[1].alias(f"_v{i}") for i, rule in enumerate(fused)]
     spark = df.sparkSession
-    values = df.agg(*finals) if finals else None
+    # Without a value to compute, the count still makes the stream run.
+    values = df.agg(*(finals or [F.count(F.lit(1)).alias("_rows")]))
 
     def assess(batch: DataFrame | None) -> DataFrame:
         result = spark.createDataFrame(plan.static, RESULT_SCHEMA)
-        if batch is not None and plan.fused:
-            rows = [_check_row(rule, F.col(f"_v{i}")) for i, rule in enumerate(plan.fused)]
+        if batch is not None and fused:
+            rows = [_check_row(rule, F.col(f"_v{i}")) for i, rule in enumerate(fused)]
             result = result.unionByName(batch.select(F.inline(F.array(*rows))))
         return result.orderBy("check_no")
 
     return values, assess
+
+
+def _keyed_rules(df: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
+    """The duplicate and allowed-values checks that can run on ``df``."""
+    plan = _plan_table(df, rules)
+    return [r for r in [*plan.fused, *plan.extra_duplicates] if r.kind in ("duplicate_count", "invalid_count")]
+
+
+def streaming_findings(df: DataFrame, rules: Sequence[Rule]) -> DataFrame | None:
+    """The key values that a stream's duplicate and allowed-values checks object to, as they turn up.
+
+    Columns: check_no, and key, the values of the check's columns as text. A
+    duplicate check objects to a key once two different rows have it; a row
+    sent again counts once. So the state holds the least and the greatest row
+    of a key instead of all its rows, and a hot key is reduced in each task
+    before the shuffle. Write it in update mode: a batch then gives only keys
+    that it touched. None if no such check can run.
+    """
+    watched = _keyed_rules(df, rules)
+    if not watched:
+        return None
+    whole = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    entries = []
+    for rule in watched:
+        columns = [F.col(f"`{c}`") for c in rule.key_columns]
+        repeats = rule.kind == "duplicate_count"
+        entry = F.struct(
+            F.lit(rule.check_no).alias("check_no"),
+            F.array(*[as_text(c) for c in columns]).alias("key"),
+            F.when(F.lit(repeats), whole).alias("row"),
+        )
+        entries.append(entry if repeats else F.when(_invalid(columns[0], rule.allowed_values), entry))
+    seen = df.select(F.inline(F.array_compact(F.array(*entries))))
+    extremes = seen.groupBy("check_no", "key").agg(F.min("row").alias("least"), F.max("row").alias("greatest"))
+    return extremes.where(F.col("least").isNull() | (F.col("least") != F.col("greatest"))).select("check_no", "key")
+
+
+def with_findings(results: DataFrame, stream: DataFrame, rules: Sequence[Rule], found: DataFrame | None, k: int = 5) -> DataFrame:
+    """Add duplicate checks, and the first ``k`` bad values of allowed-values checks, to a stream's results.
+
+    ``found`` holds the distinct rows that :func:`streaming_findings` gave so far.
+    """
+    spark = results.sparkSession
+    watched = _keyed_rules(stream, rules)
+    counts = {} if found is None else {r["check_no"]: r["count"] for r in found.groupBy("check_no").count().collect()}
+    repeats = [_check_row(r, F.lit(counts.get(r.check_no, 0))) for r in watched if r.kind == "duplicate_count"]
+    if repeats:
+        results = results.unionByName(spark.range(1).select(F.inline(F.array(*repeats))))
+    rows = results.orderBy("check_no").collect()
+    failed = {r["check_no"] for r in rows if r["outcome"] == FAIL}
+    samples = {}
+    for rule in watched:
+        if rule.kind == "invalid_count" and rule.check_no in failed and rule.check_no in counts:
+            first = found.where(F.col("check_no") == rule.check_no).select(F.col("key")[0].alias("value")).orderBy("value").limit(k)
+            samples[rule.table_name, rule.check_no] = [r["value"] for r in first.collect()]
+    return _with_samples(spark, rows, samples)

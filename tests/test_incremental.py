@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from gatehouse.operators.clean import drop_duplicate_rows
+from gatehouse.operators.clean import drop_duplicate_rows, stringify_columns
+from gatehouse.operators.quality import Rule, explained_suite
 from gatehouse.plans import incremental, retail
 from gatehouse.sources.warehouse import Warehouse
 from gatehouse.streaming import lines as stream
@@ -169,3 +170,31 @@ def test_a_stopped_upsert_is_finished_by_the_next_run(spark, workdir, monkeypatc
     expected = {1: "shipped", 2: "pending", 3: "cancelled", 4: None}
     assert {r["order_id"]: r["status"] for r in target().table.read().collect()} == expected
     assert {r["order_id"]: r["status"] for r in target().run(orders).collect()} == expected
+
+# Made-up rules for lines: ids and pairs of columns must not repeat, quantities come from a list.
+_LINE_RULES = [
+    Rule("staging", "stg_order_items", 1, "row_count", "lines landed"),
+    Rule("staging", "stg_order_items", 2, "duplicate_count", "one row per item", column_name="item_id"),
+    Rule("staging", "stg_order_items", 3, "duplicate_count", "one line per product", columns=("order_id", "product_id")),
+    Rule("staging", "stg_order_items", 4, "invalid_count", "known quantities", column_name="quantity", allowed_values=("1", "2")),
+]
+
+
+def test_stream_finds_repeated_keys_across_restarts(spark, workdir):
+    landing = f"{workdir}/landing"
+    # Made-up drops: a row sent again, a correction in a later drop, and two rows without an item id.
+    drops = [
+        [(1, 10, 5, 1, 2.0, T(2024, 1, 1)), (1, 10, 5, 1, 2.0, T(2024, 1, 1)), (None, 11, 5, 7, 2.0, T(2024, 1, 1))],
+        [(1, 10, 5, 1, 2.0, T(2024, 1, 1)), (2, 12, 6, 2, 1.0, T(2024, 1, 2))],
+        [(1, 10, 5, 9, 2.0, T(2024, 1, 3)), (None, 13, None, 2, 2.0, T(2024, 1, 3))],
+        [(1, 10, 5, 2, 2.5, T(2024, 1, 4))],
+    ]
+    repeated = []
+    for rows in drops:
+        spark.createDataFrame(rows, fixtures.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        landed = drop_duplicate_rows(spark.read.parquet(landing))
+        expected = explained_suite(spark, {"stg_order_items": stringify_columns(landed)}, _LINE_RULES).collect()
+        got = stream.run_line_checks(spark, file_stream(spark, landing, landed.schema), _LINE_RULES, f"{workdir}/state")
+        assert got.collect() == expected
+        repeated.append(expected[1]["value"])
+    assert repeated == [0, 0, 2, 2]
