@@ -134,3 +134,17 @@ FROM mart GROUP BY CUBE (order_month, customer_country, customer_segment, status
 HAVING (GROUPING(customer_country) = 1 OR customer_country IS NOT NULL) AND (GROUPING(customer_segment) = 1 OR customer_segment IS NOT NULL)
    AND (GROUPING(status) = 1 OR status IS NOT NULL)
 """
+
+RETAINED_CATEGORY_VERSIONS = """
+WITH l AS (SELECT DISTINCT * FROM order_lines WHERE loaded_at IS NOT NULL),
+p AS (SELECT DISTINCT * FROM shop_products),
+span AS (SELECT DATE_TRUNC('quarter', MIN(loaded_at)) AS first, DATE_TRUNC('quarter', MAX(loaded_at)) AS last FROM l),
+quarters AS (
+  SELECT CAST(UNNEST(GENERATE_SERIES(first, last, INTERVAL 3 MONTH)) AS DATE) AS version_quarter FROM span
+  ORDER BY version_quarter DESC LIMIT 8
+)
+SELECT q.version_quarter, p.category AS product_category, CAST(COUNT(DISTINCT l.order_id) AS BIGINT) AS nb_orders,
+       CAST(SUM(CAST(l.quantity AS DECIMAL(10,0)) * CAST(l.unit_price AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS total_revenue
+FROM quarters q JOIN l ON l.loaded_at < q.version_quarter + INTERVAL 3 MONTH LEFT JOIN p ON l.product_id = p.product_id
+GROUP BY q.version_quarter, p.category
+"""

@@ -37,6 +37,8 @@ from gatehouse.sources import fs
 RAW = "raw"
 MARTS = "marts"
 LOADING, LOADED = "loading", "loaded"
+#: Mark of a commit row that gives a version up.
+GIVEN_UP = "given up"
 #: Partition column that tells the stored versions of a table apart.
 BUILD = "build"
 COMMIT_SCHEMA = "version string, seq long, tables array<string>, mark string"
@@ -57,6 +59,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = f"gatehouse_{hashlib.sha1(self.root.encode()).hexdigest()[:12]}"
+        #: Folders that this object wrote, by layer and version.
+        self._written: dict[tuple[str, str], list[str]] = {}
 
     # -- plain tables ---------------------------------------------------
     def path(self, layer: str, name: str) -> str:
@@ -137,6 +141,7 @@ class Warehouse:
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        self._written.setdefault((layer, version), []).append(self.version_path(layer, version, name))
         writer.parquet(self.version_path(layer, version, name))
 
     def commit(self, layer: str, version: str, tables: list[str], mark: str | None = None) -> Commit:
@@ -214,6 +219,56 @@ class Warehouse:
             self.write_version(layer, version, name, df, (partition_by or {}).get(name))
         return self.commit(layer, version, list(tables), mark)
 
+    # -- how long versions stay ---------------------------------------------
+    def retained(self, layer: str, keep: int) -> list[Commit]:
+        """The newest commit of each of the ``keep`` newest marks, oldest first."""
+        if keep < 1:
+            raise ValueError("keep at least one version")
+        commits = self.commits(layer)
+        given_up = {c.version for c in commits if c.mark == GIVEN_UP}
+        newest = {c.mark: c for c in commits if c.version not in given_up}
+        return sorted(newest.values(), key=lambda c: c.seq)[-keep:]
+
+    @contextmanager
+    def reading(self, layer: str, version: str) -> Iterator[None]:
+        """Keep a version's files in place while the body reads them; LookupError if it was given up before.
+
+        A reader leaves its note before it looks at the log, and :meth:`expire` writes the log before it
+        looks for notes, so one of the two always sees the other.
+        """
+        note = f"{self._notes_path(layer, version)}/{uuid.uuid4().hex}"
+        fs.mkdirs(self.spark, note)
+        try:
+            if any(c.version == version and c.mark == GIVEN_UP for c in self.commits(layer)):
+                raise LookupError(f"version {version} of {layer} was given up")
+            yield
+        finally:
+            fs.delete(self.spark, note)
+
+    def expire(self, layer: str, keep: int) -> list[str]:
+        """Give up the versions that :meth:`retained` leaves out; those whose files are deleted now.
+
+        Only files that this object wrote are deleted, and those of a version being read at the first
+        call after its last reader is done. Files of versions from earlier runs stay until an operator
+        removes them; no reader starts on them any more.
+        """
+        kept = {c.version for c in self.retained(layer, keep)}
+        commits = self.commits(layer)
+        outdated = dict.fromkeys(c.version for c in commits if c.version not in kept)
+        given_up = {c.version for c in commits if c.mark == GIVEN_UP}
+        deleted = []
+        for version in outdated:
+            if version not in given_up:
+                self.commit(layer, version, [], GIVEN_UP)
+            if (layer, version) in self._written and not fs.list_names(self.spark, self._notes_path(layer, version)):
+                for path in self._written.pop((layer, version)):
+                    fs.delete(self.spark, path)
+                deleted.append(version)
+        return deleted
+
+    def _notes_path(self, layer: str, version: str) -> str:
+        return f"{self.root}/{layer}/_readers/{version}"
+
 
 def view_text(spark: SparkSession, view: str) -> str | None:
     """The SQL text of a catalogue view, or None if there is no such view."""
