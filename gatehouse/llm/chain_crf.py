@@ -87,14 +87,24 @@ def fit(features: np.ndarray, labels: np.ndarray, starts: np.ndarray, n_labels:
     return ChainModel(params[: width * n_labels].reshape(width, n_labels), params[width * n_labels :].reshape(n_labels, n_labels), mean, scale)
 
 
-def viterbi(nodes: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Best label sequence of one chain."""
-    best, back = nodes[0], []
-    for scores in nodes[1:]:
-        step = best[:, None] + transitions
-        back.append(step.argmax(0))
-        best = step.max(0) + scores
-    path = [int(best.argmax())]
-    for choice in reversed(back):
-        path.append(int(choice[path[-1]]))
-    return np.array(path[::-1])
+def best_labels(nodes: np.ndarray, starts: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Best label sequence of every chain (Viterbi), one position of all chains at a time."""
+    labels = np.zeros(len(nodes), int)
+    if not len(nodes):
+        return labels
+    sizes = np.diff(np.append(starts, len(nodes)))
+    order = np.argsort(-sizes, kind="stable")
+    starts, sizes = starts[order], sizes[order]
+    longer = lambda k: starts[: np.searchsorted(-sizes, -k)] + k
+    best, back = nodes.copy(), np.zeros(nodes.shape, np.int8)
+    for k in range(1, sizes[0]):
+        at = longer(k)
+        step = best[at - 1][:, :, None] + transitions
+        back[at] = step.argmax(1)
+        best[at] += step.max(1)
+    last = starts + sizes - 1
+    labels[last] = best[last].argmax(1)
+    for k in range(sizes[0] - 1, 0, -1):
+        at = longer(k)
+        labels[at - 1] = back[at, labels[at]]
+    return labels

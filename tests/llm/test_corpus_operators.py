@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
+import string
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from gatehouse.llm import bpe, chat, corpus_jobs, curriculum, hamming_search, licenses, line_dedup, line_quality, secrets, simhash, text_search
+from gatehouse.llm import bpe, chain_crf, chat, corpus_jobs, curriculum, hamming_search, licenses, line_dedup, line_quality, secrets, simhash, text_search
 
 DOC = "doc_id long, text string, lang string, source string, n_chars long"
 # Made-up texts: null, empty, blank, one long word, repeated rows and clashing words.
@@ -89,6 +91,34 @@ def test_secrets_keep_all_pattern_findings(spark):
     assert spans[2] == spans[3] == spans[4] == "" and spans[5] == "hex:0:32" and "assign" not in spans[6]
 
 
+def test_secrets_are_found_whatever_their_name(spark):
+    # Made-up credentials and prose: the corpus names its secrets "token", the texts to search use other names.
+    draw = random.Random(5)
+    words = "the house stands near river and people walk there every morning to buy bread from small shop with green door".split()
+    prose = lambda n: " ".join(draw.choices(words, k=n))
+    secret = lambda alphabet, n: "".join(draw.choices(alphabet, k=n))
+    corpus = [f'{prose(60)}\n token = "{secret("0123456789abcdef", 24)}" {prose(40)}' if i % 4 == 0 else prose(100) for i in range(200)]
+    tagger = secrets.fit_secret_tagger(spark.createDataFrame(list(enumerate(corpus)), "doc_id long, text string"))
+    letters = string.ascii_letters
+    hidden = [secret(letters, 24), secret(letters + string.digits, 24), secret(letters, 10), secret(string.ascii_lowercase, 16)]
+    texts = [f'{prose(30)} {name} = "{value}" {prose(20)}' for name, value in zip(("auth", "bearer", "pin", "login"), hidden)]
+    clean = [prose(80), f'{prose(9)} title = "{words[1]}" {prose(9)}', f"{prose(9)} count = 1204 {prose(9)}", None, ""]
+    rows = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts + clean)), "doc_id long, text string"), tagger).collect()
+    found = {r["doc_id"]: [r["text"][s["start"] : s["end"]] for s in r["secrets"]] for r in rows}
+    assert [found[i] for i in range(len(texts))] == [[value] for value in hidden]
+    assert all(found[i] == [] for i in range(len(texts), len(rows)))
+
+
+def test_best_labels_equal_those_of_all_labelings():
+    draw = np.random.default_rng(3)
+    sizes = [1, 4, 2, 5, 1]
+    starts = np.cumsum([0, *sizes[:-1]])
+    nodes, transitions = draw.normal(size=(sum(sizes), 3)), draw.normal(size=(3, 3))
+    score = lambda path, at: sum(nodes[at + k, y] for k, y in enumerate(path)) + sum(transitions[a, b] for a, b in zip(path, path[1:]))
+    expected = [y for at, n in zip(starts, sizes) for y in max(itertools.product(range(3), repeat=n), key=lambda path: score(path, at))]
+    assert chain_crf.best_labels(nodes, starts, transitions).tolist() == expected
+
+
 def test_licenses_count_every_phrase(spark, odd):
     found = {r["doc_id"]: r for r in licenses.license_report(licenses.license_spans(odd)).collect()}
     assert (found[0]["n_base"], found[0]["first_word"], found[0]["labels"]) == (1, 0, "mit")
