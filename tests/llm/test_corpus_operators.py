@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gatehouse.llm import bpe, chain_crf, chat, corpus_jobs, curriculum, hamming_search, licenses, line_dedup, line_quality, secrets, simhash, text_search
+from gatehouse.llm.components import components
 
 DOC = "doc_id long, text string, lang string, source string, n_chars long"
 # Made-up texts: null, empty, blank, one long word, repeated rows and clashing words.
@@ -82,6 +83,17 @@ def test_simhash_groups_equal_brute_force(spark, odd):
     assert groups[1] == groups[2] == groups[3] == 1 and groups[7] == 6 and len(groups) == len(ODD) + 1
 
 
+def test_simhash_links_are_never_gathered_on_the_driver(spark):
+    # Small enough for Spark to broadcast one side if it may.
+    pairs = simhash.close_pairs(spark.range(200).selectExpr("id AS simhash"))
+    chain = components(spark.range(20).selectExpr("id AS a", "id + 1 AS b"))
+    assert pairs.count() > 0 and {r["component"] for r in chain.collect()} == {0}
+    grouped = simhash.simhash_groups(spark.range(20).selectExpr("id AS doc_id", "'same words here' AS text"))
+    for result in (pairs, grouped):
+        assert {len(r) for r in result.collect()} in ({2}, {3})
+        assert "BroadcastHashJoin" not in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_secrets_keep_all_pattern_findings(spark):
     # Made-up credentials.
     texts = ['token = "a1b2c3d4e5f6a7b8"', "AKIAABCDEFGHIJ1234 é", "password: short", None, "", "0123456789abcdef" * 2, "\u017fecret=abcdefghijklmnop"]
