@@ -38,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"))
     groups = simhash.simhash_groups(docs.select(key.alias("doc_id"), "text"))
     first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.xxhash64("doc_id").alias("_row")).distinct()
-    kept = docs.withColumn("_row", F.xxhash64(key)).join(first, "_row", "left_semi")
+    kept = docs.withColumn("_row", F.xxhash64(key)).hint("merge").join(first, "_row", "left_semi")
     # A row listed twice agrees with itself in id and text.
     return kept.dropDuplicates(["_row"]).select(*docs.columns)
 
