@@ -34,7 +34,8 @@ def choice_totals(mart: DataFrame) -> DataFrame:
     every order has one combination of values, and such orders are counted per combination before
     these are summed into choices. Only orders with several go into every choice by themselves.
     """
-    rows = mart.where("order_date IS NOT NULL").withColumn("order_month", F.trunc("order_date", "month"))
+    # Dealt by order once, the rows serve both the grouping and the window below.
+    rows = mart.where("order_date IS NOT NULL").withColumn("order_month", F.trunc("order_date", "month")).repartition("order_id")
     cells = rows.groupBy("order_id", *DIMENSIONS).agg(
         F.count("*").alias("n_rows"), F.sum("nb_products").alias("n_lines"), sum_or_zero(F.col("total_amount")).alias("revenue")
     )

@@ -100,7 +100,7 @@ class LandingLog:
     def append_new(self, landed: DataFrame) -> bool:
         """Store the rows of ``landed`` that aren't in the log; False if there are none."""
         mark = self.state.mark()
-        rows = drop_duplicate_rows(landed)
+        rows = landed
         if mark is not None:
             since = F.lit(mark).cast("timestamp_ntz")
             rows = rows.where(F.col("loaded_at").cast("timestamp_ntz") >= since)
@@ -110,10 +110,15 @@ class LandingLog:
         newest = rows.agg(F.date_format(F.max(F.col("loaded_at").cast("timestamp_ntz")), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
         if newest is None:
             return False
-        self.state.commit({self.name: rows.orderBy("loaded_at")}, newest)
+        self.state.commit({self.name: distinct_by_time(rows)}, newest)
         return True
 
 
+def distinct_by_time(rows: DataFrame) -> DataFrame:
+    """Distinct rows in the order of ``loaded_at``. Equal rows land together, so the shuffle that sorts also brings them together."""
+    return drop_duplicate_rows(rows.repartitionByRange("loaded_at")).sortWithinPartitions("loaded_at")
+
+
 # -- upsert to the latest version per key ------------------------------------------------
 
 def latest_per_key(rows: DataFrame, key: str, tie_break: Sequence[str], time_column: str = "loaded_at") -> DataFrame:

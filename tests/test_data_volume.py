@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from gatehouse.plans import jobs, retail
+from pyspark.sql import functions as F
+
+from gatehouse.plans import incremental, jobs, retail
+
+
+def exchanges(result) -> int:
+    return result._jdf.queryExecution().executedPlan().toString().count("Exchange ")
 
 
 def test_suite_summary_removes_repeats_once(spark, data_dir, monkeypatch):
@@ -12,3 +18,10 @@ def test_suite_summary_removes_repeats_once(spark, data_dir, monkeypatch):
     monkeypatch.setattr(retail, "source_inputs", again)
     totals = {r["suite"] for r in jobs.suite_summary(spark, f"{data_dir}/sf0.001").collect()}
     assert {"staging", "intermediate", "marts"} <= totals
+
+
+def test_landed_rows_are_sorted_and_made_distinct_in_one_shuffle(spark):
+    rows = spark.range(40).select(F.expr("id % 10").alias("item_id"), F.expr("timestamp_seconds(id % 10)").alias("loaded_at"))
+    stored = incremental.distinct_by_time(rows)
+    assert exchanges(stored) == 1
+    assert [r["item_id"] for r in stored.collect()] == list(range(10))
