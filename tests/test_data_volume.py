@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import glob
+
 from pyspark.sql import functions as F
 
 from gatehouse.plans import incremental, jobs, retail
+from gatehouse.sources.warehouse import Warehouse
 
 
 def exchanges(result) -> int:
@@ -25,3 +28,11 @@ def test_landed_rows_are_sorted_and_made_distinct_in_one_shuffle(spark):
     stored = incremental.distinct_by_time(rows)
     assert exchanges(stored) == 1
     assert [r["item_id"] for r in stored.collect()] == list(range(10))
+
+
+def test_stored_tables_are_packed(spark, workdir):
+    w = Warehouse(spark, f"{workdir}/wh")
+    w.replace("raw", "t", spark.range(5))
+    w.replace_versioned("marts", {"t": spark.range(5)})
+    files = [f for f in glob.glob(f"{workdir}/wh/**/*.parquet", recursive=True) if "_commits" not in f]
+    assert len(files) >= 2 and all(f.endswith(".zstd.parquet") for f in files)
