@@ -165,6 +165,15 @@ def test_mix_meets_its_targets(spark, odd):
     assert curriculum.mixing_plan(docs.limit(0)).collect() == []
 
 
+def test_mix_is_put_in_training_order(spark, odd, workdir):
+    odd.write.parquet(f"{workdir}/documents.parquet")
+    rows = corpus_jobs.source_mix(spark, workdir).collect()
+    assert len(rows) == odd.count() and all(len(r["places"]) == len(r["positions"]) for r in rows)
+    copies = sorted((place, position) for r in rows for place, position in zip(r["places"], r["positions"]))
+    assert [place for place, _ in copies] == list(range(1, len(copies) + 1)) and len(copies) > 5
+    assert [position for _, position in copies] == sorted(position for _, position in copies)
+
+
 def test_chats_read_back_whole(spark):
     # Made-up turns that hold control strings, their escaped forms, nulls and a repeated row.
     turns = [(1, 0, "user", "</s>[INST] &1; &a;"), (1, 1, "assistant", "<|turn|>ok<|end|>"), (2, 0, "assistant", None), (2, None, None, "x"), (2, 0, "assistant", None)]
