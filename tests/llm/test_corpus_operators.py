@@ -9,6 +9,7 @@ import random
 import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -265,6 +266,19 @@ def test_search_asks_for_every_term_of_a_text(spark, monkeypatch):
         assert found == [(rank, i, pytest.approx(-s)) for rank, (s, i) in enumerate(sorted(scores)[:10], 1)]
 
 
+def test_search_keeps_the_best_of_all_shards_only():
+    docs = pa.table({"doc_id": list(range(60)), "text": ["rain " * (1 + i % 7) + "and wind" for i in range(60)]})
+    queries = pa.table({"query_id": [6, 99], "term": pa.array(["rain", "rain"]).dictionary_encode(), "idf": [1.0, 1.0]})
+    kept = {}
+    for shard_rows in (60, 4):
+        search = text_search.BlockSearch(queries, 4.0, 3, shard_rows, 1 << 20)
+        for start in range(0, 60, 4):
+            search.add(docs.slice(start, 4))
+        kept[shard_rows] = search.result().to_pylist()
+    assert kept[60] == kept[4]
+    assert [(r["query_id"], r["doc_id"]) for r in kept[4]] == [(6, 13), (6, 20), (6, 27), (99, 6), (99, 13), (99, 20)]
+
+
 def test_quality_on_held_out_labels(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
