@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from gatehouse.operators import diagnostics, quality
+from gatehouse.operators import diagnostics, quality, reports
 from gatehouse.plans import jobs, report_jobs
 from gatehouse.plans import report_sql as sql
 from tests import fixtures
@@ -30,6 +30,16 @@ def test_report_matches_sql(spark, data_dir, dataset, name):
     assert_same_rows(rows_of(job(spark, source)), duck_rows(source, query))
 
 
+def test_product_pairs_are_the_same_over_many_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(reports, "ROWS_PER_TASK", 3)
+    baskets = {n: {n % 4, n % 5, 7 * n % 6, 9} for n in range(12)}
+    lines = [(n, p) for n, products in baskets.items() for p in [*products, 9]] + [(None, 1), (3, None)]
+    found = {(r["product_a"], r["product_b"]): (r["n_orders"], r["lift"]) for r in reports.products_bought_together(spark.createDataFrame(lines, "order_id long, product_id long")).collect()}
+    held = lambda *products: sum(basket.issuperset(products) for basket in baskets.values())
+    pairs = {(a, b) for basket in baskets.values() for a in basket for b in basket if a < b}
+    assert found == {(a, b): (held(a, b), held(a, b) * 12 / (held(a) * held(b))) for a, b in pairs}
+
+
 def test_dashboard_panels_equal_the_single_figures(spark, data_dir):
     source = f"{data_dir}/odd"
     panels = {(r["panel"], r["item"], r["metric"]): r["value"] for r in report_jobs.dashboard_refresh(spark, source).collect()}
