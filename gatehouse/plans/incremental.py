@@ -169,7 +169,9 @@ class PartitionedTable:
         more = beside(self.spark.read.parquet(w.version_path(layer, version, self.staged))) if beside else {}
         for name, table in more.items():
             w.write_version(layer, version, name, table)
-        staged = self.state.commit_written(version, [self.staged, *more], mark)
+        commits = self.state.commits()
+        commits.append(w.commit(layer, version, [self.staged, *more], mark=mark))
+        staged = commits[-1]
         self._put_in_place(staged)
         fs.delete(self.spark, self.state.w.version_path(self.state.layer, staged.version, self.staged))
 
