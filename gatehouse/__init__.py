@@ -6,4 +6,4 @@ only when the blocking checks pass. Every operator is a lazy DataFrame
 transformation; check results and run status are DataFrames too.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

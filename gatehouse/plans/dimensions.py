@@ -33,7 +33,7 @@ class MartRefresh:
     def __init__(self, warehouse, customers: DataFrame, products: DataFrame):
         self.customers, self.products = customers, products
         self.orders = IncrementalOrderMart(warehouse, *self._typed(customers, products))
-        self.categories = IncrementalCategoryMart(warehouse, self.orders.products)
+        self.categories = IncrementalCategoryMart(warehouse, self.orders.products, self.orders.lines_log)
 
     @staticmethod
     def _typed(customers: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -44,6 +44,10 @@ class MartRefresh:
         self.orders.run(orders, lines)
         self.categories.run(lines)
 
+    def landed(self) -> tuple[DataFrame | None, DataFrame | None]:
+        """The distinct orders and lines taken in so far; None without any."""
+        return self.orders.orders_log.read(), self.orders.lines_log.read()
+
     def refresh(self, customers: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Use new extracts: recompute what changed customers and products touch; returns both lists of changes.
 
@@ -60,7 +64,9 @@ class MartRefresh:
         return changes
 
 
-def with_fact_rows(changes: DataFrame, facts: DataFrame, key: str) -> DataFrame:
-    """Add ``fact_rows``: how many distinct rows of ``facts`` refer to each changed id."""
-    counts = facts.where(F.col(key).isNotNull()).distinct().groupBy(F.col(key).alias("id")).agg(F.count("*").alias("fact_rows"))
+def with_fact_rows(changes: DataFrame, facts: DataFrame | None, key: str) -> DataFrame:
+    """Add ``fact_rows``: how many rows of ``facts``, which are distinct, refer to each changed id."""
+    if facts is None:
+        return changes.withColumn("fact_rows", F.lit(0).cast("long"))
+    counts = facts.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("id")).agg(F.count("*").alias("fact_rows"))
     return changes.join(counts, "id", "left").fillna(0, ["fact_rows"])

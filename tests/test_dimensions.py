@@ -24,7 +24,12 @@ def test_refreshed_marts_equal_new_ones(spark, workdir):
     old_products = old_products.unionByName(products.where("product_id = 11"))
     marts = dimensions.MartRefresh(Warehouse(spark, f"{workdir}/wh"), old_customers, old_products)
     marts.run(orders, lines)
-    marts.refresh(customers, products)
+    changes = marts.refresh(customers, products)
+    # Both marts read one log of lines, whose rows are distinct already.
+    assert marts.categories.log is marts.orders.lines_log
+    assert marts.landed()[1].count() == lines.distinct().count()
+    rows = {r["id"]: r["fact_rows"] for r in dimensions.with_fact_rows(changes[1], marts.landed()[1], "product_id").collect()}
+    assert rows == {i: lines.where(f"product_id = {i}").distinct().count() for i in rows} and rows
     inputs = retail.Inputs(*(retail.typed(t.distinct(), n) for t, n in zip((customers, products, orders, lines), retail.RAW_SOURCES)))
     for found, expected in ((marts.orders.current(), retail.order_mart(inputs)), (marts.categories.current(), retail.category_mart(inputs))):
         assert sorted(map(str, found.select(*expected.columns).collect())) == sorted(map(str, expected.collect()))
