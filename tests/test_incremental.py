@@ -171,6 +171,19 @@ def test_a_stopped_upsert_is_finished_by_the_next_run(spark, workdir, monkeypatc
     assert {r["order_id"]: r["status"] for r in target().table.read().collect()} == expected
     assert {r["order_id"]: r["status"] for r in target().run(orders).collect()} == expected
 
+
+def test_commits_keep_their_order_when_the_clock_is_set_back(spark, workdir, monkeypatch):
+    ticks = iter([3_000, 2_000, 1_000])
+    monkeypatch.setattr("gatehouse.sources.warehouse.time.time_ns", lambda: next(ticks))
+    first = Warehouse(spark, workdir)
+    first.commit("mart", "a", ["t"])
+    first.commit("mart", "b", ["t"])
+    later = Warehouse(spark, workdir)
+    assert later.latest_commit("mart").version == "b"
+    later.commit("mart", "c", ["t"])
+    assert [c.version for c in Warehouse(spark, workdir).commits("mart")] == ["a", "b", "c"]
+
+
 # Made-up rules for lines: ids and pairs of columns must not repeat, quantities come from a list.
 _LINE_RULES = [
     Rule("staging", "stg_order_items", 1, "row_count", "lines landed"),
