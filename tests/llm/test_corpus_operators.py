@@ -60,6 +60,18 @@ def test_similar_lines_equal_brute_force(spark, alphabet):
         assert sorted(found) == [(a, b) for i, a in enumerate(long) for b in long[i + 1 :] if distance(a, b) <= edits]
 
 
+def test_one_edit_changes_at_most_two_character_marks(spark):
+    # Made-up lines around the length from which only the ends are looked at.
+    rng = random.Random(5)
+    base = ["".join(rng.choice("abcdefghij 0123456789") for _ in range(rng.randint(20, 70))) for _ in range(400)]
+    lines = base + [edited(x, 1, rng) for x in base] + [f"parcel {n} left" for n in ("111111", "902345")]
+    rows = spark.createDataFrame(list(enumerate(lines)), "n int, line string").withColumn("size", F.length("line"))
+    marks = {r["n"]: r["marks"] for r in line_dedup.with_character_marks(rows).collect()}
+    assert all((marks[i] ^ marks[i + 400]).bit_count() <= 2 for i in range(400))
+    # Lines whose numbers have little in common are told apart without their texts.
+    assert (marks[800] ^ marks[801]).bit_count() > 2 * line_dedup.MAX_EDITS
+
+
 def test_line_dedup_keeps_the_first(spark, odd):
     found = {r["doc_id"]: r for r in line_dedup.dedup_lines(odd).collect()}
     assert found[6]["text"] == ODD[6] and found[7]["text"] == "" and found[7]["n_removed"] == 2
