@@ -11,11 +11,13 @@ import string
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gatehouse.llm import bpe, chain_crf, chat, corpus_jobs, curriculum, hamming_search, licenses, line_dedup, line_quality, secrets, simhash, text_search
 from gatehouse.llm.components import components
+from gatehouse.llm.texts import flat_bytes
 
 DOC = "doc_id long, text string, lang string, source string, n_chars long"
 # Made-up texts: null, empty, blank, one long word, repeated rows and clashing words.
@@ -134,6 +136,35 @@ def test_secrets_are_found_whatever_their_name(spark):
     assert all(found[i] == [] for i in range(len(texts), len(rows)))
 
 
+def test_every_text_takes_part_in_the_fit_of_secrets(spark):
+    # Made-up credentials, all in the documents whose ids have the largest hashes.
+    last = F.row_number().over(Window.orderBy(F.xxhash64("id").desc())) <= 100
+    text = F.when(last, F.concat(F.lit('set token = "'), F.md5(F.col("id").cast("string")), F.lit('" here'))).otherwise("bread and water")
+    docs = spark.range(5200).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert secrets.fit_secret_tagger(docs) is not None
+    assert secrets.fit_secret_tagger(docs.where("text = 'bread and water'")) is None
+
+
+def test_tokens_end_with_their_text():
+    data, offsets = flat_bytes(pa.array(["ab", "cd=e", "", None, "f  g-h", "\u00e9", "i"]))
+    _, starts, ends, chains = secrets.token_cells(data, offsets, np.zeros(4096, int), np.zeros(7))
+    assert [bytes(data[a:b]).decode() for a, b in zip(starts, ends)] == ["ab", "cd", "e", "f", "g-h", "\u00e9", "i"]
+    assert chains.tolist() == [0, 1, 3, 4, 5, 6]
+
+
+def test_counted_positions_fit_like_single_ones():
+    draw = np.random.default_rng(7)
+    features = np.column_stack([np.ones(60), draw.integers(0, 3, 60)]).astype(float)
+    labels, alone = draw.integers(0, 2, 60), np.full(60, 2)
+    model = chain_crf.fit_counts(features, alone, labels, alone, np.ones(60), 2)
+    rows, counts = np.unique(np.column_stack([features, labels]), axis=0, return_counts=True)
+    counted = chain_crf.fit_counts(rows[:, :2], alone[: len(rows)], rows[:, 2].astype(int), alone[: len(rows)], counts, 2)
+    chains = np.arange(60)
+    expected = chain_crf.marginals((known := chain_crf.fit(features, labels, chains, 2, steps=2000, rate=0.02)).nodes(features), chains, known.transitions)
+    for fitted in (model, counted):
+        assert np.allclose(chain_crf.marginals(fitted.nodes(features), chains, fitted.transitions), expected, atol=1e-3)
+
+
 def test_best_labels_equal_those_of_all_labelings():
     draw = np.random.default_rng(3)
     sizes = [1, 4, 2, 5, 1]
